@@ -13,13 +13,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="starmart-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -29,18 +28,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write rows as scratch Parquet and read them back.
+    """Compute rows once and cut their lineage, by writing them as scratch Parquet.
 
-    For results that are large or read many times: later plans can prune columns and know the true
-    size, which also keeps size estimates from compounding in a loop of joins.
+    Unlike `checkpoint()`, this lets later plans prune columns and know the true size of the rows,
+    which also keeps size estimates from compounding in a loop of joins.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. Quicker than `stage` for a result read in full."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
