@@ -11,6 +11,7 @@ ISO_DATE = "yyyy-MM-dd"
 _INTEGER = "[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = f"{_DECIMAL}(?:[eE]{_INTEGER})?"
+_SMALL_COUNTS = ", ".join(f"'{count}'" for count in range(20))
 _ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -18,15 +19,31 @@ def _is_wholly(column: str, pattern: str) -> str:
     return rf"{column} RLIKE r'\A *+{pattern} *+\z'"
 
 
+def evaluated_once(value: str) -> str:
+    """The same value, in a form that Spark does not copy into the filters above it.
+
+    Catalyst moves a filter below a projection by repeating the projection's expressions in it, so a
+    typed column would be parsed again for every test and join on it, although such a filter can never
+    reach the scan. It leaves alone a projection that mentions the partition id, as this one does.
+    """
+    return f"if(spark_partition_id() >= 0, {value}, NULL)"
+
+
 def is_number(column: str) -> str:
     """True for a signed decimal with an optional exponent, spaces around it allowed."""
     return _is_wholly(column, _NUMBER)
 
 
-def integer_or_null(column: str, sql_type: str = "int") -> str:
-    """A sign and ASCII digits that fit `sql_type`. Single digits, the usual case, skip the pattern."""
-    digit = f"octet_length({column}) = 1 AND {column} >= '0' AND {column} <= '9'"
-    return f"CASE WHEN {digit} OR {_is_wholly(column, _INTEGER)} THEN try_cast({column} AS {sql_type}) END"
+def integer_or_null(column: str) -> str:
+    """A sign and ASCII digits that fit 32 bits. The small counts that fill a ball log skip the pattern."""
+    return f"if({column} IN ({_SMALL_COUNTS}) OR {_is_wholly(column, _INTEGER)}, try_cast({column} AS int), NULL)"
+
+
+def id_or_null(column: str) -> str:
+    """As `integer_or_null` for 64 bits. An id that is written the way it prints skips the pattern."""
+    number = f"try_cast({column} AS bigint)"
+    plain = f"{column} >= '1' AND {column} < ':' AND string({number}) = {column}"
+    return f"if({plain} OR {_is_wholly(column, _INTEGER)}, {number}, NULL)"
 
 
 def decimal_or_null(column: str, sql_type: str) -> str:
@@ -41,10 +58,10 @@ def date_or_null(column: str, date_format: str = ISO_DATE) -> str:
     return f"try_to_date(trim({column}), '{date_format}')"
 
 
-def missing_to_zero(column: str, null_too: bool) -> str:
-    """Text to be read as a number, with `0` in place of `NA` and, on request, of null."""
+def missing_to_zero(column: str, number: str, null_too: bool) -> str:
+    """The `number` read from a column, but 0 where the column is `NA` and, on request, null."""
     missing = f"{column} = '{MISSING}'" + (f" OR {column} IS NULL" if null_too else "")
-    return f"if({missing}, '0', {column})"
+    return f"if({missing}, 0Y, {number})"
 
 
 def normalize_flag(column: str) -> str:

@@ -115,11 +115,11 @@ def standings_mart(matches: DataFrame, deliveries: DataFrame, teams: DataFrame)
 
 
 def publish_marts(warehouse: Warehouse) -> None:
-    """Put the silver tables in the catalog and define the three views over them.
+    """Put the stored bronze and silver tables in the catalog and define the three views over them.
 
     After a later load, `publish_tables` alone makes the views show the new facts.
     """
-    publish_tables(warehouse, tables.SILVER)
+    publish_tables(warehouse, filter(warehouse.has, (*tables.BRONZE, *tables.SILVER)))
     sources = {role: catalog_name(warehouse, table) for role, table in _SOURCES.items()}
     for view, query in _VIEWS.items():
         publish_view(warehouse, view, query.format(min_balls=MIN_BALLS_BOWLED, **sources))

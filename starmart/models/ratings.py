@@ -12,7 +12,7 @@ from starmart.functions.text import known
 from starmart.operators.relational import derive, group_totals, join_splittable
 from starmart.storage.scratch import stage
 
-_ITERATIONS_PER_STAGE = 5
+_ITERATIONS_PER_STAGE = 4
 
 
 def team_strength_ratings(matches: DataFrame, iterations: int = 20) -> DataFrame:
@@ -59,7 +59,8 @@ def opposition_adjusted_rates(balls: DataFrame, iterations: int = 10, prior_ball
         return group_totals(against, [role], balls="sum(balls)", runs="sum(runs)", effect=effect)
 
     def facing(role: str, effects: DataFrame) -> DataFrame:
-        return join_splittable(duels, effects.select(role, "effect"), [role], "inner")
+        """A hash join, so that the duels are not sorted again in every iteration."""
+        return join_splittable(duels, effects.select(role, "effect").hint("shuffle_hash"), [role], "inner")
 
     batters = fit("batter", derive(duels, effect="0D"))
     for iteration in range(2, iterations + 1):

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash. The
-graph shrinks by a constant share each time whatever its shape, so a long chain takes a logarithmic
-number of passes, each cheaper than the last. A hub's edges are reduced before they are shuffled.
+In each pass every node points to whichever of itself and its neighbours has the lowest hash, and
+merges into the node that a few such hops lead to. The graph shrinks by a constant share each time
+whatever its shape, so a long chain takes a logarithmic number of passes, each cheaper than the last.
+A hub's edges are reduced before they are shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from starmart.operators.relational import group_totals
 from starmart.storage.scratch import stage
 
+_HOPS = 3
+
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Each `node` that is linked to another, with a `component` label: one of the component's nodes."""
@@ -36,4 +39,7 @@ def _distinct_links(edges: DataFrame, source: str, target: str) -> DataFrame:
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     ends = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
     offers = links.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
-    return group_totals(offers, ["node"], leader="min(offer).node")
+    leaders = choices = stage(group_totals(offers, ["node"], leader="min(offer).node"))
+    for _ in range(_HOPS - 1):
+        leaders = leaders.join(choices.toDF("leader", "next"), "leader").selectExpr("node", "next AS leader")
+    return leaders

@@ -28,7 +28,7 @@ def number_stored_rows(stored: DataFrame, key: str, start: int = 1, key_type: st
     if len(stored.inputFiles()) <= 1:
         placed = stored.selectExpr("*", f"_metadata.row_index + {start} AS _key")
     else:
-        located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
+        located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
         firsts = _first_keys(located, start)
         placed = located.join(F.broadcast(firsts), "_file").selectExpr("*", "_first + _index AS _key")
     fitted = f"coalesce(try_cast(_key AS {key_type}), raise_error('{key} has outgrown {key_type}'))"

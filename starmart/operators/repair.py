@@ -2,7 +2,7 @@
 
 Such a row was split at every comma, with the surplus left in its last column. One shift folds the
 next field back into the value that spilled, and moves everything after it one column to the left.
-The row after any number of shifts is a choice among its own fields, so repair is a projection: it
+The row after any number of shifts is an offset into its own fields, so repair is a projection: it
 needs no recursion and no shuffle.
 """
 
@@ -30,13 +30,10 @@ class ShiftRule:
         if self.max_shifts < 1:
             raise ValueError("max_shifts must be at least 1")
 
-    def field(self, column: str, offset: int) -> str:
-        """The field `offset` places right of a column, reaching into the surplus of the last column."""
-        place, last = self.columns.index(column) + offset, len(self.columns) - 1
-        if place < last:
-            return self.columns[place]
-        piece = f"split_part({self.columns[last]}, ',', {place - last + 1})"
-        return piece if place == last else f"coalesce({piece}, '')"
+    @property
+    def movable(self) -> tuple[str, ...]:
+        """The absorbing column and all after it."""
+        return self.columns[self.columns.index(self.absorb) :]
 
 
 def misaligned(probe: str) -> str:
@@ -51,23 +48,20 @@ def find_shifted_rows(rows: DataFrame, rule: ShiftRule) -> DataFrame:
 
 def count_shifts(rows: DataFrame, rule: ShiftRule) -> DataFrame:
     """Add `shifts`: how many it takes until the probe looks right, or the rule's maximum."""
-    stops = (f"WHEN NOT {misaligned(rule.field(rule.probe, n))} THEN {n}" for n in range(rule.max_shifts))
-    return derive(rows, shifts=f"CASE {' '.join(stops)} ELSE {rule.max_shifts} END")
+    probe = rule.movable.index(rule.probe)
+    candidates = [*rule.movable[:-1], *(f"_fields[{len(rule.movable) - 1 + n}]" for n in range(rule.max_shifts))]
+    stops = (f"WHEN NOT {misaligned(candidates[probe + n])} THEN {n}" for n in range(rule.max_shifts))
+    counted = f"CASE {' '.join(stops)} ELSE {rule.max_shifts} END AS shifts"
+    return _with_fields(rows, rule).selectExpr(*rows.columns, counted)
 
 
 def apply_shifts(rows: DataFrame, rule: ShiftRule, shifts: str = "shifts") -> DataFrame:
     """Shift each row as often as its column `shifts` says. A null fragment nulls the absorbing column."""
-    offsets = range(rule.max_shifts + 1)
-    *moving, last = rule.columns[rule.columns.index(rule.absorb) + 1 :]
-
-    def by_shifts(choices: list[str]) -> str:
-        return f"elt({shifts} + 1, {', '.join(choices)})"
-
-    fragments = [rule.field(rule.absorb, n) for n in offsets]
-    shifted = {column: by_shifts([rule.field(column, n) for n in offsets]) for column in moving}
-    shifted[rule.absorb] = by_shifts([" || ',' || ".join(fragments[: n + 1]) for n in offsets])
+    last, fragments = rule.columns[-1], f"slice(_fields, 1, {shifts} + 1)"
+    shifted = {column: f"_fields[{place} + {shifts}]" for place, column in enumerate(rule.movable)}
+    shifted[rule.absorb] = f"if(sort_array({fragments})[0] IS NULL, NULL, array_join({fragments}, ','))"
     shifted[last] = f"if({shifts} = 0, {last}, coalesce(get(split({last}, ',', {shifts} + 1), {shifts}), ''))"
-    return derive(rows, **shifted)
+    return _with_fields(rows, rule).selectExpr(*(f"{shifted.get(name, name)} AS {name}" for name in rows.columns))
 
 
 def repair_shift(rows: DataFrame, rule: ShiftRule) -> DataFrame:
@@ -79,3 +73,11 @@ def repair_trace(rows: DataFrame, rule: ShiftRule) -> DataFrame:
     """Every version that each row passes through in repair, from `step` 0 to the one that `is_last`."""
     versions = apply_shifts(derive(count_shifts(rows, rule), step="explode(sequence(0, shifts))"), rule, "step")
     return derive(versions, misaligned=misaligned(rule.probe), is_last="step = shifts").drop("shifts")
+
+
+def _with_fields(rows: DataFrame, rule: ShiftRule) -> DataFrame:
+    """Add `_fields`: the movable values with the surplus unpacked, then the empty text that shifts in."""
+    *plain, last = rule.movable
+    surplus = f"coalesce(split({last}, ',', {rule.max_shifts + 1}), array(NULL))"
+    padding = f"array_repeat('', {rule.max_shifts})"
+    return rows.selectExpr("*", f"concat(array({', '.join(plain)}), {surplus}, {padding}) AS _fields")

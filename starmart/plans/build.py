@@ -21,7 +21,6 @@ from starmart.silver.deliveries import store_clean_deliveries
 from starmart.silver.dimensions import report_repeated_full_names
 from starmart.silver.star import Stages, delivery_fact_stages, match_stages
 from starmart.silver.variants import STANDARD, Variant
-from starmart.storage.catalog import publish_tables
 from starmart.storage.warehouse import Warehouse
 
 OVER_LONG_VALUES = "audit.over_long_values"
@@ -56,7 +55,6 @@ class WarehouseBuild:
         with self.warehouse.atomic() as draft:
             draft.adopt(work)
             draft.set_note(_OPEN_BUILD, None)
-        publish_tables(self.warehouse, tables.BRONZE)
         publish_marts(self.warehouse)
 
     def prepare(self) -> Warehouse:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from starmart.functions.measures import total
+from starmart.functions.parsing import evaluated_once
 from starmart.functions.text import MISSING
 from starmart.operators.relational import derive, group_totals, union_all
 from starmart.operators.repair import apply_shifts, misaligned, repair_shift
@@ -57,11 +58,8 @@ def repair_audit(raw_matches: DataFrame) -> DataFrame:
                        WHEN shifts < surplus_fields THEN 'missed'
                        WHEN shifts > surplus_fields THEN 'overshifted'
                        WHEN had_venue AND venue IS NULL THEN 'venue_lost' END"""
-    return (
-        repair_shift(evidence, VENUE_SHIFT)
-        .selectExpr("id", "surplus_fields", "shifts", f"{verdict} AS verdict", "venue", "team1", "result_margin")
-        .where("verdict IS NOT NULL")
-    )
+    judged = derive(repair_shift(evidence, VENUE_SHIFT), verdict=evaluated_once(verdict)).where("verdict IS NOT NULL")
+    return judged.select("id", "surplus_fields", "shifts", "verdict", "venue", "team1", "result_margin")
 
 
 def variant_differences(raw_matches: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def variant_differences(raw_matches: DataFrame) -> DataFrame:
     )
     refused = has_bad_date(MONOLITHIC)
     compared = apply_shifts(choose_versions(raw_matches), VENUE_SHIFT).selectExpr(
-        f"{MATCH_ID} AS id",
+        f"{evaluated_once(MATCH_ID)} AS id",
         f"{refused} AS refused",
         f"if({refused}, NULL, concat_ws(',', {', '.join(flags)})) AS differing_columns",
     )

@@ -30,6 +30,10 @@ _RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ball logs compress twentyfold, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a longer method; Spark's own fallback is faster than interpreting it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load runs many short queries: keep their generated code and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from starmart import tables
-from starmart.functions.parsing import integer_or_null, normalize_flag
+from starmart.functions.parsing import evaluated_once, id_or_null, integer_or_null, normalize_flag
 from starmart.functions.text import MISSING, fill_label, known
 from starmart.operators.keys import in_total_order
 from starmart.schema import DELIVERY_COLUMNS, POSITION
 from starmart.storage.warehouse import Warehouse
 
 TYPING_RULES = {
-    "match_id": integer_or_null("match_id", "bigint"),
+    "match_id": id_or_null("match_id"),
     **{
         column: integer_or_null(column)
         for column in ("inning", "over_no", "ball", "batsman_runs", "extra_runs", "total_runs")
@@ -19,7 +19,7 @@ TYPING_RULES = {
 
 _CLEANING_RULES = {
     **{column: f"trim({column})" for column in DELIVERY_COLUMNS},
-    **TYPING_RULES,
+    **{column: evaluated_once(rule) for column, rule in TYPING_RULES.items()},
     "extras_type": fill_label("extras_type", MISSING),
     "is_wicket": normalize_flag("is_wicket"),
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starmart import tables
 from starmart.functions.text import UNKNOWN_CITY, known, missing_to_null
 from starmart.operators.dimensions import Dimension, extend_dimension, store_dimension
-from starmart.operators.relational import derive, group_totals, union_all, union_roles, unseen
+from starmart.operators.relational import derive, group_totals, union_roles, unseen
 from starmart.schema import PLAYER_ROLES
 from starmart.session import concurrently
 from starmart.silver.variants import STANDARD, Variant

@@ -12,6 +12,7 @@ from starmart.operators.keys import number_stored_rows
 from starmart.operators.lookups import lookup_roles
 from starmart.schema import DELIVERY_COLUMNS, PLAYER_ROLES, TEAM_ROLES
 from starmart.session import concurrently
+from starmart.silver.deliveries import clean_deliveries
 from starmart.silver.dimensions import PLAYERS, TEAMS, UMPIRES, VENUES, venue_city
 from starmart.silver.variants import STANDARD, Variant
 from starmart.storage.warehouse import Warehouse
@@ -85,12 +86,16 @@ def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> DataF
     return stored
 
 
-def store_delivery_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> DataFrame:
-    """Replace the delivery fact, from the stored clean balls and dimensions. Top up the players first."""
+def store_delivery_fact(warehouse: Warehouse, variant: Variant = STANDARD, staged: DataFrame | None = None) -> DataFrame:
+    """Replace the delivery fact, numbering the balls in stored order. Top up the players first.
+
+    The balls are the stored clean ones, unless `staged` gives a Parquet scan to clean on the way.
+    """
     with warehouse.atomic() as draft:
-        balls = draft.read(tables.DELIVERIES_CLEAN)
-        numbered, expected = concurrently(warehouse.spark, lambda: number_stored_rows(balls, "delivery_id"), balls.count)
-        keyed = with_keys(draft, numbered, "delivery_id", DELIVERY_ROLES, variant)
+        source = draft.read(tables.DELIVERIES_CLEAN) if staged is None else staged
+        numbered, expected = concurrently(draft.spark, lambda: number_stored_rows(source, "delivery_id"), source.count)
+        balls = numbered if staged is None else clean_deliveries(numbered)
+        keyed = with_keys(draft, balls, "delivery_id", DELIVERY_ROLES, variant)
         stored = draft.replace(tables.FACT_DELIVERIES, keyed.selectExpr(*DELIVERY_FACT_COLUMNS))
         rules = {
             "row_count": "count(*)",

@@ -8,6 +8,8 @@ from starmart import tables
 from starmart.functions.parsing import (
     date_or_null,
     decimal_or_null,
+    evaluated_once,
+    id_or_null,
     integer_or_null,
     missing_to_zero,
     season_from_label,
@@ -24,20 +26,22 @@ from starmart.storage.warehouse import Warehouse
 # Commas in the venue push later values to the right, which shows as text in the margin.
 VENUE_SHIFT = ShiftRule(MATCH_COLUMNS, absorb="venue", probe="result_margin")
 
-MATCH_ID = integer_or_null("id", "bigint")
+MATCH_ID = id_or_null("id")
 
 
 def typing_rules(variant: Variant = STANDARD) -> dict[str, str]:
     """How each column that is not text is read from a repaired row."""
     day = date_or_null("match_date", variant.date_format)
-    null_too = variant.null_numbers_are_zero
+    numbers = {
+        "result_margin": integer_or_null("result_margin"),
+        "target_runs": integer_or_null("target_runs"),
+        "target_overs": decimal_or_null("target_overs", "decimal(4, 1)"),
+    }
     return {
         "id": MATCH_ID,
         "season": f"year({day})" if variant.season_from_date else season_from_label("season"),
         "match_date": day,
-        "result_margin": integer_or_null(missing_to_zero("result_margin", null_too)),
-        "target_runs": integer_or_null(missing_to_zero("target_runs", null_too)),
-        "target_overs": decimal_or_null(missing_to_zero("target_overs", null_too), "decimal(4, 1)"),
+        **{name: missing_to_zero(name, number, variant.null_numbers_are_zero) for name, number in numbers.items()},
     }
 
 
@@ -49,7 +53,7 @@ def cleaning_rules(variant: Variant = STANDARD) -> dict[str, str]:
 
 def choose_versions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One staged row per integer id: the one that needs most `shifts`, then the smallest as text."""
-    identified = derive(count_shifts(raw, VENUE_SHIFT), _id=MATCH_ID).where("_id IS NOT NULL")
+    identified = derive(count_shifts(raw, VENUE_SHIFT), _id=evaluated_once(MATCH_ID)).where("_id IS NOT NULL")
     return keep_last_version(identified, ["_id", *per], "shifts", MATCH_COLUMNS).drop("_id")
 
 
@@ -58,8 +62,8 @@ def clean_matches(raw: DataFrame, variant: Variant = STANDARD, per: Sequence[str
     chosen = choose_versions(raw, per)
     if variant.refuse_bad_dates:
         chosen = chosen.where(f"NOT {has_bad_date(variant)}")
-    columns = (f"{rule} AS {column}" for column, rule in cleaning_rules(variant).items())
-    return apply_shifts(chosen, VENUE_SHIFT).selectExpr(*columns, *per)
+    rules = {**cleaning_rules(variant), "id": evaluated_once(MATCH_ID)}
+    return apply_shifts(chosen, VENUE_SHIFT).selectExpr(*(f"{rule} AS {name}" for name, rule in rules.items()), *per)
 
 
 def has_bad_date(variant: Variant) -> str:

@@ -5,12 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starmart import tables
+from starmart.operators.dimensions import extend_dimension
 from starmart.session import concurrently
-from starmart.silver.deliveries import store_clean_deliveries
-from starmart.silver.dimensions import store_dimensions, top_up_players
+from starmart.silver.deliveries import clean_deliveries, store_clean_deliveries
+from starmart.silver.dimensions import PLAYERS, ball_players, store_dimensions, top_up_players
 from starmart.silver.facts import store_delivery_fact, store_match_fact
 from starmart.silver.matches import store_clean_matches
 from starmart.silver.variants import STANDARD, Variant
+from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 # Named steps in the order in which they run. Each reads what the earlier ones stored.
@@ -46,8 +48,8 @@ def delivery_fact_stages(variant: Variant) -> Stages:
 def run_together(warehouse: Warehouse, stages: Stages) -> None:
     """Run stages as one change, so that readers never pair new dimensions with old facts."""
     with warehouse.atomic() as draft:
-        for stage in stages.values():
-            stage(draft)
+        for run in stages.values():
+            run(draft)
 
 
 def store_star(
@@ -65,3 +67,23 @@ def store_star(
             lambda: run_together(draft, match_stages(raw_matches, player_names, variant)),
         )
         run_together(draft, delivery_fact_stages(variant))
+
+
+def store_facts_directly(
+    warehouse: Warehouse, raw_matches: DataFrame, raw_deliveries: DataFrame, player_names: DataFrame | None = None
+) -> None:
+    """Replace the dimensions and facts by the shortest way, for a warehouse that only serves the marts.
+
+    No clean ball table is kept, so the balls are written once and never sorted. `raw_deliveries` must
+    be a plain Parquet scan, and `delivery_id` follows its stored order.
+    """
+    with warehouse.atomic() as draft:
+        players, _ = concurrently(
+            warehouse.spark,
+            lambda: stage(ball_players(clean_deliveries(raw_deliveries))),
+            lambda: store_dimensions(draft, store_clean_matches(draft, raw_matches), player_names),
+        )
+        extend_dimension(draft, PLAYERS, players)
+        concurrently(
+            warehouse.spark, lambda: store_delivery_fact(draft, staged=raw_deliveries), lambda: store_match_fact(draft)
+        )

@@ -3,6 +3,7 @@
 import math
 import posixpath
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +45,7 @@ def land_in_drops(spark: SparkSession, restored: str, drops: int) -> Iterator[st
     """Move restored files into a new landing folder in equal drops, yielding the folder after each."""
     files = Files(spark, restored)
     landing, waiting = scratch_folder(spark, "landing"), files.children(restored)
-    per_drop = math.ceil(len(waiting) / drops)
-    for drop in range(drops):
-        for path in waiting[drop * per_drop : (drop + 1) * per_drop]:
+    for start, end in pairwise(math.ceil(len(waiting) * drop / drops) for drop in range(drops + 1)):
+        for path in waiting[start:end]:
             files.move(path, f"{landing}/{posixpath.basename(path)}")
         yield landing
