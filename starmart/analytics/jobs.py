@@ -72,6 +72,11 @@ def season_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.season_points_table(inputs.matches(), inputs.balls())
 
 
+def toss_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the toss wins in the standings are worth: the win share after choosing to bat or to field."""
+    return teams.toss_advantage(Inputs(spark, data_dir).matches())
+
+
 def team_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins either way, and the latest meeting, for every two teams that have played each other."""
     return teams.team_head_to_head(Inputs(spark, data_dir).matches())

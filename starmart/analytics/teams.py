@@ -1,8 +1,8 @@
-"""Team records: league tables, head-to-head and winning streaks."""
+"""Team records: league tables, the toss, head-to-head and winning streaks."""
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.cricket import BALLS_PER_OVER, LEGAL_BALL, TWO_TEAMS
+from starmart.functions.cricket import BALLS_PER_OVER, DECIDED, LEGAL_BALL, TWO_TEAMS
 from starmart.functions.measures import rate, total
 from starmart.operators.ordered import OrderedScan, scan_in_order
 from starmart.operators.relational import derive, group_totals
@@ -47,6 +47,20 @@ def season_points_table(matches: DataFrame, balls: DataFrame) -> DataFrame:
     return derive(table, net_run_rate=f"{scoring} - {conceding}")
 
 
+def toss_advantage(matches: DataFrame) -> DataFrame:
+    """How often the toss winner won, per year and decision, and how many standard errors that is from even."""
+    tosses = matches.where(f"{DECIDED} AND toss_winner IN (team1, team2) AND toss_decision IN ('bat', 'field')")
+    counts = group_totals(
+        tosses,
+        ["year(match_date) AS match_year", "toss_decision"],
+        matches="count(*)",
+        toss_winner_won="count_if(winner = toss_winner)",
+    )
+    return derive(
+        counts, win_share=rate("toss_winner_won", "matches"), z_score="(2 * toss_winner_won - matches) / sqrt(matches)"
+    )
+
+
 def team_head_to_head(matches: DataFrame) -> DataFrame:
     """The record of every two teams that have met, and their latest meeting."""
     meetings = derive(

@@ -59,8 +59,8 @@ def load_quoted_files(warehouse: Warehouse, kind: FileKind, location: str) -> Da
     return warehouse.read(kind.table)
 
 
-def append_new_files(warehouse: Warehouse, kind: FileKind, landing: str) -> int:
-    """Append the files of a landing folder that the ledger does not list yet, and return how many.
+def append_new_files(warehouse: Warehouse, kind: FileKind, landing: str) -> DataFrame:
+    """Append the files of a landing folder that the ledger does not list yet, and return their rows.
 
     Rows and ledger change together, so a load that stops anywhere can simply be run again.
     """
@@ -71,14 +71,13 @@ def append_new_files(warehouse: Warehouse, kind: FileKind, landing: str) -> int:
                 raise ValueError(f"{kind.table} was loaded in full, so it is not known which files it holds")
             new_files = unseen(new_files, draft.read(kind.ledger), ["file_id"])
         listing = new_files.collect()
-        file_ids = {file.file_id for file in listing}
-        if None in file_ids:
+        if any(file.file_id is None for file in listing):
             raise ValueError(_NO_FILE_ID)
+        rows = split_fields(read_lines(warehouse.spark, [file.path for file in listing]), kind.columns)
         if listing:
-            lines = read_lines(warehouse.spark, [file.path for file in listing])
-            appended = draft.append(kind.table, split_fields(lines, kind.columns))
-            draft.append(kind.ledger, _ledger_rows(kind, new_files, appended))
-    return len(file_ids)
+            rows = draft.append(kind.table, rows)
+            draft.append(kind.ledger, _ledger_rows(kind, new_files, rows))
+    return rows.drop("field_count")
 
 
 def load_ledger(warehouse: Warehouse) -> DataFrame:

@@ -109,6 +109,16 @@ def bowling_mart(deliveries: DataFrame, players: DataFrame, min_balls: int = MIN
     return deliveries.sparkSession.sql(_BOWLING, deliveries=deliveries, players=players, min_balls=min_balls)
 
 
+def team_year_results(matches: DataFrame) -> DataFrame:
+    """Matches, wins and toss wins per team key and calendar year of a match fact."""
+    return matches.sparkSession.sql(_TEAM_YEAR_RESULTS, matches=matches)
+
+
+def team_year_runs(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Runs, extras included, per batting team key and calendar year. Balls without a match drop out."""
+    return matches.sparkSession.sql(_TEAM_YEAR_RUNS, matches=matches, deliveries=deliveries)
+
+
 def standings_mart(matches: DataFrame, deliveries: DataFrame, teams: DataFrame) -> DataFrame:
     """Matches, wins, toss wins and runs per team and calendar year. Undated matches get no runs."""
     return matches.sparkSession.sql(_STANDINGS, matches=matches, deliveries=deliveries, teams=teams)

@@ -17,8 +17,17 @@ REJECTED_FILE_BALLS = "quarantine.landed_deliveries"
 
 
 def receive_match_files(warehouse: Warehouse, location: str | list[str]) -> DataFrame:
+    """Read match files once, and pass their rows through `receive_matches`."""
+    return receive_matches(warehouse, stage(read_numbered_files(warehouse.spark, MATCH_FILES, location)))
+
+
+def receive_delivery_files(warehouse: Warehouse, location: str | list[str]) -> DataFrame:
+    """Read ball-by-ball files once, and pass their rows through `receive_balls`."""
+    return receive_balls(warehouse, stage(read_numbered_files(warehouse.spark, DELIVERY_FILES, location)))
+
+
+def receive_matches(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Clean each match file on its own: a row per `file_id` and id. Rows without an id are quarantined."""
-    staged = stage(read_numbered_files(warehouse.spark, MATCH_FILES, location))
     matches, _ = concurrently(
         warehouse.spark,
         lambda: stage(clean_matches(staged, per=["file_id"])),
@@ -27,9 +36,8 @@ def receive_match_files(warehouse: Warehouse, location: str | list[str]) -> Data
     return matches
 
 
-def receive_delivery_files(warehouse: Warehouse, location: str | list[str]) -> DataFrame:
-    """The clean balls of ball-by-ball files with their `file_id`. Rows without a match id are quarantined."""
-    staged = stage(read_numbered_files(warehouse.spark, DELIVERY_FILES, location))
+def receive_balls(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The clean balls of some files with their `file_id`. Rows without a match id are quarantined."""
     rejected = staged.where(f"{TYPING_RULES['match_id']} IS NULL")
     _quarantine(warehouse, REJECTED_FILE_BALLS, derive(rejected, reason="'match_id_not_integer'"))
     return clean_deliveries(staged).where("match_id IS NOT NULL")

@@ -1,4 +1,4 @@
-"""The runs to expect from a ball: the overall mean, adjusted for the over, the batter and the bowler."""
+"""The runs to expect from a ball: the overall mean, adjusted for over, ground, batter and bowler."""
 
 from pyspark.sql import DataFrame
 
@@ -6,23 +6,24 @@ from starmart.functions.cricket import OVERS_PER_INNINGS
 from starmart.functions.measures import clamp
 from starmart.functions.text import known
 from starmart.models.fitting import Effects
-from starmart.operators.relational import derive, group_totals, join_splittable
+from starmart.operators.relational import derive, group_totals
 from starmart.schema import POSITION
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 _MEAN = "models.runs_per_ball"
 _UNTRAINED_MEAN = 1.0
-_EFFECTS = Effects("models.runs_per_ball_by", {"stage": 200, "batter": 100, "bowler": 300})
+_EFFECTS = Effects("models.runs_per_ball_by", {"stage": 200, "ground": 1000, "batter": 100, "bowler": 300})
 
 # A super over is a stage of its own, after the twenty regular ones.
 _STAGE = f"if(inning > 2, {OVERS_PER_INNINGS}, {clamp('over_no', 0, OVERS_PER_INNINGS - 1)})"
 
 
-def ratable_balls(balls: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The balls of the matches in `calendar` with a possible score, an over, a batter and a bowler."""
+def ratable_balls(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """The balls of these matches that have a possible score, an over, a batter and a bowler."""
     usable = balls.where(f"batsman_runs BETWEEN 0 AND 6 AND over_no IS NOT NULL AND {known('batter', 'bowler')}")
-    return derive(join_splittable(usable, calendar, ["match_id"], "left_semi"), stage=_STAGE)
+    grounds = matches.selectExpr("id AS match_id", "xxhash64(venue, city) AS ground")
+    return derive(usable.join(grounds, "match_id"), stage=_STAGE)
 
 
 def fit_expected_runs(warehouse: Warehouse, balls: DataFrame) -> None:

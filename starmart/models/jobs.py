@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.inputs import Inputs
 from starmart.models import expected_runs, forecast, impact, projection, ratings, styles, win_probability
-from starmart.silver.matches import match_calendar
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
@@ -52,9 +51,9 @@ def match_winner_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def ball_expected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs to expect from every ball of the later matches, beside those that were scored."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    balls, calendar = inputs.balls(), stage(match_calendar(inputs.matches()))
-    expected_runs.fit_expected_runs(warehouse, expected_runs.ratable_balls(balls, calendar.where(_EARLIER)))
-    return expected_runs.score_balls(warehouse, expected_runs.ratable_balls(balls, calendar.where(_LATER)))
+    balls, matches = inputs.balls(), stage(inputs.matches().select("id", "match_date", "venue", "city"))
+    expected_runs.fit_expected_runs(warehouse, expected_runs.ratable_balls(balls, matches.where(_EARLIER)))
+    return expected_runs.score_balls(warehouse, expected_runs.ratable_balls(balls, matches.where(_LATER)))
 
 
 def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,12 @@ def misaligned(probe: str) -> str:
     return f"({known(probe)} AND NOT {is_number(probe)})"
 
 
+def surplus_fields(rule: ShiftRule) -> str:
+    """The number of fields that a staged row has beyond its columns."""
+    last = rule.columns[-1]
+    return f"coalesce(octet_length({last}) - octet_length(replace({last}, ',')), 0)"
+
+
 def find_shifted_rows(rows: DataFrame, rule: ShiftRule) -> DataFrame:
     """The rows that need repair."""
     return rows.where(misaligned(rule.probe))
@@ -69,6 +75,15 @@ def repair_shift(rows: DataFrame, rule: ShiftRule) -> DataFrame:
     return apply_shifts(count_shifts(rows, rule), rule)
 
 
+def repair_by_surplus(rows: DataFrame, rule: ShiftRule) -> DataFrame:
+    """As `repair_shift`, but shifting once per surplus field instead of by the look of the probe.
+
+    This has no maximum, and is not misled by junk or a missing value under the probe. It is right
+    as long as only the absorbing column holds commas and no line was cut short.
+    """
+    return apply_shifts(derive(rows, shifts=surplus_fields(rule)), rule)
+
+
 def repair_trace(rows: DataFrame, rule: ShiftRule) -> DataFrame:
     """Every version that each row passes through in repair, from `step` 0 to the one that `is_last`."""
     versions = apply_shifts(derive(count_shifts(rows, rule), step="explode(sequence(0, shifts))"), rule, "step")
@@ -78,6 +93,6 @@ def repair_trace(rows: DataFrame, rule: ShiftRule) -> DataFrame:
 def _with_fields(rows: DataFrame, rule: ShiftRule) -> DataFrame:
     """Add `_fields`: the movable values with the surplus unpacked, then the empty text that shifts in."""
     *plain, last = rule.movable
-    surplus = f"coalesce(split({last}, ',', {rule.max_shifts + 1}), array(NULL))"
+    surplus = f"coalesce(split({last}, ','), array(NULL))"
     padding = f"array_repeat('', {rule.max_shifts})"
     return rows.selectExpr("*", f"concat(array({', '.join(plain)}), {surplus}, {padding}) AS _fields")

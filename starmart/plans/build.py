@@ -1,8 +1,8 @@
 """Building the whole warehouse from files, in a way that can stop and go on.
 
-A build works in a folder of its own and records each finished stage there, together with the
+A build has a work area of its own and records each finished stage there, together with the
 stage's tables. Readers go on seeing the previous warehouse until the last stage is done. A build
-that is started again on the same input continues in that folder; on other input it starts afresh.
+that is started again on the same input continues in that area; on other input it starts afresh.
 """
 
 import hashlib
@@ -80,9 +80,9 @@ class WarehouseBuild:
     def _open(self) -> Warehouse:
         fingerprint, build = self._fingerprint(), self.warehouse.note(_OPEN_BUILD)
         if build is None or build["input"] != fingerprint:
-            build = {"input": fingerprint, "folder": f"{self.warehouse.root}/builds/{uuid4().hex}"}
+            build = {"input": fingerprint, "area": f"build-{uuid4().hex}"}
             self.warehouse.set_note(_OPEN_BUILD, build)
-        return Warehouse(self.warehouse.spark, build["folder"])
+        return self.warehouse.work_area(build["area"])
 
     def _fingerprint(self) -> str:
         """Identify the input by the files' names, sizes and times, the player list and the rules."""

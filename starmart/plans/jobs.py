@@ -1,12 +1,15 @@
-"""Whole-warehouse jobs. Each restores the archived files and builds every layer from them."""
+"""Whole-warehouse jobs. Each restores the archived files and takes them through every layer."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import tables
+from starmart.gold.marts import standings_mart
 from starmart.inputs import Inputs
 from starmart.plans.build import WarehouseBuild, build_warehouse
+from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.summary import warehouse_summary
 from starmart.session import concurrently
+from starmart.silver.star import store_star
 from starmart.silver.variants import MODULAR, MONOLITHIC, STANDARD, Variant
 from starmart.storage.catalog import scan_table
 from starmart.storage.warehouse import Warehouse
@@ -37,6 +40,19 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(reopened, tables.STANDINGS_MART)
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the files into a star schema built from the staged tables, and return its standings."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    match_files, delivery_files, _ = concurrently(
+        spark,
+        inputs.match_files,
+        inputs.delivery_files,
+        lambda: store_star(warehouse, inputs.raw_matches(), inputs.raw_deliveries(), inputs.player_names()),
+    )
+    refresh_warehouse(warehouse, match_files, delivery_files)
+    return standings_mart(*map(warehouse.read, (tables.FACT_MATCHES, tables.FACT_DELIVERIES, tables.DIM_TEAMS)))
+
+
 def _build(inputs: Inputs, variant: Variant) -> DataFrame:
     warehouse = Warehouse.temporary(inputs.spark)
     files = concurrently(inputs.spark, inputs.match_files, inputs.delivery_files)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.inputs import Inputs
 from starmart.operators import repair
-from starmart.quality import balls, gate, reconciliation, staging
+from starmart.quality import balls, feed, gate, reconciliation, staging
 from starmart.silver.deliveries import TYPING_RULES
 from starmart.silver.matches import VENUE_SHIFT, typing_rules
 from starmart.storage.warehouse import Warehouse
@@ -72,3 +72,8 @@ def over_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and self-contradicting balls apart, and return the latter with their faults."""
     return balls.separate_faulty_balls(Warehouse.temporary(spark), Inputs(spark, data_dir).balls())
+
+
+def live_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of the live feed: its repeats, corrections, late messages and clock faults."""
+    return feed.feed_health(Inputs(spark, data_dir).live_deliveries())

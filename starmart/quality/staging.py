@@ -8,7 +8,7 @@ from starmart.functions.measures import total
 from starmart.functions.parsing import evaluated_once
 from starmart.functions.text import MISSING
 from starmart.operators.relational import derive, group_totals, union_all
-from starmart.operators.repair import apply_shifts, misaligned, repair_shift
+from starmart.operators.repair import apply_shifts, misaligned, repair_shift, surplus_fields
 from starmart.silver.matches import MATCH_ID, VENUE_SHIFT, choose_versions, cleaning_rules, has_bad_date
 from starmart.silver.variants import MONOLITHIC, STANDARD
 
@@ -49,11 +49,7 @@ def cast_failures(staged: DataFrame, table_name: str, rules: Mapping[str, str])
 
 def repair_audit(raw_matches: DataFrame) -> DataFrame:
     """The rows whose repair is suspect, found by setting the shifts made against the surplus fields."""
-    evidence = derive(
-        raw_matches,
-        surplus_fields="coalesce(octet_length(umpire2) - octet_length(replace(umpire2, ',')), 0)",
-        had_venue="venue IS NOT NULL",
-    )
+    evidence = derive(raw_matches, surplus_fields=surplus_fields(VENUE_SHIFT), had_venue="venue IS NOT NULL")
     verdict = f"""CASE WHEN {misaligned(VENUE_SHIFT.probe)} THEN 'capped'
                        WHEN shifts < surplus_fields THEN 'missed'
                        WHEN shifts > surplus_fields THEN 'overshifted'

@@ -9,6 +9,9 @@ from starmart.operators.keys import in_total_order
 from starmart.schema import DELIVERY_COLUMNS, POSITION
 from starmart.storage.warehouse import Warehouse
 
+# By position and then by everything else, so that only identical balls tie.
+PLAYING_ORDER = (*POSITION, *(column for column in DELIVERY_COLUMNS if column not in POSITION))
+
 TYPING_RULES = {
     "match_id": id_or_null("match_id"),
     **{
@@ -38,7 +41,7 @@ def store_clean_deliveries(warehouse: Warehouse, raw: DataFrame, in_playing_orde
     """
     balls = clean_deliveries(raw)
     if in_playing_order:
-        balls = in_total_order(balls, [*POSITION, *(column for column in DELIVERY_COLUMNS if column not in POSITION)])
+        balls = in_total_order(balls, PLAYING_ORDER)
     return warehouse.replace(tables.DELIVERIES_CLEAN, balls)
 
 

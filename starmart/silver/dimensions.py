@@ -45,10 +45,19 @@ def venue_city(variant: Variant = STANDARD) -> str:
     return f"coalesce({city}, '{UNKNOWN_CITY}')" if variant.default_city else city
 
 
+# The dimensions that come from the matches alone.
+MATCH_MEMBERS = {TEAMS: team_members, VENUES: venue_members, UMPIRES: umpire_members}
+
+
+def award_winners(matches: DataFrame, variant: Variant = STANDARD) -> DataFrame:
+    """The players of the match, with the short name standing in for the full one."""
+    names = union_roles(matches, [_member("player_of_match", variant)], "player_name")
+    return derive(names, player_fullname="player_name")
+
+
 def first_players(matches: DataFrame, player_names: DataFrame | None, variant: Variant = STANDARD) -> DataFrame:
     """The curated list and the other players of the match, told apart by `curated`."""
-    winners = union_roles(matches, [_member("player_of_match", variant)], "player_name")
-    winners = derive(winners, player_fullname="player_name", curated="false")
+    winners = derive(award_winners(matches, variant), curated="false")
     if not variant.award_winners:
         winners = winners.limit(0)
     if player_names is None or not variant.curated_players:
@@ -86,6 +95,11 @@ def top_up_players(warehouse: Warehouse, balls: DataFrame) -> int:
     return extend_dimension(warehouse, PLAYERS, ball_players(balls))
 
 
+def top_up_award_winners(warehouse: Warehouse, matches: DataFrame) -> int:
+    """Append the players of these matches who are not members yet; returns how many."""
+    return extend_dimension(warehouse, PLAYERS, award_winners(matches))
+
+
 def repeated_full_names(players: DataFrame) -> DataFrame:
     """The display names that several players share, and that a dashboard could not tell apart."""
     return group_totals(players, ["player_fullname"], players="count(*)").where("players > 1")
@@ -111,7 +125,3 @@ def _member(column: str, variant: Variant) -> str:
     """The member that a column names, or null. `NA` is recognised before the text is trimmed."""
     name = column if variant.missing_is_member else missing_to_null(column)
     return f"trim({name})" if variant.trim_text else name
-
-
-# The dimensions that come from the matches alone.
-MATCH_MEMBERS = {TEAMS: team_members, VENUES: venue_members, UMPIRES: umpire_members}

@@ -54,6 +54,8 @@ DELIVERY_FACT_COLUMNS = (
     *(f"{column}_id" if column in (*TEAM_ROLES, *PLAYER_ROLES) else column for column in DELIVERY_COLUMNS),
 )
 
+LAST_DELIVERY_ID = "last delivery id"
+
 
 def with_keys(warehouse: Warehouse, rows: DataFrame, row_id: str, roles: Roles, variant: Variant = STANDARD) -> DataFrame:
     """Add the stored dimensions' key for every role, found by exact text; null if there is no member."""
@@ -106,6 +108,7 @@ def store_delivery_fact(warehouse: Warehouse, variant: Variant = STANDARD, stage
         found = measure_numbered(stored, "delivery_id", rules)
         found["rows_gained_or_lost"] = abs(found.pop("row_count") - expected)
         require_none(tables.FACT_DELIVERIES, found)
+        draft.set_note(LAST_DELIVERY_ID, expected)
     return stored
 
 

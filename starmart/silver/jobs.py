@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.inputs import Inputs
 from starmart.operators.dimensions import Dimension, member_count
 from starmart.operators.relational import derive, union_all
-from starmart.operators.repair import repair_shift
+from starmart.operators.repair import repair_by_surplus, repair_shift
 from starmart.silver import dimensions, facts, star
 from starmart.silver.deliveries import store_clean_deliveries
 from starmart.silver.dimensions import DIMENSIONS, PLAYERS, TEAMS, UMPIRES, VENUES
@@ -19,6 +19,11 @@ def matches_shift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_shift(Inputs(spark, data_dir).raw_matches(), VENUE_SHIFT)
 
 
+def matches_surplus_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realign match rows by counting their surplus fields, which mends rows that the usual repair misjudges."""
+    return repair_by_surplus(Inputs(spark, data_dir).raw_matches(), VENUE_SHIFT)
+
+
 def silver_matches_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one repaired, trimmed and typed row per match; rows without a usable id are quarantined."""
     return store_clean_matches(Warehouse.temporary(spark), Inputs(spark, data_dir).raw_matches())

@@ -20,16 +20,16 @@ def scan_table(warehouse: Warehouse, relation: str) -> DataFrame:
 def publish_tables(warehouse: Warehouse, tables: Iterable[str]) -> None:
     """Point catalog tables at the current data. Views over them follow without being redefined.
 
-    A catalog table has one location, so a table that was appended to is first gathered in one folder.
+    A catalog table has one location, so a table that was appended to or merged into is compacted first.
     All such writing is done before the first table is switched.
     """
     spark, tables = warehouse.spark, list(tables)
     for table in tables:
-        if len(warehouse.paths(table)) != 1:
-            warehouse.replace(table, warehouse.read(table))
+        if warehouse.location(table) is None:
+            warehouse.compact(table)
     _create_layers(warehouse, tables)
     for table in tables:
-        name, location = catalog_name(warehouse, table), _literal(warehouse.paths(table)[0])
+        name, location = catalog_name(warehouse, table), _literal(warehouse.location(table))
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:

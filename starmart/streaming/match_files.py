@@ -11,7 +11,7 @@ from starmart.operators.relational import derive, group_totals
 from starmart.schema import MATCH_COLUMNS
 from starmart.silver.matches import clean_matches
 from starmart.storage.warehouse import Warehouse
-from starmart.streaming.runner import follow
+from starmart.streaming.runner import ANY_FILE_AGE, follow
 
 LIVE_MATCHES = "live.matches_clean"
 
@@ -26,8 +26,9 @@ def follow_match_files(warehouse: Warehouse, landing: str, every: str | None = N
     spark = warehouse.spark
     no_rows = spark.range(0).selectExpr(*(f"string(NULL) AS {column}" for column in MATCH_COLUMNS))
     warehouse.declare(LIVE_MATCHES, derive(clean_matches(no_rows), file_id="0L", versions="0L"))
-    files = spark.readStream.load(landing, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
-    return follow(warehouse, LIVE_MATCHES, files.select("_metadata.file_path"), _merge_files, every)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    files = reader.load(landing, "binaryFile", _LISTING_SCHEMA).select("_metadata.file_path")
+    return follow(warehouse, LIVE_MATCHES, files, _merge_files, every)
 
 
 def _merge_files(warehouse: Warehouse, files: DataFrame) -> None:

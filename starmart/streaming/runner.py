@@ -17,10 +17,13 @@ from starmart.storage.warehouse import Warehouse
 
 Update = Callable[[Warehouse, DataFrame], None]
 
+# By default a file source ignores files that were written a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, landing: str) -> DataFrame:
     """The live ball feed, cleaned, as a stream of the Parquet files that land in a folder."""
-    return clean_deliveries(spark.readStream.schema(FEED_SCHEMA).parquet(landing))
+    return clean_deliveries(spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", ANY_FILE_AGE).parquet(landing))
 
 
 def follow(warehouse: Warehouse, name: str, source: DataFrame, update: Update, every: str | None) -> StreamingQuery:
