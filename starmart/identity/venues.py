@@ -40,8 +40,8 @@ def venue_aliases(matches: DataFrame) -> DataFrame:
     grounds = group_totals(
         placed,
         ["ground", "town"],
-        canonical_venue=most_frequent("ground_name", "matches"),
-        canonical_city=f"coalesce({most_frequent('city', 'matches', 'stated_city IS NOT NULL')}, '{UNKNOWN_CITY}')",
+        canonical_venue=_usual_spelling("ground_name"),
+        canonical_city=f"coalesce({_usual_spelling('city', 'stated_city IS NOT NULL')}, '{UNKNOWN_CITY}')",
         aliases="count(*)",
         ground_matches="sum(matches)",
     )
@@ -51,18 +51,27 @@ def venue_aliases(matches: DataFrame) -> DataFrame:
 
 
 def _infer_cities(members: DataFrame) -> DataFrame:
-    """A city for members that state none. A clue is a part of an address, or empty for the bare name."""
-    clues = derive(members, clue="explode(array_union(address, array('')))")
-    pointers = group_totals(
-        clues.where("stated_city IS NOT NULL"), ["ground", "clue"], points_to=_only_value("stated_city")
-    ).where("points_to IS NOT NULL")
+    """A city for members that state none, from clues that occur with the same ground name in one city only.
+
+    Located members offer three clues: their district, their city and, as empty text, the bare name.
+    Later parts of an address, such as a gate, are the same everywhere and say nothing.
+    """
+    located = members.where("stated_city IS NOT NULL")
+    offered = derive(located, clue="explode(array(get(address, 0), stated_city, ''))")
+    pointers = group_totals(offered, ["ground", "clue"], points_to=_only_value("stated_city"))
+    sought = derive(members.where("stated_city IS NULL"), clue="explode(array_append(address, ''))")
     return group_totals(
-        join_splittable(clues.where("stated_city IS NULL"), pointers, ["ground", "clue"], "inner"),
+        join_splittable(sought, pointers.where("points_to IS NOT NULL"), ["ground", "clue"], "inner"),
         _MEMBER,
         inferred_city=_only_value("points_to"),
         inferred_from="if(max(clue) = '', 'ground_name', 'address')",
     ).where("inferred_city IS NOT NULL")
 
 
+def _usual_spelling(column: str, where: str = "true") -> str:
+    """The spelling of the member with most matches, avoiding one that is all in capitals."""
+    return most_frequent(column, f"if({column} = upper({column}), 0, matches)", where)
+
+
 def _only_value(column: str) -> str:
     return f"if(min({column}) = max({column}), min({column}), NULL)"

@@ -31,7 +31,8 @@ def batter_styles(balls: DataFrame, styles: int = STYLES, min_balls: int = MIN_B
         return derive(batters, style="0")
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(batters)
-    model = KMeans(k=styles, seed=1, maxIter=50, tol=1e-4).fit(points)
+    # The block solver fails when there are fewer distinct points than styles.
+    model = KMeans(k=styles, seed=1, maxIter=50, solver="row").fit(points)
     pace = [centre @ [runs for _, runs in _OUTCOMES.values()] for centre in model.clusterCenters()]
     slowest_first = ", ".join(map(str, sorted(range(len(pace)), key=pace.__getitem__)))
     style = f"int(array_position(array({slowest_first}), prediction)) - 1 AS style"
