@@ -32,7 +32,7 @@ def upsert_full_names(warehouse: Warehouse, player_names: DataFrame) -> DataFram
         renamed = stage(former.join(player_names, "player_name").where("player_fullname <> former_name"))
         if not renamed.isEmpty():
             merge_rows(draft, PLAYERS.table, renamed, [PLAYERS.key], lambda _: renamed.drop("former_name"))
-            verify_dimension(draft, PLAYERS)
+            verify_dimension(draft, PLAYERS, draft.read(PLAYERS.table))
         extend_dimension(draft, PLAYERS, player_names)
 
     listed = player_names.withColumnRenamed("player_fullname", "listed_name")

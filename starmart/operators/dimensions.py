@@ -9,7 +9,7 @@ from starmart.operators.constraints import measure, not_null, require_none, uniq
 from starmart.operators.keys import assign_keys
 from starmart.operators.lookups import Lookup, size_in_bytes
 from starmart.operators.relational import unseen, with_values
-from starmart.session import BROADCAST_BYTES
+from starmart.session import BROADCAST_BYTES, concurrently
 from starmart.storage.warehouse import Warehouse
 
 
@@ -41,11 +41,14 @@ def store_dimension(
     warehouse: Warehouse, dimension: Dimension, members: DataFrame, first_by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace a dimension by distinct members, keyed in the order of `first_by` and the natural key."""
-    keyed = assign_keys(members, dimension.key, [*first_by, *dimension.natural_key], key_type="int")
+    keyed = _numbered(members, dimension, first_by, start=1)
     with warehouse.atomic() as draft:
-        stored = draft.replace(dimension.table, keyed.select(*dimension.columns))
-        verify_dimension(draft, dimension)
-    return stored
+        concurrently(
+            draft.spark,
+            lambda: draft.replace(dimension.table, keyed),
+            lambda: verify_dimension(draft, dimension, keyed),
+        )
+    return warehouse.read(dimension.table)
 
 
 def extend_dimension(warehouse: Warehouse, dimension: Dimension, candidates: DataFrame) -> int:
@@ -54,18 +57,20 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, candidates: Dat
     Existing rows are not touched. Returns the number of members added.
     """
     with warehouse.atomic() as draft:
-        before = member_count(draft, dimension)
-        newcomers = unseen(candidates, draft.read(dimension.table), dimension.natural_key)
-        keyed = assign_keys(newcomers, dimension.key, dimension.natural_key, before + 1, "int")
+        stored, before = draft.read(dimension.table), member_count(draft, dimension)
+        keyed = _numbered(unseen(candidates, stored, dimension.natural_key), dimension, (), start=before + 1)
         if not keyed.isEmpty():
-            draft.append(dimension.table, keyed.select(*dimension.columns))
-            verify_dimension(draft, dimension)
+            concurrently(
+                draft.spark,
+                lambda: draft.append(dimension.table, keyed),
+                lambda: verify_dimension(draft, dimension, stored.union(keyed)),
+            )
         return member_count(draft, dimension) - before
 
 
-def verify_dimension(draft: Warehouse, dimension: Dimension) -> None:
-    """Check a changed dimension, and note its size for the jobs that join it."""
-    rows, key = draft.read(dimension.table), dimension.key
+def verify_dimension(draft: Warehouse, dimension: Dimension, rows: DataFrame) -> None:
+    """Check the rows that a dimension is about to hold, and note their size for the jobs that join it."""
+    key = dimension.key
     found = measure(
         rows,
         {
@@ -98,6 +103,11 @@ def member_lookup(warehouse: Warehouse, dimension: Dimension) -> Lookup:
     return Lookup(warehouse.read(dimension.table), dimension.key, dimension.member, _is_small(warehouse, dimension))
 
 
+def _numbered(members: DataFrame, dimension: Dimension, first_by: Sequence[str], start: int) -> DataFrame:
+    keyed = assign_keys(members, dimension.key, [*first_by, *dimension.natural_key], start, key_type="int")
+    return keyed.selectExpr(*dimension.columns)
+
+
 def _is_small(warehouse: Warehouse, dimension: Dimension) -> bool:
     return _size(warehouse, dimension)["bytes"] <= BROADCAST_BYTES.get(warehouse.spark)
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from starmart.gold.marts import publish_marts
 from starmart.operators.constraints import check_constraints, max_width
-from starmart.operators.relational import derive, union_all, unseen
+from starmart.operators.relational import derive, union_all
 from starmart.schema import PLAYER_ROLES, TEAM_ROLES
 from starmart.silver.deliveries import clean_deliveries
-from starmart.silver.dimensions import award_winners, ball_players, repeated_full_names
+from starmart.silver.dimensions import award_winners, ball_players, players_from, repeated_full_names
 from starmart.silver.matches import clean_matches, id_violations
 from starmart.silver.star import store_star
 from starmart.storage.warehouse import Warehouse
@@ -47,8 +47,7 @@ def width_report(matches: DataFrame, balls: DataFrame) -> DataFrame:
 def constraint_report(raw_matches: DataFrame, raw_deliveries: DataFrame, player_names: DataFrame) -> DataFrame:
     """Every id, uniqueness and width rule with its `violations`, worked out before anything is stored."""
     matches, balls = clean_matches(raw_matches), clean_deliveries(raw_deliveries)
-    seen = award_winners(matches).union(ball_players(balls)).distinct()
-    players = player_names.unionByName(unseen(seen, player_names, ["player_name"]))
+    players = players_from(player_names, award_winners(matches), ball_players(balls))
     clashes = check_constraints(repeated_full_names(players), {"fullname_clash": "count(*)"})
     report = union_all([id_violations(raw_matches), clashes, width_report(matches, balls)])
     return derive(report, passed="violations = 0")

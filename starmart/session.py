@@ -34,8 +34,9 @@ _RECOMMENDED = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles a longer method; Spark's own fallback is faster than interpreting it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A load runs many short queries: keep their generated code and skip call-site capture.
+    # A load runs many short queries: keep and share their generated code, and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

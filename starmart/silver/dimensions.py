@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starmart import tables
 from starmart.functions.text import UNKNOWN_CITY, known, missing_to_null
 from starmart.operators.dimensions import Dimension, extend_dimension, store_dimension
-from starmart.operators.relational import derive, group_totals, union_roles, unseen
+from starmart.operators.relational import derive, group_totals, top_per_group, union_all, union_roles
 from starmart.schema import PLAYER_ROLES
 from starmart.session import concurrently
 from starmart.silver.variants import STANDARD, Variant
@@ -55,14 +55,17 @@ def award_winners(matches: DataFrame, variant: Variant = STANDARD) -> DataFrame:
     return derive(names, player_fullname="player_name")
 
 
-def first_players(matches: DataFrame, player_names: DataFrame | None, variant: Variant = STANDARD) -> DataFrame:
-    """The curated list and the other players of the match, told apart by `curated`."""
-    winners = derive(award_winners(matches, variant), curated="false")
-    if not variant.award_winners:
-        winners = winners.limit(0)
-    if player_names is None or not variant.curated_players:
-        return winners
-    return derive(player_names, curated="true").unionByName(unseen(winners, player_names, ["player_name"]))
+def players_from(*sources: DataFrame) -> DataFrame:
+    """Each player once, with the full name from the first `source` that has the player."""
+    offered = union_all([rows.selectExpr("*", f"{place} AS source") for place, rows in enumerate(sources)])
+    return top_per_group(offered, ["player_name"], ["source"], 1).drop("place")
+
+
+def first_players(matches: DataFrame, player_names: DataFrame | None, variant: Variant = STANDARD) -> list[DataFrame]:
+    """Where the player dimension starts from: the curated list, and then the players of the match."""
+    winners = award_winners(matches, variant)
+    curated = [player_names] if player_names is not None and variant.curated_players else []
+    return [*curated, winners if variant.award_winners else winners.limit(0)]
 
 
 def ball_players(balls: DataFrame) -> DataFrame:
@@ -83,13 +86,18 @@ def store_dimensions(
 
         def store(dimension: Dimension) -> None:
             if dimension == PLAYERS:
-                store_dimension(draft, PLAYERS, first_players(matches, player_names, variant), ["NOT curated"])
+                store_players(draft, *first_players(matches, player_names, variant))
             else:
                 store_dimension(draft, dimension, MATCH_MEMBERS[dimension](matches, variant))
 
         concurrently(warehouse.spark, *(partial(store, dimension) for dimension in dimensions))
 
 
+def store_players(warehouse: Warehouse, *sources: DataFrame) -> DataFrame:
+    """Replace the player dimension, giving the players of earlier sources the lower keys."""
+    return store_dimension(warehouse, PLAYERS, players_from(*sources), first_by=["source"])
+
+
 def top_up_players(warehouse: Warehouse, balls: DataFrame) -> int:
     """Append the players first seen in these balls, keeping every existing key; returns how many."""
     return extend_dimension(warehouse, PLAYERS, ball_players(balls))

@@ -5,10 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starmart import tables
-from starmart.operators.dimensions import extend_dimension
 from starmart.session import concurrently
 from starmart.silver.deliveries import clean_deliveries, store_clean_deliveries
-from starmart.silver.dimensions import PLAYERS, ball_players, store_dimensions, top_up_players
+from starmart.silver.dimensions import (
+    MATCH_MEMBERS,
+    ball_players,
+    first_players,
+    store_dimensions,
+    store_players,
+    top_up_players,
+)
 from starmart.silver.facts import store_delivery_fact, store_match_fact
 from starmart.silver.matches import store_clean_matches
 from starmart.silver.variants import STANDARD, Variant
@@ -78,12 +84,16 @@ def store_facts_directly(
     be a plain Parquet scan, and `delivery_id` follows its stored order.
     """
     with warehouse.atomic() as draft:
-        players, _ = concurrently(
+        matches, seen = concurrently(
             warehouse.spark,
+            lambda: store_clean_matches(draft, raw_matches),
             lambda: stage(ball_players(clean_deliveries(raw_deliveries))),
-            lambda: store_dimensions(draft, store_clean_matches(draft, raw_matches), player_names),
         )
-        extend_dimension(draft, PLAYERS, players)
+        concurrently(
+            warehouse.spark,
+            lambda: store_players(draft, *first_players(matches, player_names), seen),
+            lambda: store_dimensions(draft, matches, dimensions=list(MATCH_MEMBERS)),
+        )
         concurrently(
             warehouse.spark, lambda: store_delivery_fact(draft, staged=raw_deliveries), lambda: store_match_fact(draft)
         )
