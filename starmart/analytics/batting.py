@@ -115,7 +115,7 @@ def batter_bowler_matchups(balls: DataFrame) -> DataFrame:
         strike_rate=strike_rate,
     )
     overall = group_totals(faced, ["batter"], overall_strike_rate=strike_rate)
-    return join_splittable(matchups, overall, ["batter"], "inner")
+    return join_splittable(matchups, overall, ["batter"])
 
 
 def fastest_fifties(balls: DataFrame, matches: DataFrame, places: int = 10) -> DataFrame:

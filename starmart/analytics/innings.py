@@ -1,6 +1,6 @@
 """The story of each innings: its score line, its course over by over, and its partnerships.
 
-Windows here run over an innings' overs or wickets after the balls were totalled, so they stay small
+Windows here run over an innings' overs or stands after the balls were totalled, so they stay small
 however many rows carry one match id.
 """
 
@@ -49,25 +49,28 @@ def over_progression(balls: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def batting_partnerships(balls: DataFrame) -> DataFrame:
-    """Each stand between two falls of a wicket, with the pair that most of its rows name.
+def with_wicket_number(balls: DataFrame) -> DataFrame:
+    """The balls that have a position, with `wicket_no`: 1 plus the earlier positions at which a wicket fell.
 
-    Balls find their stand by a join to the innings' few falls of wickets, and pass through no window.
+    The wickets of an over are one word of bits, so only overs pass through a window. A ball joins its
+    word and discounts the bits from its own on. Ball numbers past 63 simply take more words.
     """
-    placed = derive(with_values(balls, POSITION), place=BALL_ORDER)
-    in_order = f"{_INNINGS_WINDOW} ORDER BY fell_at"
-    falls = derive(
-        placed.where("is_wicket = 1").selectExpr(*INNINGS, "place AS fell_at").distinct(),
-        fallen=f"row_number() OVER ({in_order})",
-        next_fall=f"lead(fell_at) OVER ({in_order})",
-    )
-    after_fall = "place > fell_at AND (next_fall IS NULL OR place <= next_fall)"
+    placed = derive(with_values(balls, POSITION), word=f"shiftright({BALL_ORDER}, 6)", bit="ball & 63")
+    keys = [*INNINGS, "word"]
+    words = group_totals(placed, keys, falls="bit_or(shiftleft(bigint(is_wicket), bit))")
+    so_far = derive(words, fallen=f"sum(bit_count(falls)) OVER ({_INNINGS_WINDOW} ORDER BY word)")
+    wicket_no = "int(1 + fallen - bit_count(shiftrightunsigned(falls, bit))) AS wicket_no"
+    return join_splittable(placed, so_far, keys).selectExpr(*balls.columns, wicket_no)
+
+
+def batting_partnerships(balls: DataFrame) -> DataFrame:
+    """Each stand between two falls of a wicket, with the pair that most of its rows name."""
     two_players = f"{known('batter', 'non_striker')} AND batter <> non_striker"
     by_pair = group_totals(
-        join_splittable(placed, falls, INNINGS, "left", after_fall),
+        with_wicket_number(balls),
         [
             *INNINGS,
-            "coalesce(fallen, 0) + 1 AS wicket_no",
+            "wicket_no",
             f"if({two_players}, least(batter, non_striker), NULL) AS player_a",
             f"if({two_players}, greatest(batter, non_striker), NULL) AS player_b",
         ],

@@ -7,7 +7,8 @@ positions AS (
 ),
 paired AS (
     SELECT *,
-           if(batter <> non_striker AND 'NA' NOT IN (batter, non_striker), list_sort([batter, non_striker]), NULL) AS pair,
+           if(batter <> non_striker AND 'NA' NOT IN (batter, non_striker),
+              list_sort([batter, non_striker]), NULL) AS pair,
            count(pair) OVER (PARTITION BY match_id, inning, stand, pair) AS votes
     FROM balls JOIN positions USING (match_id, inning, over_no, ball)
 )

@@ -24,8 +24,10 @@ outs AS (
     ) = 1
 )
 SELECT match_id, inning, player_name,
-       row_number() OVER (PARTITION BY match_id, inning ORDER BY over_no, ball, side, player_name)::INT AS batting_order,
-       coalesce(COLUMNS(['runs', 'balls', 'fours', 'sixes']), 0), is_wicket IS NOT NULL AS is_out, dismissal_kind, bowler
+       row_number() OVER (PARTITION BY match_id, inning ORDER BY over_no, ball, side, player_name)::INT
+           AS batting_order,
+       coalesce(COLUMNS(['runs', 'balls', 'fours', 'sixes']), 0),
+       is_wicket IS NOT NULL AS is_out, dismissal_kind, bowler
 FROM arrivals
 LEFT JOIN figures USING (match_id, inning, player_name)
 LEFT JOIN outs USING (match_id, inning, player_name)

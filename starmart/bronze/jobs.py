@@ -6,7 +6,7 @@ from starmart.bronze import loads
 from starmart.bronze.loads import DELIVERY_FILES, MATCH_FILES, FileKind
 from starmart.inputs import Inputs
 from starmart.session import concurrently
-from starmart.sources.replay import land_in_drops
+from starmart.sources.replay import replay_files
 from starmart.storage.warehouse import Warehouse
 
 
@@ -29,14 +29,14 @@ def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the files as they land in two drops, look once more, and return the load ledger."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
 
-    def follow(kind: FileKind, restored: str) -> None:
-        for landing in land_in_drops(spark, restored, drops=2):
+    def follow(kind: FileKind, lines: DataFrame) -> None:
+        for landing in replay_files(lines, drops=2):
             loads.append_new_files(warehouse, kind, landing)
         loads.append_new_files(warehouse, kind, landing)
 
     concurrently(
         spark,
-        lambda: follow(MATCH_FILES, inputs.match_files()),
-        lambda: follow(DELIVERY_FILES, inputs.delivery_files()),
+        lambda: follow(MATCH_FILES, inputs.match_lines()),
+        lambda: follow(DELIVERY_FILES, inputs.delivery_lines()),
     )
     return loads.load_ledger(warehouse)

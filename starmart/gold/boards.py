@@ -13,7 +13,9 @@ from starmart.silver.matches import match_sides
 PLACES = 10
 
 
-def career_leaderboards(balls: DataFrame, matches: DataFrame, player_names: DataFrame, places: int = PLACES) -> DataFrame:
+def career_leaderboards(
+    balls: DataFrame, matches: DataFrame, player_names: DataFrame, places: int = PLACES
+) -> DataFrame:
     """The all-time leaders in runs, wickets and wins. At an equal `score`, the lower `volume` leads."""
     batters = group_totals(balls.where(known("batter")), ["batter AS player_name"], **BATTING_TOTALS)
     batting = batters.where("total_runs IS NOT NULL").selectExpr(

@@ -1,6 +1,7 @@
 WITH balls AS $silver_deliveries_clean,
 entries AS (
-    SELECT 'batting' AS board, player_name AS name, batsman_name AS display_name, total_runs AS score, balls_faced AS volume
+    SELECT 'batting' AS board, player_name AS name, batsman_name AS display_name,
+           total_runs AS score, balls_faced AS volume
     FROM $batting_careers
     WHERE total_runs IS NOT NULL
     UNION ALL

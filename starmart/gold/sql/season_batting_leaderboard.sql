@@ -5,7 +5,8 @@ WITH totals AS (
     WHERE batter <> 'NA' AND season IS NOT NULL
     GROUP BY ALL
 )
-SELECT season, row_number() OVER (PARTITION BY season ORDER BY total_runs DESC, balls_faced, player_name)::INTEGER AS place,
+SELECT season,
+       row_number() OVER (PARTITION BY season ORDER BY total_runs DESC, balls_faced, player_name)::INTEGER AS place,
        player_name, coalesce(player_fullname, player_name) AS batsman_name, balls_faced, total_runs,
        round(10000 * total_runs / balls_faced) / 100 AS strike_rate, total_fours, total_sixes
 FROM totals LEFT JOIN player_names USING (player_name)

@@ -7,7 +7,8 @@ WITH totals AS (
     GROUP BY season, bowler
     HAVING count(*) >= 6
 )
-SELECT season, row_number() OVER (PARTITION BY season ORDER BY total_wickets DESC, economy_rate, player_name)::INTEGER AS place,
+SELECT season,
+       row_number() OVER (PARTITION BY season ORDER BY total_wickets DESC, economy_rate, player_name)::INTEGER AS place,
        player_name, coalesce(player_fullname, player_name) AS bowler_name, balls_bowled, total_wickets,
        runs_conceded, economy_rate
 FROM totals LEFT JOIN player_names USING (player_name)

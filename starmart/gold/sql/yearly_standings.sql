@@ -1,6 +1,7 @@
 -- Standings over the relations `matches` and `balls`.
 WITH sides AS (
-    SELECT DISTINCT id, unnest([team1, team2]) AS team_name, year(match_date)::INTEGER AS match_year, winner, toss_winner
+    SELECT DISTINCT id, unnest([team1, team2]) AS team_name, year(match_date)::INTEGER AS match_year,
+           winner, toss_winner
     FROM matches
 ),
 results AS (

@@ -18,7 +18,7 @@ def franchise_names(team_renames: DataFrame) -> DataFrame:
     groups = connected_components(changes, "old_name", "new_name").withColumnRenamed("node", "new_name")
     grouped = stage(derive(changes.join(groups, "new_name", "left"), component="coalesce(component, new_name)"))
     latest = top_per_group(grouped, ["component"], ["renamed_on DESC", "new_name"], 1)
-    labelled = join_splittable(grouped, latest.selectExpr("component", "new_name AS franchise"), ["component"], "inner")
+    labelled = join_splittable(grouped, latest.selectExpr("component", "new_name AS franchise"), ["component"])
     return labelled.selectExpr("explode(array(old_name, new_name)) AS team_name", "franchise").distinct()
 
 

@@ -34,7 +34,7 @@ def player_name_clusters(balls: DataFrame) -> DataFrame:
     clusters = group_totals(
         members, ["cluster"], canonical_name=most_frequent("player_name", "appearances"), cluster_size="count(*)"
     )
-    named = join_splittable(members, clusters, ["cluster"], "inner")
+    named = join_splittable(members, clusters, ["cluster"])
     return named.select("player_name", "canonical_name", "appearances", "cluster_size")
 
 

@@ -16,7 +16,8 @@ _MEMBER = ("venue_name", "city")
 
 _WITHOUT_REMARKS = r"regexp_replace(venue_name, r'\([^)]*+\)?|\[[^\]]*+\]?', '')"
 _GROUND_NAME = rf"""trim(regexp_extract({_WITHOUT_REMARKS}, r'\A[\s"]*+([^,"]*+)'))"""
-_ADDRESS = f"transform(filter(split({_WITHOUT_REMARKS}, ','), (part, n) -> n > 0), part -> {letters_and_digits('part')})"
+_ADDRESS_PARTS = f"filter(split({_WITHOUT_REMARKS}, ','), (part, place) -> place > 0)"
+_ADDRESS = f"transform({_ADDRESS_PARTS}, part -> {letters_and_digits('part')})"
 _STATED_CITY = f"if(city IN ('{MISSING}', '{UNKNOWN_CITY}'), NULL, nullif({letters_and_digits('city')}, ''))"
 
 
@@ -45,7 +46,7 @@ def venue_aliases(matches: DataFrame) -> DataFrame:
         aliases="count(*)",
         ground_matches="sum(matches)",
     )
-    return join_splittable(placed, grounds, ["ground", "town"], "inner").select(
+    return join_splittable(placed, grounds, ["ground", "town"]).select(
         *_MEMBER, "canonical_venue", "canonical_city", "city_source", "matches", "aliases", "ground_matches"
     )
 
@@ -61,7 +62,7 @@ def _infer_cities(members: DataFrame) -> DataFrame:
     pointers = group_totals(offered, ["ground", "clue"], points_to=_only_value("stated_city"))
     sought = derive(members.where("stated_city IS NULL"), clue="explode(array_append(address, ''))")
     return group_totals(
-        join_splittable(sought, pointers.where("points_to IS NOT NULL"), ["ground", "clue"], "inner"),
+        join_splittable(sought, pointers.where("points_to IS NOT NULL"), ["ground", "clue"]),
         _MEMBER,
         inferred_city=_only_value("points_to"),
         inferred_from="if(max(clue) = '', 'ground_name', 'address')",

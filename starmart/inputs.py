@@ -21,6 +21,12 @@ class Inputs:
     def raw_deliveries(self) -> DataFrame:
         return self._read("raw_deliveries", schema.text_schema(schema.DELIVERY_COLUMNS))
 
+    def match_lines(self) -> DataFrame:
+        return self._read("match_lines", schema.LINES_SCHEMA)
+
+    def delivery_lines(self) -> DataFrame:
+        return self._read("delivery_lines", schema.LINES_SCHEMA)
+
     def live_deliveries(self) -> DataFrame:
         return self._read("live_deliveries", schema.FEED_SCHEMA)
 
@@ -40,11 +46,11 @@ class Inputs:
 
     def match_files(self) -> str:
         """Restore the archived match files to a new folder, and return it."""
-        return restore_files(self._read("match_lines", schema.LINES_SCHEMA))
+        return restore_files(self.match_lines())
 
     def delivery_files(self) -> str:
         """Restore the archived ball-by-ball files to a new folder, and return it."""
-        return restore_files(self._read("delivery_lines", schema.LINES_SCHEMA))
+        return restore_files(self.delivery_lines())
 
     def _read(self, table: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.data_dir}/{table}.parquet")

@@ -38,4 +38,5 @@ def fit_expected_runs(warehouse: Warehouse, balls: DataFrame) -> None:
 def score_balls(warehouse: Warehouse, balls: DataFrame) -> DataFrame:
     """The stored model's `expected_runs` for ratable balls. An unseen player counts as average."""
     rated = _EFFECTS.added_to(warehouse, derive(balls, expected=f"{warehouse.note(_MEAN)!r}D"), "expected")
-    return rated.selectExpr(*POSITION, "batter", "bowler", "batsman_runs", f"{clamp('expected', 0, 6)} AS expected_runs")
+    expected_runs = f"{clamp('expected', 0, 6)} AS expected_runs"
+    return rated.selectExpr(*POSITION, "batter", "bowler", "batsman_runs", expected_runs)

@@ -25,7 +25,12 @@ def fixtures(matches: DataFrame) -> DataFrame:
     toss = "CASE toss_winner WHEN team1 THEN 1 WHEN team2 THEN -1 ELSE 0 END"
     choice = "CASE toss_decision WHEN 'field' THEN 1 WHEN 'bat' THEN -1 ELSE 0 END"
     return matches.where(f"match_date IS NOT NULL AND {DECIDED}").selectExpr(
-        "id AS match_id", "match_date", "team1", "team2", f"{toss} * {choice} AS team1_chases", "winner = team1 AS team1_won"
+        "id AS match_id",
+        "match_date",
+        "team1",
+        "team2",
+        f"{toss} * {choice} AS team1_chases",
+        "winner = team1 AS team1_won",
     )
 
 

@@ -35,7 +35,7 @@ def team_strength_ratings(matches: DataFrame, iterations: int = 20) -> DataFrame
 
 def _improve_strengths(meetings: DataFrame, strengths: DataFrame) -> DataFrame:
     """The two rows of a pair learn each other's strength in a window, so the plan uses `strengths` once."""
-    rated = join_splittable(meetings, strengths, ["team_name"], "inner")
+    rated = join_splittable(meetings, strengths, ["team_name"])
     return group_totals(
         derive(rated, pair_strength="sum(strength) OVER (PARTITION BY team_a, team_b)"),
         ["team_name"],
@@ -60,7 +60,7 @@ def opposition_adjusted_rates(balls: DataFrame, iterations: int = 10, prior_ball
 
     def facing(role: str, effects: DataFrame) -> DataFrame:
         """A hash join, so that the duels are not sorted again in every iteration."""
-        return join_splittable(duels, effects.select(role, "effect").hint("shuffle_hash"), [role], "inner")
+        return join_splittable(duels, effects.select(role, "effect").hint("shuffle_hash"), [role])
 
     batters = fit("batter", derive(duels, effect="0D"))
     for iteration in range(2, iterations + 1):

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import BROADCAST_BYTES
 from starmart.storage.scratch import stage
 
 
@@ -29,8 +30,7 @@ def number_stored_rows(stored: DataFrame, key: str, start: int = 1, key_type: st
         placed = stored.selectExpr("*", f"_metadata.row_index + {start} AS _key")
     else:
         located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
-        firsts = _first_keys(located, start)
-        placed = located.join(F.broadcast(firsts), "_file").selectExpr("*", "_first + _index AS _key")
+        placed = located.join(_first_keys(located, start), "_file").selectExpr("*", "_first + _index AS _key")
     fitted = f"coalesce(try_cast(_key AS {key_type}), raise_error('{key} has outgrown {key_type}'))"
     return placed.selectExpr(f"{fitted} AS {key}", *stored.columns)
 
@@ -45,4 +45,6 @@ def _first_keys(located: DataFrame, start: int) -> DataFrame:
     counts = sorted(located.groupBy("_file").count().collect(), key=lambda row: (len(row[0]), row[0]))
     names = pa.array([name for name, _ in counts], pa.string())
     firsts = pa.array(list(accumulate((count for _, count in counts), initial=start))[:-1], pa.int64())
-    return located.sparkSession.createDataFrame(pa.table({"_file": names, "_first": firsts}))
+    spark, table = located.sparkSession, pa.table({"_file": names, "_first": firsts})
+    first_keys = spark.createDataFrame(table)
+    return F.broadcast(first_keys) if table.nbytes <= BROADCAST_BYTES.get(spark) else first_keys

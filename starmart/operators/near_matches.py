@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.relational import group_totals
+from starmart.operators.relational import group_totals, join_splittable
 
 
 def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -18,7 +18,7 @@ def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str])
     """
     keys = [*within, text]
     texts = group_totals(rows, keys, a=f"min({node})")
-    equal = rows.join(texts, keys).selectExpr("a", f"{node} AS b")
+    equal = join_splittable(rows, texts, keys).selectExpr("a", f"{node} AS b")
 
     gaps = texts.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _gap")
     patterns = gaps.selectExpr(

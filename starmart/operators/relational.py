@@ -51,18 +51,18 @@ def most_frequent(value: str, count: str, where: str = "true") -> str:
     return f"(min(struct(-({count}) AS rarity, {value} AS value)) FILTER (WHERE {where})).value"
 
 
-def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, condition: str = "true") -> DataFrame:
+def join_splittable(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or semi equi-join whose hot keys adaptive execution is always free to split.
 
-    Spark declines to split a skewed join if the next step groups by the same keys, as that would
-    cost a shuffle, and a hot key then stays in one task. Joining on a hash of the keys as well takes
-    that saving away: the next step shuffles its partial aggregates instead.
+    Spark does not split a skewed join that shares its shuffle with a grouping before or after it, and
+    a hot key then stays in one task. Joining on a hash of the keys as well gives the join a shuffle of
+    its own, at the price of moving the already aggregated rows once more.
     """
     theirs = [f"_{key}" for key in keys]
     equalities = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs)})"]
     equalities += [f"{ours} = {their}" for ours, their in zip(keys, theirs)]
     renamed = other.withColumnsRenamed(dict(zip(keys, theirs)))
-    return rows.join(renamed, F.expr(" AND ".join([*equalities, f"({condition})"])), how).drop(*theirs)
+    return rows.join(renamed, F.expr(" AND ".join(equalities)), how).drop(*theirs)
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

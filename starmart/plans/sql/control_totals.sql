@@ -12,7 +12,8 @@ WITH balls AS (
     FROM $silver_deliveries_clean
 ),
 bowlers AS (
-    SELECT sum(total_runs) - sum(extra_runs) AS conceded FROM balls WHERE bowler IS NOT NULL GROUP BY bowler HAVING count(*) >= 6
+    SELECT sum(total_runs) - sum(extra_runs) AS conceded
+    FROM balls WHERE bowler IS NOT NULL GROUP BY bowler HAVING count(*) >= 6
 ),
 team_years AS (SELECT DISTINCT unnest([team1, team2]) AS team, year(match_date) AS match_year FROM fact),
 team_runs AS (
@@ -40,12 +41,14 @@ totals (relation, row_count, control_total, null_keys) AS (
            sum(7 - list_count([batting_team, bowling_team, batter, bowler, non_striker, player_dismissed, fielder]))
     FROM balls
     UNION ALL
-    SELECT 'gold.mart_batsman_performance', count(DISTINCT batter), sum(batsman_runs), 0 FROM balls WHERE batter IS NOT NULL
+    SELECT 'gold.mart_batsman_performance', count(DISTINCT batter), sum(batsman_runs), 0
+    FROM balls WHERE batter IS NOT NULL
     UNION ALL SELECT 'gold.mart_bowler_performance', count(*), sum(conceded), 0 FROM bowlers
     UNION ALL
     SELECT 'gold.mart_team_standings', count(*), sum(runs), 0
     FROM team_years LEFT JOIN team_runs USING (team, match_year)
     WHERE team IS NOT NULL
 )
-SELECT relation, row_count, coalesce(control_total, 0)::BIGINT AS control_total, coalesce(null_keys, 0)::BIGINT AS null_keys
+SELECT relation, row_count, coalesce(control_total, 0)::BIGINT AS control_total,
+       coalesce(null_keys, 0)::BIGINT AS null_keys
 FROM totals

@@ -3,20 +3,18 @@
 import inspect
 from collections.abc import Callable
 from functools import cache
-from importlib import import_module
-from pathlib import Path
+from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGE = Path(__file__).parent
-
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of the `jobs` modules. Each takes a session and a folder of source tables."""
-    modules = [import_module(f"starmart.{path.parent.name}.jobs") for path in sorted(_PACKAGE.glob("*/jobs.py"))]
+    modules = [import_module(f"starmart.{package.name}.jobs") for package in _job_packages()]
     return {
         name: function
         for module in modules
@@ -41,5 +39,10 @@ def plain_sql(name: str) -> str:
 
 
 @cache
-def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in _PACKAGE.glob("*/sql/*.sql")}
+def _sql_files() -> dict[str, Traversable]:
+    return {file.name.removesuffix(".sql"): file for package in _job_packages() for file in (package / "sql").iterdir()}
+
+
+def _job_packages() -> list[Traversable]:
+    packages = (entry for entry in resources.files("starmart").iterdir() if (entry / "jobs.py").is_file())
+    return sorted(packages, key=lambda package: package.name)

@@ -57,7 +57,9 @@ DELIVERY_FACT_COLUMNS = (
 LAST_DELIVERY_ID = "last delivery id"
 
 
-def with_keys(warehouse: Warehouse, rows: DataFrame, row_id: str, roles: Roles, variant: Variant = STANDARD) -> DataFrame:
+def with_keys(
+    warehouse: Warehouse, rows: DataFrame, row_id: str, roles: Roles, variant: Variant = STANDARD
+) -> DataFrame:
     """Add the stored dimensions' key for every role, found by exact text; null if there is no member."""
     for dimension, columns in roles.items():
         lookup = key_lookup(warehouse, dimension, "true" if variant.missing_gets_key else known(dimension.name))
@@ -88,7 +90,9 @@ def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> DataF
     return stored
 
 
-def store_delivery_fact(warehouse: Warehouse, variant: Variant = STANDARD, staged: DataFrame | None = None) -> DataFrame:
+def store_delivery_fact(
+    warehouse: Warehouse, variant: Variant = STANDARD, staged: DataFrame | None = None
+) -> DataFrame:
     """Replace the delivery fact, numbering the balls in stored order. Top up the players first.
 
     The balls are the stored clean ones, unless `staged` gives a Parquet scan to clean on the way.

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.relational import group_totals
+from starmart.operators.relational import group_totals, join_splittable
 from starmart.session import GROUP_ROWS
 from starmart.storage.files import Files
 from starmart.storage.scratch import scratch_folder
@@ -23,7 +23,7 @@ def restore_files(lines: DataFrame) -> str:
     starts = group_totals(lines, ["file_id"], first_line="min(line_no)")
     part = f"(line_no - first_line) DIV {GROUP_ROWS.get(spark)} AS part"
     (
-        lines.join(starts, "file_id")
+        join_splittable(lines, starts, ["file_id"])
         .selectExpr("file_id", part, "line_no", "line_text")
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
@@ -34,15 +34,19 @@ def restore_files(lines: DataFrame) -> str:
     return folder
 
 
-def restore_feed(events: DataFrame, batches: int) -> str:
-    """Write a recorded feed, in recorded order, as enough files for `batches`, and return where."""
-    folder = f"{scratch_folder(events.sparkSession, 'feed')}/restored"
-    events.write.option("maxRecordsPerFile", math.ceil(events.count() / batches)).parquet(folder)
-    return folder
+def replay_files(lines: DataFrame, drops: int) -> Iterator[str]:
+    """Let archived files land whole, in equal drops, yielding the landing folder after each."""
+    return _land_in_drops(lines.sparkSession, restore_files(lines), drops)
+
+
+def replay_feed(events: DataFrame, drops: int) -> Iterator[str]:
+    """Let a recorded feed land as Parquet files in recorded order, yielding the folder after each drop."""
+    restored = f"{scratch_folder(events.sparkSession, 'feed')}/restored"
+    events.write.option("maxRecordsPerFile", math.ceil(events.count() / drops)).parquet(restored)
+    return _land_in_drops(events.sparkSession, restored, drops)
 
 
-def land_in_drops(spark: SparkSession, restored: str, drops: int) -> Iterator[str]:
-    """Move restored files into a new landing folder in equal drops, yielding the folder after each."""
+def _land_in_drops(spark: SparkSession, restored: str, drops: int) -> Iterator[str]:
     files = Files(spark, restored)
     landing, waiting = scratch_folder(spark, "landing"), files.children(restored)
     for start, end in pairwise(math.ceil(len(waiting) * drop / drops) for drop in range(drops + 1)):

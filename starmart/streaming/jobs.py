@@ -14,7 +14,7 @@ from starmart.inputs import Inputs
 from starmart.operators.dimensions import store_dimension
 from starmart.silver.dimensions import PLAYERS
 from starmart.silver.matches import store_clean_matches
-from starmart.sources.replay import land_in_drops, restore_feed
+from starmart.sources.replay import replay_feed, replay_files
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import events, live_tables, match_files, sessions
 from starmart.streaming.corrections import LiveTable, follow_live_tables
@@ -27,14 +27,15 @@ Stream = Callable[[Warehouse, str], StreamingQuery]
 def stream_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up match files as they land, keeping each match's newest row and its number of versions."""
     warehouse = Warehouse.temporary(spark)
-    _replay(warehouse, Inputs(spark, data_dir).match_files(), match_files.follow_match_files)
+    for landing in replay_files(Inputs(spark, data_dir).match_lines(), DROPS):
+        match_files.follow_match_files(warehouse, landing).awaitTermination()
     return warehouse.read(match_files.LIVE_MATCHES)
 
 
 def stream_deliveries_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the live feed and store each message once, however often it is delivered."""
     warehouse = Warehouse.temporary(spark)
-    _replay_feed(warehouse, data_dir, events.follow_deliveries)
+    _follow_feed(warehouse, data_dir, events.follow_deliveries)
     return warehouse.read(events.LIVE_DELIVERIES)
 
 
@@ -42,21 +43,21 @@ def stream_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store live balls with player keys, giving each newcomer a key that lasts."""
     warehouse = Warehouse.temporary(spark)
     store_dimension(warehouse, PLAYERS, Inputs(spark, data_dir).player_names())
-    _replay_feed(warehouse, data_dir, events.follow_delivery_fact)
+    _follow_feed(warehouse, data_dir, events.follow_delivery_fact)
     return events.named_live_fact(warehouse)
 
 
 def stream_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each innings' score and latest ball current through repeats, late events and corrections."""
     warehouse = Warehouse.temporary(spark)
-    _replay_feed(warehouse, data_dir, _keeping(live_tables.SCORES))
+    _follow_feed(warehouse, data_dir, _keeping(live_tables.SCORES))
     return live_tables.live_scores(warehouse)
 
 
 def stream_bowling_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the bowling mart current, taking a corrected ball back from whoever was credited with it."""
     warehouse = Warehouse.temporary(spark)
-    _replay_feed(warehouse, data_dir, _keeping(live_tables.BOWLING))
+    _follow_feed(warehouse, data_dir, _keeping(live_tables.BOWLING))
     return live_tables.live_bowling_mart(warehouse, Inputs(spark, data_dir).player_names())
 
 
@@ -64,21 +65,21 @@ def stream_team_year_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each team's live runs current under the year of the stored match that they belong to."""
     warehouse = Warehouse.temporary(spark)
     store_clean_matches(warehouse, Inputs(spark, data_dir).raw_matches())
-    _replay_feed(warehouse, data_dir, _keeping(live_tables.YEARLY_RUNS))
+    _follow_feed(warehouse, data_dir, _keeping(live_tables.YEARLY_RUNS))
     return warehouse.read(live_tables.YEARLY_RUNS.name)
 
 
 def stream_scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each team's scoring current in ten-minute spans that start every five minutes."""
     warehouse = Warehouse.temporary(spark)
-    _replay_feed(warehouse, data_dir, _keeping(live_tables.SCORING_SPANS))
+    _follow_feed(warehouse, data_dir, _keeping(live_tables.SCORING_SPANS))
     return live_tables.scoring_spans(warehouse)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each live match divided into sessions of play, with the pause before each."""
     warehouse = Warehouse.temporary(spark)
-    _replay_feed(warehouse, data_dir, sessions.follow_play_sessions)
+    _follow_feed(warehouse, data_dir, sessions.follow_play_sessions)
     return warehouse.read(sessions.PLAY_SESSIONS)
 
 
@@ -86,10 +87,6 @@ def _keeping(table: LiveTable) -> Stream:
     return partial(follow_live_tables, live_tables=[table])
 
 
-def _replay_feed(warehouse: Warehouse, data_dir: str, stream: Stream) -> None:
-    _replay(warehouse, restore_feed(Inputs(warehouse.spark, data_dir).live_deliveries(), DROPS), stream)
-
-
-def _replay(warehouse: Warehouse, restored: str, stream: Stream) -> None:
-    for landing in land_in_drops(warehouse.spark, restored, DROPS):
+def _follow_feed(warehouse: Warehouse, data_dir: str, stream: Stream) -> None:
+    for landing in replay_feed(Inputs(warehouse.spark, data_dir).live_deliveries(), DROPS):
         stream(warehouse, landing).awaitTermination()

@@ -7,7 +7,8 @@ from tests.rows import BALL_HEADER, MATCH_HEADER, ball, match, write_file
 def test_build_refresh_publish_and_go_live(spark, warehouse, tmp_path, messy_dir, capsys):
     target = [warehouse.root, "--prefix", warehouse.prefix]
     matches, balls = season.write_season(tmp_path)
-    main(["build", *target, "--matches", matches, "--deliveries", balls, "--players", f"{messy_dir}/player_names.parquet"])
+    players = f"{messy_dir}/player_names.parquet"
+    main(["build", *target, "--matches", matches, "--deliveries", balls, "--players", players])
     assert "gold.mart_team_standings" in capsys.readouterr().out
 
     matches = write_file(tmp_path / "drop" / "matches_1.csv", MATCH_HEADER, [match(id=5)])

@@ -39,7 +39,12 @@ def test_name_clusters_agree_with_comparing_all_pairs(spark, request, data):
 
 
 def test_names_are_linked_only_through_a_shared_team(spark):
-    squads = {"Reds": ["A Ash", "A Asch"], "Blues": ["A Asch", "A Aschy"], "Greens": ["a ash"], "NA": ["A Ash", "A.Ash"]}
+    squads = {
+        "Reds": ["A Ash", "A Asch"],
+        "Blues": ["A Asch", "A Aschy"],
+        "Greens": ["a ash"],
+        "NA": ["A Ash", "A.Ash"],
+    }
     rows = [ball(batting_team=team, batter=name) for team, names in squads.items() for name in names]
     clusters = player_name_clusters(balls_of(spark, rows)).where("cluster_size > 1")
     assert tuples(clusters, "player_name", "canonical_name") == [(n, "A Asch") for n in ("A Asch", "A Aschy", "A Ash")]

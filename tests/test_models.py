@@ -48,7 +48,8 @@ def test_predictions_do_not_see_later_balls_or_the_outcome(spark, tmp_path, job,
     past, found = one_match(1, "2022-12-31", 2), []
     for runs, outcome in ((0, {"result": "runs"}), (6, {"result": "wickets", "winner": "Blues"})):
         matches, balls = one_match(2, "2023-06-01", runs, **outcome)
-        scored = job(spark, write_tables(tmp_path / str(runs), raw_matches=past[0] + matches, raw_deliveries=past[1] + balls))
+        data_dir = write_tables(tmp_path / str(runs), raw_matches=past[0] + matches, raw_deliveries=past[1] + balls)
+        scored = job(spark, data_dir)
         found.append(tuples(scored.where("over_no < 10") if job is jobs.chase_win_probability else scored, prediction))
     assert found[0] == found[1] != []
 
@@ -58,7 +59,8 @@ def test_scored_rows_are_whole_and_in_range_on_messy_data(spark, messy_dir):
     matches = f"(SELECT * FROM ({plain_sql('silver_matches_clean')}) WHERE year(match_date) >= 2023)"
     checks = {
         "win_probability BETWEEN 0 AND 1": f"""
-            SELECT DISTINCT match_id, over_no, (target_runs - sum(coalesce(total_runs, 0)) OVER w)::BIGINT AS runs_needed,
+            SELECT DISTINCT match_id, over_no,
+                   (target_runs - sum(coalesce(total_runs, 0)) OVER w)::BIGINT AS runs_needed,
                    (sum(is_wicket) OVER w)::BIGINT AS wickets, result = 'wickets' AS chase_won
             FROM {later} JOIN {matches} ON id = match_id
             WHERE inning = 2 AND target_runs > 0 AND result IN ('runs', 'wickets')
@@ -135,8 +137,8 @@ def test_impact_rewards_the_right_players_and_sums_to_zero(spark, warehouse, sam
     ]
 
     def rate(log):
-        swings = impact.ball_swings(warehouse, balls_of(spark, log), chases)
-        return {name: added for _, name, added in tuples(impact.player_impact(swings), "place", "player_name", "impact")}
+        players = impact.player_impact(impact.ball_swings(warehouse, balls_of(spark, log), chases))
+        return {name: added for _, name, added in tuples(players, "place", "player_name", "impact")}
 
     added = rate(rows)
     assert list(added.values()) == sorted(added.values(), reverse=True)

@@ -98,7 +98,8 @@ def test_constraint_rules_count_violations(spark):
         "wide": constraints.max_width("name", 3),
         "orphan": constraints.within_keys("id", 8),
     }
-    assert dict(constraints.check_constraints(rows, rules).collect()) == {"null": 2, "repeated": 2, "wide": 1, "orphan": 1}
+    report = constraints.check_constraints(rows, rules)
+    assert dict(report.collect()) == {"null": 2, "repeated": 2, "wide": 1, "orphan": 1}
 
 
 def test_repeated_dense_keys_are_counted_exactly(spark):
@@ -107,7 +108,8 @@ def test_repeated_dense_keys_are_counted_exactly(spark):
 
 
 def test_roles_versions_and_null_safe_membership(spark):
-    rows = frame(spark, "a string, b string, version int", [("x", "y", 1), ("x", None, 1), (None, "z", 2), ("x", "a", 0)])
+    values = [("x", "y", 1), ("x", None, 1), (None, "z", 2), ("x", "a", 0)]
+    rows = frame(spark, "a string, b string, version int", values)
     nulls = frame(spark, "a string", [(None,)])
     assert tuples(union_roles(rows, ["a", "b"], "name")) == [("a",), ("x",), ("y",), ("z",)]
     assert tuples(keep_last_version(rows, ["a"], "version", ["b"])) == [(None, "z", 2), ("x", None, 1)]

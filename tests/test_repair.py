@@ -31,7 +31,8 @@ CASES = {
 
 @pytest.fixture
 def raw(spark):
-    return source(spark, "raw_matches", [staged(f"{name},,,,,,{case[0]}", MATCH_COLUMNS) for name, case in CASES.items()])
+    rows = [staged(f"{name},,,,,,{case[0]}", MATCH_COLUMNS) for name, case in CASES.items()]
+    return source(spark, "raw_matches", rows)
 
 
 def test_known_cases(raw):
