@@ -34,8 +34,10 @@ def stored_rows_for(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
     The range of the first key is pushed into the scan, so that Parquet statistics skip old history.
     """
     if len(stored.inputFiles()) > FEW_FILES:
-        low, high = (wanted.select(bound(keys[0])).scalar() for bound in (F.min, F.max))
-        stored = stored.where(F.col(keys[0]).between(low, high) | F.col(keys[0]).isNull())
+        first = F.col(keys[0])
+        # Through Arrow, a timestamp keeps its zone and does not pass through local time.
+        low, high = (bound[0].as_py() for bound in wanted.select(F.min(first), F.max(first)).toArrow().columns)
+        stored = stored.where(first.between(low, high) | first.isNull())
     return matching(stored, wanted, keys)
 
 

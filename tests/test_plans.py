@@ -6,8 +6,10 @@ import pytest
 
 from starmart.inputs import Inputs
 from starmart.operators.lookups import Lookup, lookup_roles
+from starmart.operators.merges import stored_rows_for
 from starmart.operators.relational import join_splittable
 from starmart.registry import all_jobs
+from starmart.storage.scratch import stage
 
 JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if job.__module__ == "starmart.analytics.jobs"]
@@ -51,6 +53,15 @@ def test_cleaning_reads_and_parses_only_what_is_used_and_only_once(spark, messy_
     assert plan.count("RLIKE") == 1
 
 
+@pytest.mark.parametrize("key", ["id", "timestamp_micros(id)", "lpad(id, 3, '0')"])
+def test_the_range_of_wanted_keys_reaches_the_parquet_scan(spark, plan_of, key):
+    stored = stage(spark.range(0, 200, numPartitions=20).selectExpr(f"{key} AS key"))
+    found = stored_rows_for(stored, spark.range(150, 160).selectExpr(f"{key} AS key"), ["key"])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(key.*LessThanOrEqual\(key", plan_of(found, "formatted"))
+    assert found.count() == 10
+    assert stored_rows_for(stored, stored.limit(0), ["key"]).isEmpty()
+
+
 def test_a_large_dimension_costs_one_shuffle_of_the_rows_for_all_roles(tight_spark, plan_of):
     rows = tight_spark.range(1000).selectExpr("id", "string(id % 7) AS a", "string(id % 5) AS b")
     lookup = Lookup(tight_spark.range(9).selectExpr("string(id) AS name", "id AS key"), "name", "key", small=False)
