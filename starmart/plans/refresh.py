@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from starmart import tables
-from starmart.bronze.loads import DELIVERY_FILES, MATCH_FILES, append_new_files
+from starmart.bronze.loads import DELIVERY_FILES, MATCH_FILES, FileKind, append_new_files
 from starmart.incremental.drops import receive_balls, receive_matches, replace_match_logs, upsert_matches
 from starmart.incremental.members import extend_match_dimensions
 from starmart.operators.dimensions import member_count
@@ -22,8 +22,10 @@ from starmart.silver.facts import (
     LAST_DELIVERY_ID,
     MATCH_FACT_COLUMNS,
     MATCH_ROLES,
+    RULES_USED,
     with_keys,
 )
+from starmart.silver.variants import STANDARD
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
@@ -34,9 +36,11 @@ LANDED_DELIVERIES = replace(DELIVERY_FILES, table="bronze.landed_deliveries")
 def refresh_warehouse(warehouse: Warehouse, match_landing: str, delivery_landing: str) -> None:
     """Apply the files not yet seen to the clean tables, dimensions and facts, as one change.
 
-    The warehouse must follow the standard rules. No dimension key changes, no delivery id is used
-    twice, and the marts come out as they would from a rebuild of the corrected matches and balls.
+    No dimension key changes, no delivery id is used twice, and the marts come out as they would from
+    a rebuild of the corrected matches and balls. Files are split at every comma and then repaired.
     """
+    if warehouse.note(RULES_USED) != STANDARD.name:
+        raise ValueError(f"only a warehouse built by the {STANDARD.name} rules can be refreshed")
     with warehouse.atomic() as draft:
         teams_before = member_count(draft, TEAMS)
         matches, balls = concurrently(
@@ -51,15 +55,22 @@ def refresh_warehouse(warehouse: Warehouse, match_landing: str, delivery_landing
         )
 
 
+def _unapplied(warehouse: Warehouse, kind: FileKind, landing: str, clean_table: str) -> DataFrame:
+    """The staged rows of the new files, or of all landed files if a rebuild has replaced the clean table."""
+    new_rows = append_new_files(warehouse, kind, landing)
+    rebuilt = "file_id" not in warehouse.read(clean_table).columns
+    return warehouse.read(kind.table).select(new_rows.columns) if rebuilt and warehouse.has(kind.table) else new_rows
+
+
 def _merge_matches(warehouse: Warehouse, landing: str) -> DataFrame:
-    received = receive_matches(warehouse, append_new_files(warehouse, LANDED_MATCHES, landing))
+    received = receive_matches(warehouse, _unapplied(warehouse, LANDED_MATCHES, landing, tables.MATCHES_CLEAN))
     merged = upsert_matches(warehouse, received).added
     extend_match_dimensions(warehouse, merged)
     return merged
 
 
 def _merge_balls(warehouse: Warehouse, landing: str) -> DataFrame:
-    received = receive_balls(warehouse, append_new_files(warehouse, LANDED_DELIVERIES, landing))
+    received = receive_balls(warehouse, _unapplied(warehouse, LANDED_DELIVERIES, landing, tables.DELIVERIES_CLEAN))
     merged = replace_match_logs(warehouse, received).added
     top_up_players(warehouse, merged)
     return merged

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starmart import tables
 from starmart.functions.text import UNKNOWN_CITY, known, missing_to_null
 from starmart.operators.dimensions import Dimension, extend_dimension, store_dimension
-from starmart.operators.relational import derive, group_totals, top_per_group, union_all, union_roles
+from starmart.operators.relational import derive, group_totals, union_all, union_roles
 from starmart.schema import PLAYER_ROLES
 from starmart.session import concurrently
 from starmart.silver.variants import STANDARD, Variant
@@ -56,9 +56,10 @@ def award_winners(matches: DataFrame, variant: Variant = STANDARD) -> DataFrame:
 
 
 def players_from(*sources: DataFrame) -> DataFrame:
-    """Each player once, with the full name from the first `source` that has the player."""
+    """Each player's row from the first `source` that has the player."""
     offered = union_all([rows.selectExpr("*", f"{place} AS source") for place, rows in enumerate(sources)])
-    return top_per_group(offered, ["player_name"], ["source"], 1).drop("place")
+    ranked = derive(offered, earliest="min(source) OVER (PARTITION BY player_name)")
+    return ranked.where("source = earliest").drop("earliest")
 
 
 def first_players(matches: DataFrame, player_names: DataFrame | None, variant: Variant = STANDARD) -> list[DataFrame]:

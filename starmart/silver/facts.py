@@ -54,6 +54,8 @@ DELIVERY_FACT_COLUMNS = (
     *(f"{column}_id" if column in (*TEAM_ROLES, *PLAYER_ROLES) else column for column in DELIVERY_COLUMNS),
 )
 
+# Warehouse notes for whoever adds to the facts later.
+RULES_USED = "silver variant"
 LAST_DELIVERY_ID = "last delivery id"
 
 
@@ -87,6 +89,7 @@ def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> DataF
         stored = draft.replace(tables.FACT_MATCHES, keyed.selectExpr(*MATCH_FACT_COLUMNS))
         rules = {"null_ids": not_null("match_id"), "repeated_ids": unique("match_id")}
         require_none(tables.FACT_MATCHES, measure(stored, {**rules, **_orphan_rules(draft, MATCH_ROLES)}))
+        draft.set_note(RULES_USED, variant.name)
     return stored
 
 

@@ -83,6 +83,8 @@ def store_facts_directly(
     No clean ball table is kept, so the balls are written once and never sorted. `raw_deliveries` must
     be a plain Parquet scan, and `delivery_id` follows its stored order.
     """
+    if warehouse.has(tables.DELIVERIES_CLEAN):
+        raise ValueError(f"{tables.DELIVERIES_CLEAN} would be left out of date; use store_star for this warehouse")
     with warehouse.atomic() as draft:
         matches, seen = concurrently(
             warehouse.spark,

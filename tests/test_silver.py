@@ -2,7 +2,6 @@ import pytest
 
 from starmart import tables
 from starmart.operators.constraints import ConstraintViolation
-from starmart.operators.dimensions import store_dimension
 from starmart.silver import dimensions
 from starmart.silver.dimensions import PLAYERS
 from starmart.silver.matches import store_clean_matches
@@ -48,7 +47,7 @@ def test_strict_mode_fails_and_keeps_the_stored_table(spark, warehouse, variant,
 def test_a_dimension_with_repeated_or_null_members_is_not_stored(spark, warehouse):
     names = names_of(spark, {"A Ash": "Alex Ash", None: "Nobody"})
     with pytest.raises(ConstraintViolation) as refusal:
-        store_dimension(warehouse, PLAYERS, names.union(names))
+        dimensions.store_players(warehouse, names.union(names))
     assert refusal.value.violations == {"null_values": 2, "repeated_members": 2}
     assert not warehouse.has(PLAYERS.table)
 
