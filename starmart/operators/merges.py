@@ -63,8 +63,9 @@ def replace_groups(warehouse: Warehouse, table: str, incoming: DataFrame, key: s
     """
     with warehouse.atomic() as draft:
         draft.declare(table, incoming)
-        held = draft.read(table).where(f"{version} IS NOT NULL").selectExpr(key, f"{version} AS _held")
-        versions = union_all([incoming.select(key, version), held])
+        offered = incoming.select(key, version).distinct()
+        held = stored_rows_for(draft.read(table).where(f"{version} IS NOT NULL"), offered, [key])
+        versions = union_all([offered, held.selectExpr(key, f"{version} AS _held")])
         latest = group_totals(versions, [key], **{version: f"max({version})", "_held": "max(_held)"})
         newer = stage(latest.where(f"{version} > _held OR _held IS NULL"))
         if newer.isEmpty():

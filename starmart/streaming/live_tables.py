@@ -8,7 +8,7 @@ from starmart.functions.measures import total
 from starmart.functions.text import known
 from starmart.gold.marts import BOWLING_FIGURES, MIN_BALLS_BOWLED
 from starmart.gold.names import with_display_name
-from starmart.operators.merges import add_to_totals, merge_rows
+from starmart.operators.merges import add_to_totals, merge_rows, stored_rows_for
 from starmart.operators.relational import derive, group_totals
 from starmart.schema import INNINGS
 from starmart.silver.matches import match_calendar
@@ -52,7 +52,8 @@ def _update_bowling(warehouse: Warehouse, changes: DataFrame) -> None:
 def _update_yearly_runs(warehouse: Warehouse, changes: DataFrame) -> None:
     """Totals per match lie in between, to tell when a team enters a match or is corrected out of it."""
     keys, team_year = ["match_id", "team_name"], ["team_name", "match_year"]
-    years = match_calendar(warehouse.read(tables.MATCHES_CLEAN)).drop("match_date")
+    in_play = changes.selectExpr("match_id AS id").distinct()
+    years = match_calendar(stored_rows_for(warehouse.read(tables.MATCHES_CLEAN), in_play, ["id"])).drop("match_date")
     amounts = changes.where(known("batting_team")).selectExpr(
         "match_id", "batting_team AS team_name", "sign AS balls", "sign * total_runs AS runs"
     )
