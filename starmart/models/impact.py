@@ -10,6 +10,7 @@ from starmart.functions.cricket import FIELDED_BY, LEGAL_BALL, REGULAR_PLAY
 from starmart.functions.measures import clamp, rate
 from starmart.functions.text import known
 from starmart.models.win_probability import CHASE_MODEL, FIRST_INNINGS_MODEL, balls_left, over_states
+from starmart.operators.constraints import measure
 from starmart.operators.keys import assign_keys
 from starmart.operators.relational import derive, group_totals, top_per_group, with_values
 from starmart.schema import POSITION
@@ -59,22 +60,36 @@ def ball_swings(warehouse: Warehouse, balls: DataFrame, chases: DataFrame) -> Da
     return before.selectExpr(*POSITION, *_DISCIPLINES, "fielders_share", f"chance_after - {chance} AS swing")
 
 
-def player_impact(swings: DataFrame) -> DataFrame:
-    """All players by `impact`, the wins that they added, with its three parts and their `place`."""
-    credits = swings.selectExpr(
+def ball_credits(swings: DataFrame) -> DataFrame:
+    """Each swing as a `credit` for up to three known players, one per `discipline`."""
+    return swings.selectExpr(
         "match_id",
         """stack(3, 'batting', batting, swing,
                     'bowling', bowling, -swing * (1 - fielders_share),
                     'fielding', fielding, -swing * fielders_share
            ) AS (discipline, player_name, credit)""",
     ).where(known("player_name"))
+
+
+def player_impact(credits: DataFrame) -> DataFrame:
+    """All players by `impact`, the wins that they added, with its three parts and their `place`.
+
+    Fielders share only in wickets, which would leave the average bowler in debt. So bowlers get the
+    fielders' total back by the ball, and every player is charged an equal part of it for each match.
+    """
     parts = {f"{name}_impact": f"sum(if(discipline = '{name}', credit, 0))" for name in _DISCIPLINES}
-    per_match = group_totals(credits, ["player_name", "match_id"], **parts, impact="sum(credit)")
-    players = group_totals(
-        per_match,
-        ["player_name"],
-        matches="count(*)",
-        **{name: f"round(sum({name}), 6)" for name in (*parts, "impact")},
+    per_match = group_totals(credits, ["player_name", "match_id"], **parts, bowled="count_if(discipline = 'bowling')")
+    sums = {name: f"sum({name})" for name in (*parts, "bowled")}
+    players = stage(group_totals(per_match, ["player_name"], matches="count(*)", **sums))
+    usual = measure(
+        players, {unit: f"coalesce(try_divide(sum(fielding_impact), sum({unit})), 0)" for unit in ("bowled", "matches")}
+    )
+    centred = derive(
+        players,
+        batting_impact="round(batting_impact, 6)",
+        bowling_impact=f"round(bowling_impact + bowled * {usual['bowled']!r}D, 6)",
+        fielding_impact=f"round(fielding_impact - matches * {usual['matches']!r}D, 6)",
     )
-    rated = derive(players, impact_per_match=rate("impact", "matches"))
+    impact = " + ".join(parts)
+    rated = derive(centred.drop("bowled"), impact=impact, impact_per_match=rate(impact, "matches"))
     return assign_keys(rated, "place", ["-impact", "player_name"])

@@ -66,4 +66,4 @@ def player_impact_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     balls, chases = inputs.balls(), stage(win_probability.finished_chases(inputs.matches()))
     impact.fit_win_models(warehouse, balls, chases)
-    return impact.player_impact(impact.ball_swings(warehouse, balls, chases))
+    return impact.player_impact(impact.ball_credits(impact.ball_swings(warehouse, balls, chases)))

@@ -4,6 +4,7 @@ A rule is a SQL aggregate that counts violations, so any number of them share on
 """
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -43,7 +44,7 @@ def check_constraints(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return group_totals(rows, [], **rules).unpivot([], None, "rule", "violations")
 
 
-def measure(rows: DataFrame, aggregates: Mapping[str, str]) -> dict[str, int]:
+def measure(rows: DataFrame, aggregates: Mapping[str, str]) -> dict[str, Any]:
     """The values of named aggregates over all rows."""
     return group_totals(rows, [], **aggregates).collect()[0].asDict()
 

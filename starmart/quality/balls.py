@@ -6,6 +6,7 @@ from starmart.functions.text import known
 from starmart.operators.relational import derive, group_totals, join_splittable, with_values
 from starmart.schema import DELIVERY_COLUMNS, OVER, POSITION
 from starmart.session import concurrently
+from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 SOUND_BALLS = "silver.deliveries_sound"
@@ -51,11 +52,12 @@ def over_sequence_audit(balls: DataFrame) -> DataFrame:
         last_ball="max(ball)",
         marked=f"bit_count(bit_or(shiftleft(1L, ball % {_BITS_PER_WORD})))",
     )
-    with_gaps_only = overs.where("row_count = marked").selectExpr(
+    irregular = stage(overs.where("row_count > marked OR row_count < last_ball"))
+    with_gaps_only = irregular.where("row_count = marked").selectExpr(
         *OVER, "row_count", "0L AS repeated_rows", "0L AS conflicting_balls", "last_ball - row_count AS missing_balls"
     )
 
-    suspect_rows = join_splittable(placed, overs.where("row_count > marked").select(*OVER), OVER, "left_semi")
+    suspect_rows = join_splittable(placed, irregular.where("row_count > marked").select(*OVER), OVER, "left_semi")
     versions = group_totals(suspect_rows, DELIVERY_COLUMNS, copies="count(*)")
     positions = group_totals(versions, POSITION, copies="sum(copies)", versions="count(*)")
     examined = group_totals(

@@ -7,7 +7,7 @@ from starmart.models.fitting import Regression
 from starmart.registry import plain_sql
 from tests.compare import assert_same_table, run_sql
 from tests.faults import reopened
-from tests.rows import ball, balls_of, match, matches_of, tuples, write_tables
+from tests.rows import ball, balls_of, frame, match, matches_of, tuples, write_tables
 
 # Each predicting job with its outcome, its prediction, and the share of variance that it must explain.
 PREDICTIONS = [
@@ -136,13 +136,24 @@ def test_impact_rewards_the_right_players_and_sums_to_zero(spark, warehouse, sam
         ball(0, inning=2, ball=2, batter="Skier", bowler="Taker", **caught),
     ]
 
-    def rate(log):
-        players = impact.player_impact(impact.ball_swings(warehouse, balls_of(spark, log), chases))
-        return {name: added for _, name, added in tuples(players, "place", "player_name", "impact")}
+    def credit(log):
+        swings = impact.ball_swings(warehouse, balls_of(spark, log), chases)
+        return tuples(impact.ball_credits(swings), "player_name", "credit")
 
-    added = rate(rows)
-    assert list(added.values()) == sorted(added.values(), reverse=True)
-    assert sum(added.values()) == pytest.approx(0, abs=1e-5)
+    added = dict(credit(rows))
+    assert sum(added.values()) == pytest.approx(0, abs=1e-12)
     assert added["Taker"] > added["Catcher"] > added["Onlooker"] == 0
     assert min(added["Hitter"], added["Thrower"]) > 0 > max(added["Punished"], added["Stranded"], added["Skier"])
-    assert rate(rows * 3) == added
+    assert credit(rows * 3) == list(added.items())
+
+
+def test_impact_measures_bowlers_and_fielders_against_the_average(spark):
+    rows = [(1, "batting", "Bat", 0.5), (1, "bowling", "Bowl", -0.5), (1, "batting", "Bat", -0.4)]
+    rows += [(1, "bowling", "Bowl", 0.1), (1, "fielding", "Field", 0.3)]
+    credits = frame(spark, "match_id int, discipline string, player_name string, credit double", rows)
+    players = impact.player_impact(credits)
+    assert tuples(players, "place", "player_name", "batting_impact", "bowling_impact", "fielding_impact") == [
+        (1, "Field", 0, 0, 0.2),
+        (2, "Bat", 0.1, 0, -0.1),
+        (3, "Bowl", 0, -0.1, -0.1),
+    ]
