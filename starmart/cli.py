@@ -2,7 +2,11 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.functions.parsing import ISO_DATE
 from starmart.gold.marts import publish_marts
 from starmart.plans.build import WarehouseBuild
 from starmart.plans.refresh import refresh_warehouse
@@ -24,9 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _build(arguments: argparse.Namespace) -> None:
     """Build every layer from files, or finish a build that stopped, and print control totals."""
     warehouse = _open(arguments)
-    players = warehouse.spark.read.schema(PLAYER_NAMES_SCHEMA).parquet(arguments.players) if arguments.players else None
-    rules = VARIANTS[arguments.variant], arguments.quoted, arguments.strict
-    WarehouseBuild(warehouse, arguments.matches, arguments.deliveries, players, *rules).run()
+    players = _read_players(warehouse.spark, arguments.players) if arguments.players else None
+    variant = replace(VARIANTS[arguments.variant], date_format=arguments.date_format, ignore_case=arguments.ignore_case)
+    files = arguments.matches, arguments.deliveries
+    WarehouseBuild(warehouse, *files, players, variant, arguments.quoted, arguments.strict).run()
     warehouse_summary(warehouse).show(truncate=False)
 
 
@@ -43,6 +48,13 @@ def _publish(arguments: argparse.Namespace) -> None:
         warehouse.spark.sql(arguments.sql).show(truncate=False)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Gather a table in one folder, and list the folders that it no longer uses."""
+    warehouse = _open(arguments)
+    warehouse.compact(arguments.table, arguments.order)
+    print(*warehouse.superseded_folders(arguments.table), sep="\n")
+
+
 def _live(arguments: argparse.Namespace) -> None:
     """Keep live scores, bowling, yearly runs and momentum current from the ball feed."""
     live_tables = [SCORES, BOWLING, YEARLY_RUNS, SCORING_SPANS]
@@ -68,6 +80,11 @@ def _open(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(get_session(), arguments.warehouse, arguments.prefix)
 
 
+def _read_players(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.schema(PLAYER_NAMES_SCHEMA)
+    return reader.csv(path, header=True, escape='"', mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -85,12 +102,17 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     build = add("build", _build, target, files)
-    build.add_argument("--players", help="Parquet table of player_name and player_fullname")
+    build.add_argument("--players", help="CSV file or Parquet table of player_name and player_fullname")
     build.add_argument("--variant", choices=VARIANTS, default=STANDARD.name)
+    build.add_argument("--date-format", default=ISO_DATE, help="how match dates are written")
+    build.add_argument("--ignore-case", action="store_true", help="give names that differ only in case one key")
     build.add_argument("--quoted", action="store_true", help="honour CSV quotes and quarantine malformed lines")
     build.add_argument("--strict", action="store_true", help="fail on match rows that would be quarantined")
     add("refresh", _refresh, target, files)
     add("publish", _publish, target).add_argument("--sql", help="a query to run afterwards")
+    compact = add("compact", _compact, target)
+    compact.add_argument("table", help="such as silver.fact_deliveries")
+    compact.add_argument("--order", nargs="*", default=[], help="columns to sort by, such as match_id")
     live = add("live", _live, target)
     live.add_argument("--feed", required=True, help="folder in which the feed's Parquet files land")
     live.add_argument("--every", help="keep running at this interval, such as '10 seconds'")

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.text import fold_case
 from starmart.operators.constraints import measure, not_null, require_none, unique
 from starmart.operators.keys import assign_keys
 from starmart.operators.lookups import Lookup, size_in_bytes
-from starmart.operators.relational import unseen, with_values
+from starmart.operators.relational import derive, top_per_group, unseen, with_values
 from starmart.session import BROADCAST_BYTES, concurrently
 from starmart.storage.warehouse import Warehouse
 
@@ -31,18 +32,21 @@ class Dimension:
     def columns(self) -> tuple[str, ...]:
         return (self.key, *self.natural_key, *self.attributes)
 
-    @property
-    def member(self) -> str:
-        """The natural key as one value: the name, or an array if there are qualifiers."""
-        return f"array({', '.join(self.natural_key)})" if self.qualifiers else self.name
-
 
 def store_dimension(
-    warehouse: Warehouse, dimension: Dimension, members: DataFrame, first_by: Sequence[str] = ()
+    warehouse: Warehouse,
+    dimension: Dimension,
+    members: DataFrame,
+    first_by: Sequence[str] = (),
+    ignore_case: bool = False,
 ) -> DataFrame:
-    """Replace a dimension by distinct members, keyed in the order of `first_by` and the natural key."""
-    keyed = _numbered(members, dimension, first_by, start=1)
+    """Replace a dimension by distinct members, keyed in the order of `first_by` and the natural key.
+
+    With `ignore_case`, the first of a member's spellings stands for all, now and in later lookups.
+    """
+    keyed = _numbered(members, dimension, first_by, ignore_case, start=1)
     with warehouse.atomic() as draft:
+        draft.set_note(f"{dimension.table} ignores case", ignore_case)
         concurrently(
             draft.spark,
             lambda: draft.replace(dimension.table, keyed),
@@ -58,7 +62,9 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, candidates: Dat
     """
     with warehouse.atomic() as draft:
         stored, before = draft.read(dimension.table), member_count(draft, dimension)
-        keyed = _numbered(unseen(candidates, stored, dimension.natural_key), dimension, (), start=before + 1)
+        member = comparable(draft, dimension, dimension.natural_key)
+        newcomers = unseen(derive(candidates, _member=member), derive(stored, _member=member), ["_member"])
+        keyed = _numbered(newcomers, dimension, (), _ignores_case(draft, dimension), start=before + 1)
         if not keyed.isEmpty():
             concurrently(
                 draft.spark,
@@ -92,20 +98,39 @@ def member_count(warehouse: Warehouse, dimension: Dimension) -> int:
     return _size(warehouse, dimension)["members"]
 
 
+def comparable(warehouse: Warehouse, dimension: Dimension, columns: Sequence[str]) -> str:
+    """The value by which columns that hold a natural key are compared with the stored members."""
+    return _as_one(list(map(fold_case, columns)) if _ignores_case(warehouse, dimension) else columns)
+
+
 def key_lookup(warehouse: Warehouse, dimension: Dimension, where: str = "true") -> Lookup:
-    """From member to key, for the members that meet `where`. A null qualifier matches nothing."""
+    """From `comparable` member to key, for the members that meet `where`. A null qualifier matches nothing."""
     members = with_values(warehouse.read(dimension.table), dimension.natural_key).where(where)
-    return Lookup(members, dimension.member, dimension.key, _is_small(warehouse, dimension))
+    member = comparable(warehouse, dimension, dimension.natural_key)
+    return Lookup(members, member, dimension.key, _is_small(warehouse, dimension))
 
 
 def member_lookup(warehouse: Warehouse, dimension: Dimension) -> Lookup:
-    """From key back to member."""
-    return Lookup(warehouse.read(dimension.table), dimension.key, dimension.member, _is_small(warehouse, dimension))
+    """From key back to member: its name, or an array if there are qualifiers."""
+    member = _as_one(dimension.natural_key)
+    return Lookup(warehouse.read(dimension.table), dimension.key, member, _is_small(warehouse, dimension))
+
+
+def _numbered(
+    members: DataFrame, dimension: Dimension, first_by: Sequence[str], ignore_case: bool, start: int
+) -> DataFrame:
+    order = [*first_by, *dimension.natural_key]
+    if ignore_case:
+        members = top_per_group(members, list(map(fold_case, dimension.natural_key)), order, 1)
+    return assign_keys(members, dimension.key, order, start, key_type="int").selectExpr(*dimension.columns)
+
+
+def _as_one(columns: Sequence[str]) -> str:
+    return columns[0] if len(columns) == 1 else f"array({', '.join(columns)})"
 
 
-def _numbered(members: DataFrame, dimension: Dimension, first_by: Sequence[str], start: int) -> DataFrame:
-    keyed = assign_keys(members, dimension.key, [*first_by, *dimension.natural_key], start, key_type="int")
-    return keyed.selectExpr(*dimension.columns)
+def _ignores_case(warehouse: Warehouse, dimension: Dimension) -> bool:
+    return warehouse.note(f"{dimension.table} ignores case", False)
 
 
 def _is_small(warehouse: Warehouse, dimension: Dimension) -> bool:

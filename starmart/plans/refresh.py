@@ -1,6 +1,6 @@
 """Carrying newly landed files through a built warehouse, at the cost of the matches that they hold."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
@@ -39,8 +39,8 @@ def refresh_warehouse(warehouse: Warehouse, match_landing: str, delivery_landing
     No dimension key changes, no delivery id is used twice, and the marts come out as they would from
     a rebuild of the corrected matches and balls. Files are split at every comma and then repaired.
     """
-    if warehouse.note(RULES_USED) != STANDARD.name:
-        raise ValueError(f"only a warehouse built by the {STANDARD.name} rules can be refreshed")
+    if {**warehouse.note(RULES_USED, {}), "ignore_case": False} != asdict(STANDARD):
+        raise ValueError(f"only a warehouse built by the {STANDARD.name} rules, with ISO dates, can be refreshed")
     with warehouse.atomic() as draft:
         teams_before = member_count(draft, TEAMS)
         matches, balls = concurrently(

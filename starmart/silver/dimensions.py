@@ -87,16 +87,17 @@ def store_dimensions(
 
         def store(dimension: Dimension) -> None:
             if dimension == PLAYERS:
-                store_players(draft, *first_players(matches, player_names, variant))
+                store_players(draft, *first_players(matches, player_names, variant), ignore_case=variant.ignore_case)
             else:
-                store_dimension(draft, dimension, MATCH_MEMBERS[dimension](matches, variant))
+                members = MATCH_MEMBERS[dimension](matches, variant)
+                store_dimension(draft, dimension, members, ignore_case=variant.ignore_case)
 
         concurrently(warehouse.spark, *(partial(store, dimension) for dimension in dimensions))
 
 
-def store_players(warehouse: Warehouse, *sources: DataFrame) -> DataFrame:
+def store_players(warehouse: Warehouse, *sources: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Replace the player dimension, giving the players of earlier sources the lower keys."""
-    return store_dimension(warehouse, PLAYERS, players_from(*sources), first_by=["source"])
+    return store_dimension(warehouse, PLAYERS, players_from(*sources), first_by=["source"], ignore_case=ignore_case)
 
 
 def top_up_players(warehouse: Warehouse, balls: DataFrame) -> int:

@@ -1,13 +1,14 @@
 """The match and delivery facts: clean rows with dimension keys in place of names."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from starmart import tables
 from starmart.functions.text import known
 from starmart.operators.constraints import measure, measure_numbered, not_null, require_none, unique, within_keys
-from starmart.operators.dimensions import Dimension, key_lookup, member_count, member_lookup
+from starmart.operators.dimensions import Dimension, comparable, key_lookup, member_count, member_lookup
 from starmart.operators.keys import number_stored_rows
 from starmart.operators.lookups import lookup_roles
 from starmart.schema import DELIVERY_COLUMNS, PLAYER_ROLES, TEAM_ROLES
@@ -62,13 +63,11 @@ LAST_DELIVERY_ID = "last delivery id"
 def with_keys(
     warehouse: Warehouse, rows: DataFrame, row_id: str, roles: Roles, variant: Variant = STANDARD
 ) -> DataFrame:
-    """Add the stored dimensions' key for every role, found by exact text; null if there is no member."""
+    """Add the stored dimensions' key for every role; null if there is no member."""
     for dimension, columns in roles.items():
         lookup = key_lookup(warehouse, dimension, "true" if variant.missing_gets_key else known(dimension.name))
-        sought = {
-            f"{column}_id": f"array({column}, {venue_city(variant)})" if dimension == VENUES else column
-            for column in columns
-        }
+        qualifiers = [venue_city(variant)] if dimension == VENUES else []
+        sought = {f"{column}_id": comparable(warehouse, dimension, [column, *qualifiers]) for column in columns}
         rows = lookup_roles(rows, row_id, lookup, sought)
     return rows
 
@@ -89,7 +88,7 @@ def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> DataF
         stored = draft.replace(tables.FACT_MATCHES, keyed.selectExpr(*MATCH_FACT_COLUMNS))
         rules = {"null_ids": not_null("match_id"), "repeated_ids": unique("match_id")}
         require_none(tables.FACT_MATCHES, measure(stored, {**rules, **_orphan_rules(draft, MATCH_ROLES)}))
-        draft.set_note(RULES_USED, variant.name)
+        draft.set_note(RULES_USED, asdict(variant))
     return stored
 
 

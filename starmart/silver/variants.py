@@ -11,6 +11,8 @@ class Variant:
 
     name: str
     date_format: str = ISO_DATE
+    # Names that differ only in case are one member, as in a database with a case-insensitive collation.
+    ignore_case: bool = False
     # Match text loses its outer spaces.
     trim_text: bool = True
     # The season is the year of the date, not the start of the season label.

@@ -7,13 +7,15 @@ from tests.rows import BALL_HEADER, MATCH_HEADER, ball, match, write_file
 def test_build_refresh_publish_and_go_live(spark, warehouse, tmp_path, messy_dir, capsys):
     target = [warehouse.root, "--prefix", warehouse.prefix]
     matches, balls = season.write_season(tmp_path)
-    players = f"{messy_dir}/player_names.parquet"
+    players = write_file(tmp_path / "players.csv", "short,full", ["A Ash,Alex Ash"])
     main(["build", *target, "--matches", matches, "--deliveries", balls, "--players", players])
     assert "gold.mart_team_standings" in capsys.readouterr().out
 
     matches = write_file(tmp_path / "drop" / "matches_1.csv", MATCH_HEADER, [match(id=5)])
     balls = write_file(tmp_path / "drop" / "balls_1.csv", BALL_HEADER, [ball(6, match_id=5)])
     main(["refresh", *target, "--matches", matches, "--deliveries", balls])
+    main(["compact", *target, "silver.fact_deliveries", "--order", "match_id"])
+    assert "silver/fact_deliveries/" in capsys.readouterr().out
     query = f"SELECT concat(batsman_name, ' made ', total_runs) FROM {warehouse.prefix}gold.mart_batsman_performance"
     main(["publish", *target, "--sql", query])
     assert "Alex Ash made 17" in capsys.readouterr().out

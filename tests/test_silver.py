@@ -1,11 +1,16 @@
+from dataclasses import replace
+
 import pytest
 
 from starmart import tables
 from starmart.operators.constraints import ConstraintViolation
 from starmart.silver import dimensions
 from starmart.silver.dimensions import PLAYERS
+from starmart.silver.facts import named_delivery_fact, named_match_fact
 from starmart.silver.matches import store_clean_matches
+from starmart.silver.star import store_star
 from starmart.silver.variants import MONOLITHIC, STANDARD
+from starmart.storage.warehouse import Warehouse
 from tests.rows import ball, balls_of, match, matches_of, names_of, source, tuples
 
 
@@ -64,3 +69,13 @@ def test_a_top_up_appends_once_and_leaves_stored_rows_alone(spark, warehouse):
         enumerate(["Z Yew", "A Ash", "", "B Birch", "D Dale"], 1)
     )
     assert tuples(dimensions.report_repeated_full_names(warehouse)) == [("B Birch", 2)]
+
+
+def test_case_can_be_ignored_in_every_dimension(either_spark):
+    spark, warehouse = either_spark, Warehouse.temporary(either_spark)
+    matches = source(spark, "raw_matches", [match(), match(id=2, venue="OVAL", city="alton", team1="reds")])
+    balls = source(spark, "raw_deliveries", [ball(), ball(batting_team="REDS", batter="A ASH", bowler="b birch")])
+    store_star(warehouse, matches, balls, names_of(spark, {"a ash": "Alex Ash"}), replace(STANDARD, ignore_case=True))
+    assert tuples(named_match_fact(warehouse), "venue_id", "team1", "player_of_match") == [(1, "Reds", "a ash")] * 2
+    named = tuples(named_delivery_fact(warehouse), "batting_team", "batter", "bowler")
+    assert named == [("Reds", "a ash", "B Birch")] * 2
