@@ -51,11 +51,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         hidden = f"{posixpath.dirname(path)}/_{uuid4().hex}"
         stream = self._system.create(self._path(hidden), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(hidden, path)
