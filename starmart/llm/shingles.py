@@ -1,0 +1,15 @@
+"""Hashes of runs of consecutive words."""
+
+from itertools import islice, repeat
+
+import numpy as np
+from xxhash import xxh64_intdigest
+
+# The seed of Spark's own `xxhash64`, so that SQL can reproduce a hash.
+_SEED = 42
+
+
+def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """The unsigned XXH64 of every run of `length` words, joined by single spaces, in order."""
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(length))))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
