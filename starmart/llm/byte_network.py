@@ -25,7 +25,9 @@ _USUAL_PEAK = 2.3
 _TEXTS_PER_STEP = 48
 _CHUNKS_PER_TEXT = 3
 _LEARNING_RATE = 0.02
-_WEIGHT_DECAY = 0.1
+# Filters learn slowly and their pooled responses are jittered, or a few labelled texts are simply memorised.
+_FILTER_PACE = 0.15
+_JITTER = 0.7
 
 
 def cut_chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,13 +53,10 @@ class ByteNetwork(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "ByteNetwork":
         """A network that gives every text the probability one half."""
-        weights = (
-            random.normal(-_USUAL_PEAK / _FILTER_WIDTH, _FILTER_WIDTH**-0.5, (_FILTER_WIDTH, 256, _FILTERS)),
-            random.normal(0, _FILTERS**-0.5, (_FILTERS, _HIDDEN)),
-            np.zeros(_HIDDEN),
-            np.zeros(_HIDDEN),
-            np.zeros(1),
-        )
+        filters = random.normal(-_USUAL_PEAK / _FILTER_WIDTH, _FILTER_WIDTH**-0.5, (_FILTER_WIDTH, 256, _FILTERS))
+        # Padding responds like a usual peak, so that a short text is not taken for a monotonous one.
+        filters[:, ord(_PADDING)] = 0
+        weights = filters, random.normal(0, 0.01, (_FILTERS, _HIDDEN)), *np.zeros((2, _HIDDEN)), np.zeros(1)
         return cls(*(part.astype(np.float32) for part in weights))
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -67,14 +66,14 @@ class ByteNetwork(NamedTuple):
         votes = np.concatenate([self._features(self._pool(group)) @ self.output for group in groups], dtype=np.float64)
         return _sigmoid(np.add.reduceat(votes, np.cumsum(counts) - counts) / counts + self.output_bias)
 
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> "ByteNetwork":
+    def gradients(self, chunks: np.ndarray, labels: np.ndarray, jitter: np.ndarray | float = 0) -> "ByteNetwork":
         """The slopes of the mean log loss, for an array of texts by chunks by bytes."""
         texts, per_text, _ = chunks.shape
         chunks = chunks.reshape(-1, CHUNK_BYTES)
         windows = sliding_window_view(chunks, _FILTER_WIDTH, axis=1)
         responses = sum(self.filters[tap].take(windows[..., tap], axis=0) for tap in range(_FILTER_WIDTH))
         peaks = responses.argmax(axis=1)
-        pooled = np.take_along_axis(responses, peaks[:, None], axis=1)[:, 0]
+        pooled = np.take_along_axis(responses, peaks[:, None], axis=1)[:, 0] + jitter
         features = self._features(pooled)
         combined = features.reshape(texts, per_text, -1).mean(axis=1)
         errors = (_sigmoid(combined @ self.output + self.output_bias) - labels) / texts
@@ -121,12 +120,12 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed:
         texts = np.concatenate([random.choice(members, _TEXTS_PER_STEP // len(classes)) for members in classes])
         drawn = firsts[texts, None] + random.integers(counts[texts, None], size=(len(texts), _CHUNKS_PER_TEXT))
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
-        slopes = network.gradients(chunks[drawn], labels[texts])
+        slopes = network.gradients(chunks[drawn], labels[texts], random.normal(0, _JITTER, (drawn.size, _FILTERS)))
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-            weights -= rate * (direction + _WEIGHT_DECAY * weights)
+            weights -= rate * direction * (_FILTER_PACE if weights is network.filters else 1)
     return network
 
 
