@@ -36,7 +36,7 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[Bin]:
     rooms = 0
     for size in sorted(sizes, reverse=True):
         if fitting := rooms >> size:
-            room = size + (fitting & -fitting).bit_length() - 1
+            room = size + _lowest(fitting)
             chosen = with_room[room].pop()
             if not with_room[room]:
                 rooms ^= 1 << room
@@ -111,7 +111,7 @@ class _Search:
         yield from sorted(waiting, key=sum, reverse=True)
 
     def _maximal_bins(self) -> Iterator[tuple[Bin, int]]:
-        """Each descending bin around the largest item that no smaller item extends, and the sizes it leaves."""
+        """Descending bins around the largest item that no smaller item extends, each with the sizes it leaves."""
         filled: Bin = []
         excluded, room, limit = self._available, self.capacity, self.capacity
         while self.steps > 0:
@@ -126,8 +126,11 @@ class _Search:
             yield filled.copy(), excluded
             while len(filled) > 1:
                 size = filled.pop()
-                excluded, room, limit = excluded | 1 << size, room + size, size - 1
-                if excluded & ((1 << size) - 1):
+                excluded, room = excluded | 1 << size, room + size
+                # Whatever takes this item's place is dominated by it, unless it is several items that fill more.
+                smallest = _lowest(excluded)
+                limit = min(size - 1, room - smallest)
+                if size < room and smallest <= limit:
                     break
             else:
                 return
@@ -144,6 +147,10 @@ class _Search:
             self._available |= 1 << size
 
 
+def _lowest(members: int) -> int:
+    return (members & -members).bit_length() - 1
+
+
 def _dominated(filling: Bin, waste: int, excluded: int) -> bool:
     """Whether one excluded item could stand in for some of the filling and leave the bin at least as full."""
     sums, sums_of_several = 1, 0
