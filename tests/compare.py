@@ -1,6 +1,7 @@
 """Comparing a job's result with its plain SQL."""
 
 import math
+from collections.abc import Sequence
 
 import duckdb
 import pyarrow as pa
@@ -17,10 +18,10 @@ SOURCE_TABLES = (
 )
 
 
-def run_sql(query: str, data_dir: str) -> pa.Table:
+def run_sql(query: str, data_dir: str, tables: Sequence[str] = SOURCE_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SOURCE_TABLES:
+        for table in tables:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(query))
 

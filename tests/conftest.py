@@ -54,6 +54,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
