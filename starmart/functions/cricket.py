@@ -5,12 +5,17 @@ from starmart.functions.text import known
 BALLS_PER_OVER = 6
 OVERS_PER_INNINGS = 20
 WICKETS_PER_INNINGS = 10
+SUPER_OVER_WICKETS = 2
 
 # Wides and no-balls are bowled again; only a wide is not counted against the batter.
 LEGAL_BALL = "extras_type NOT IN ('wides', 'noballs')"
 FACED_BALL = "extras_type <> 'wides'"
 BOUNDARY = "batsman_runs IN (4, 6)"
 
+# Runs that a model may believe: nought to six off the bat, and a total that is the sum of its parts. Never null.
+RUNS_ADD_UP = "batsman_runs >= 0 AND extra_runs >= 0 AND total_runs = bigint(batsman_runs) + extra_runs"
+SOUND_RUNS = f"coalesce(batsman_runs <= 6 AND {RUNS_ADD_UP}, false)"
+
 # The dismissals that are credited to the bowler, and the runs that are charged to the bowler.
 BOWLERS_WICKET = (
     "(is_wicket = 1 AND dismissal_kind IN "

@@ -1,42 +1,54 @@
 """The runs to expect from a ball: the overall mean, adjusted for over, ground, batter and bowler."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.cricket import OVERS_PER_INNINGS
 from starmart.functions.measures import clamp
 from starmart.functions.text import known
 from starmart.models.fitting import Effects
-from starmart.operators.relational import derive, group_totals
+from starmart.operators.relational import derive, group_totals, join_splittable
 from starmart.schema import POSITION
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 _MEAN = "models.runs_per_ball"
 _UNTRAINED_MEAN = 1.0
+_DUEL = ("match_id", "batter", "bowler")
 _EFFECTS = Effects("models.runs_per_ball_by", {"stage": 200, "ground": 1000, "batter": 100, "bowler": 300})
 
 # A super over is a stage of its own, after the twenty regular ones.
 _STAGE = f"if(inning > 2, {OVERS_PER_INNINGS}, {clamp('over_no', 0, OVERS_PER_INNINGS - 1)})"
 
 
-def ratable_balls(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """The balls of these matches that have a possible score, an over, a batter and a bowler."""
+def ratable_balls(balls: DataFrame) -> DataFrame:
+    """The balls that have a possible score, an over, a batter and a bowler, with their `stage`."""
     usable = balls.where(f"batsman_runs BETWEEN 0 AND 6 AND over_no IS NOT NULL AND {known('batter', 'bowler')}")
-    grounds = matches.selectExpr("id AS match_id", "xxhash64(venue, city) AS ground")
-    return derive(usable.join(grounds, "match_id"), stage=_STAGE)
+    return derive(usable, stage=_STAGE)
 
 
-def fit_expected_runs(warehouse: Warehouse, balls: DataFrame) -> None:
-    """Fit and store the model on ratable balls, which are read once."""
-    cells = stage(group_totals(balls, list(_EFFECTS.factors), weight="count(*)", runs="sum(batsman_runs)"))
+def fit_expected_runs(warehouse: Warehouse, balls: DataFrame, matches: DataFrame) -> None:
+    """Fit and store the model on the ratable balls of these matches. The balls are totalled before any join."""
+    totals = group_totals(balls, [*_DUEL, "stage"], weight="count(*)", runs="sum(batsman_runs)")
+    cells = stage(totals.join(_grounds(matches), "match_id").drop("match_id"))
     mean = cells.selectExpr(f"coalesce(sum(runs) / sum(weight), {_UNTRAINED_MEAN}D)").collect()[0][0]
     with warehouse.atomic() as draft:
         draft.set_note(_MEAN, mean)
         _EFFECTS.fit(draft, derive(cells, residual=f"runs - weight * {mean!r}D"))
 
 
-def score_balls(warehouse: Warehouse, balls: DataFrame) -> DataFrame:
-    """The stored model's `expected_runs` for ratable balls. An unseen player counts as average."""
-    rated = _EFFECTS.added_to(warehouse, derive(balls, expected=f"{warehouse.note(_MEAN)!r}D"), "expected")
-    expected_runs = f"{clamp('expected', 0, 6)} AS expected_runs"
-    return rated.selectExpr(*POSITION, "batter", "bowler", "batsman_runs", expected_runs)
+def score_balls(warehouse: Warehouse, balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """The stored model's `expected_runs` for the ratable balls of these matches. An unseen player is average.
+
+    Effects are added up for each batter and bowler who meet in a match, so the balls themselves are shuffled
+    once at most. The stages, of which there are 21, are broadcast.
+    """
+    duels = derive(balls.select(*_DUEL).distinct().join(_grounds(matches), "match_id"), expected=f"{warehouse.note(_MEAN)!r}D")
+    rated = stage(_EFFECTS.added_to(warehouse, duels, "expected", "ground", "batter", "bowler").drop("ground"))
+    scored = join_splittable(balls, rated, _DUEL).join(F.broadcast(_EFFECTS.levels(warehouse, "stage")), "stage", "left")
+    expected_runs = f"{clamp('expected + coalesce(effect, 0)', 0, 6)} AS expected_runs"
+    return scored.selectExpr(*POSITION, "batter", "bowler", "batsman_runs", expected_runs)
+
+
+def _grounds(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr("id AS match_id", "xxhash64(venue, city) AS ground")

@@ -8,7 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from starmart.operators.relational import derive, group_totals
+from starmart.operators.relational import derive, group_totals, join_splittable
+from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 _INTERCEPT = "intercept"
@@ -59,16 +60,24 @@ class Effects:
     factors: Mapping[str, float]
 
     def fit(self, warehouse: Warehouse, cells: DataFrame) -> None:
-        """Fit each factor to what the earlier ones leave over. A cell has a `weight` and a summed `residual`."""
+        """Fit each factor to what the earlier ones leave over. A cell has a `weight` and a summed `residual`.
+
+        The residuals are staged between factors, so that no join is run twice.
+        """
         with warehouse.atomic() as draft:
-            for factor, prior in self.factors.items():
+            for place, (factor, prior) in enumerate(self.factors.items()):
+                cells = stage(cells) if place else cells
                 fitted = group_totals(cells, [factor], effect=f"sum(residual) / (sum(weight) + {prior})")
-                explained = cells.join(draft.replace(f"{self.table}_{factor}", fitted), factor, "left")
-                cells = derive(explained, residual="residual - weight * coalesce(effect, 0)").drop("effect")
+                explained = join_splittable(cells, draft.replace(f"{self.table}_{factor}", fitted), [factor], "left")
+                cells = derive(explained, residual="residual - weight * coalesce(effect, 0)").drop("effect", factor)
+
+    def levels(self, warehouse: Warehouse, factor: str) -> DataFrame:
+        """The stored `effect` of each level of one factor."""
+        return warehouse.read(f"{self.table}_{factor}")
 
-    def added_to(self, warehouse: Warehouse, rows: DataFrame, column: str) -> DataFrame:
-        """The rows with their stored effects added to `column`."""
-        for factor in self.factors:
-            joined = rows.join(warehouse.read(f"{self.table}_{factor}"), factor, "left")
+    def added_to(self, warehouse: Warehouse, rows: DataFrame, column: str, *factors: str) -> DataFrame:
+        """The rows with the stored effects of some factors, by default all, added to `column`."""
+        for factor in factors or self.factors:
+            joined = join_splittable(rows, self.levels(warehouse, factor), [factor], "left")
             rows = derive(joined, **{column: f"{column} + coalesce(effect, 0)"}).drop("effect")
         return rows

@@ -2,62 +2,92 @@
 
 Every ball moves the batting side's chance of winning. The move is credited to the batter, or to
 whoever was dismissed, and its opposite is shared between bowler and fielder, so credits sum to zero.
+
+The models learn from decided matches, but balls are rated in every match, ties and super overs included.
+A ball stays unrated only if it has no possible position, its runs are faulty, it repeats a position, or it
+belongs to a chase whose target is neither recorded nor shown by the innings before.
 """
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.cricket import FIELDED_BY, LEGAL_BALL, REGULAR_PLAY
-from starmart.functions.measures import clamp, rate
+from starmart.functions.cricket import (
+    BALLS_PER_OVER,
+    FIELDED_BY,
+    LEGAL_BALL,
+    REGULAR_PLAY,
+    SOUND_RUNS,
+    SUPER_OVER_WICKETS,
+    WICKETS_PER_INNINGS,
+)
+from starmart.functions.measures import rate, total
 from starmart.functions.text import known
-from starmart.models.win_probability import CHASE_MODEL, FIRST_INNINGS_MODEL, balls_left, over_states
+from starmart.models.win_probability import (
+    CHASE_MODEL,
+    FIRST_INNINGS_MODEL,
+    FULL_INNINGS,
+    REACHABLE,
+    balls_left,
+    chase_terms,
+    fit_win_model,
+    over_states,
+)
 from starmart.operators.constraints import measure
 from starmart.operators.keys import assign_keys
-from starmart.operators.relational import derive, group_totals, top_per_group, with_values
-from starmart.schema import POSITION
+from starmart.operators.relational import derive, group_totals, top_per_group, union_all, with_values
+from starmart.schema import PLAYER_ROLES, POSITION
 from starmart.session import concurrently
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 # The fielder's share of the credit for a wicket: all of a run-out, a quarter of a catch or stumping.
 _FIELDERS_SHARE = "if(dismissal_kind = 'run out', 1D, 0.25D)"
-_MOST_RUNS_OFF_A_BALL = 12
 _DISCIPLINES = ("batting", "bowling", "fielding")
+_INVOLVED = f"array_distinct(array({', '.join(PLAYER_ROLES)}))"
+_RUNS_PER_BALL = "models.mean_total_runs"
 
 
 def fit_win_models(warehouse: Warehouse, balls: DataFrame, chases: DataFrame) -> None:
     """Fit and store the win models of both innings. The rating describes the past, so all of it is used."""
     states = stage(over_states(balls.where(REGULAR_PLAY), chases))
-    concurrently(
+    *_, usual = concurrently(
         warehouse.spark,
-        lambda: FIRST_INNINGS_MODEL.fit(warehouse, states.where("inning = 1"), "NOT chase_won"),
-        lambda: CHASE_MODEL.fit(warehouse, states.where("inning = 2"), "chase_won"),
+        lambda: fit_win_model(warehouse, FIRST_INNINGS_MODEL, states.where("inning = 1"), "NOT chase_won"),
+        lambda: fit_win_model(warehouse, CHASE_MODEL, states.where("inning = 2"), "chase_won"),
+        lambda: measure(states, {"runs": f"coalesce(avg(fair_runs) / {BALLS_PER_OVER}, 0)"}),
     )
+    warehouse.set_note(_RUNS_PER_BALL, usual["runs"])
 
 
-def ball_swings(warehouse: Warehouse, balls: DataFrame, chases: DataFrame) -> DataFrame:
-    """One row per position of these matches, with the `swing` in the batting side's chance.
+def ball_swings(warehouse: Warehouse, balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per ratable position, with the `swing` in the batting side's chance and the players `involved`.
 
-    Repeats and rival versions of a ball are first reduced to one, which also bounds the window.
+    Repeats and rival versions of a ball are first reduced to one, which also bounds the windows. A ball
+    with faulty runs still uses up a ball and may take a wicket.
     """
     fielded = f"is_wicket = 1 AND {known(FIELDED_BY)}"
     facts = {
-        "runs": clamp("total_runs", 0, _MOST_RUNS_OFF_A_BALL),
+        "sound": SOUND_RUNS,
+        "runs": f"if({SOUND_RUNS}, total_runs, 0)",
         "wicket": "if(dismissal_kind <=> 'retired hurt', 0, is_wicket)",
         "legal": f"int({LEGAL_BALL})",
         "batting": f"if(is_wicket = 1 AND {known('player_dismissed')}, player_dismissed, batter)",
         "bowling": "bowler",
         "fielding": f"if({fielded}, {FIELDED_BY}, NULL)",
         "fielders_share": f"if({fielded}, {_FIELDERS_SHARE}, 0D)",
+        "involved": _INVOLVED,
     }
-    versions = derive(with_values(balls, POSITION).where(REGULAR_PLAY), **facts).select(*POSITION, *facts)
-    played = top_per_group(versions, POSITION, [f"{name} DESC" for name in facts], 1).join(chases, "match_id")
+    placed = with_values(balls, POSITION).where(f"{REGULAR_PLAY} OR inning > 2")
+    versions = derive(placed, **facts).select(*POSITION, *facts)
+    played = _with_terms(top_per_group(versions, POSITION, [f"{name} DESC" for name in facts], 1), matches)
 
     so_far = "OVER (PARTITION BY match_id, inning ORDER BY over_no, ball ROWS UNBOUNDED PRECEDING)"
-    chance = f"if(inning = 1, {FIRST_INNINGS_MODEL.prediction(warehouse)}, {CHASE_MODEL.prediction(warehouse)})"
     after = derive(played, scored=f"sum(runs) {so_far}", lost=f"sum(wicket) {so_far}", bowled=f"sum(legal) {so_far}")
-    rated = derive(derive(after, balls_left=balls_left("bowled")), chance_after=chance)
-    before = derive(rated, scored="scored - runs", lost="lost - wicket", balls_left=balls_left("bowled - legal"))
-    return before.selectExpr(*POSITION, *_DISCIPLINES, "fielders_share", f"chance_after - {chance} AS swing")
+    rated = _with_chance(warehouse, after.where("sound AND (inning % 2 = 1 OR target_runs IS NOT NULL)"), "chance_after")
+    before = derive(rated, scored="scored - runs", lost="lost - wicket", bowled="bowled - legal")
+    swing = "chance_after - chance_before AS swing"
+    return _with_chance(warehouse, before, "chance_before").selectExpr(
+        *POSITION, *_DISCIPLINES, "fielders_share", "involved", swing
+    )
 
 
 def ball_credits(swings: DataFrame) -> DataFrame:
@@ -71,25 +101,68 @@ def ball_credits(swings: DataFrame) -> DataFrame:
     ).where(known("player_name"))
 
 
-def player_impact(credits: DataFrame) -> DataFrame:
-    """All players by `impact`, the wins that they added, with its three parts and their `place`.
+def player_impact(balls: DataFrame, swings: DataFrame) -> DataFrame:
+    """Everyone whom the balls name, by `impact`: the sum of their credits, in its three parts and as a `place`.
 
-    Fielders share only in wickets, which would leave the average bowler in debt. So bowlers get the
-    fielders' total back by the ball, and every player is charged an equal part of it for each match.
+    `balls_rated` and `balls_unrated` together count the rows that name the player. Fielders share only in
+    wickets, which leaves the average bowler in debt, so `impact_above_average` also takes off what an
+    average player earns from as many balls faced, balls bowled and matches in the field.
     """
-    parts = {f"{name}_impact": f"sum(if(discipline = '{name}', credit, 0))" for name in _DISCIPLINES}
-    per_match = group_totals(credits, ["player_name", "match_id"], **parts, bowled="count_if(discipline = 'bowling')")
-    sums = {name: f"sum({name})" for name in (*parts, "bowled")}
-    players = stage(group_totals(per_match, ["player_name"], matches="count(*)", **sums))
-    usual = measure(
-        players, {unit: f"coalesce(try_divide(sum(fielding_impact), sum({unit})), 0)" for unit in ("bowled", "matches")}
+    parts = {f"{name}_impact": total(f"if(discipline = '{name}', credit, 0)") for name in _DISCIPLINES}
+    counts = {name: f"count_if(discipline = '{name}')" for name in ("batting", "bowling", "logged", "rated")}
+    events = [
+        ball_credits(swings),
+        balls.selectExpr("match_id", "'logged' AS discipline", f"explode({_INVOLVED}) AS player_name"),
+        swings.selectExpr("match_id", "'rated' AS discipline", "explode(involved) AS player_name"),
+    ]
+    per_match = group_totals(union_all(events).where(known("player_name")), ["player_name", "match_id"], **parts, **counts)
+    sums = {name: f"round(sum({name}), 9)" for name in (*parts, *counts)}
+    players = stage(group_totals(per_match, ["player_name"], matches="count(match_id)", **sums))
+
+    chances = dict(zip(parts, ("batting", "bowling", "matches")))
+    usual = measure(players, {unit: f"coalesce(try_divide(sum({part}), sum({unit})), 0)" for part, unit in chances.items()})
+    impact, expected = " + ".join(parts), " + ".join(f"{unit} * {value!r}D" for unit, value in usual.items())
+    ranked = players.selectExpr(
+        "player_name",
+        "matches",
+        "rated AS balls_rated",
+        "logged - rated AS balls_unrated",
+        *parts,
+        f"{impact} AS impact",
+        f"{rate(impact, 'matches')} AS impact_per_match",
+        f"round({impact} - ({expected}), 9) AS impact_above_average",
+    )
+    return assign_keys(ranked, "place", ["-impact", "player_name"])
+
+
+def _with_terms(played: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add the `target_runs` and `chase_balls` of each chase: as recorded, or else from the innings before it."""
+    recorded = chase_terms(matches).where(REACHABLE).select("match_id", "target_runs", "chase_balls")
+    set_by_play = "1 + sum(runs) OVER (PARTITION BY match_id ORDER BY inning RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    return derive(
+        played.join(recorded, "match_id", "left"),
+        target_runs=f"coalesce(if(inning = 2, target_runs, NULL), {set_by_play})",
+        chase_balls=f"coalesce(chase_balls, {FULL_INNINGS})",
     )
-    centred = derive(
-        players,
-        batting_impact="round(batting_impact, 6)",
-        bowling_impact=f"round(bowling_impact + bowled * {usual['bowled']!r}D, 6)",
-        fielding_impact=f"round(fielding_impact - matches * {usual['matches']!r}D, 6)",
+
+
+def _with_chance(warehouse: Warehouse, states: DataFrame, name: str) -> DataFrame:
+    """Add the batting side's chance, given what it has `scored`, `lost` and been `bowled`.
+
+    A super over is rated as the last over of a chase. The side that bats first in it wins unless the other
+    side, with a fresh over, passes the score that it is heading for.
+    """
+    to_come = f"if(inning > 2, greatest({BALLS_PER_OVER} - bowled, 0), {balls_left('bowled')})"
+    heading_for = f"scored + if(lost < {SUPER_OVER_WICKETS}, {to_come}, 0) * {warehouse.note(_RUNS_PER_BALL)!r}D"
+    sets_target = "(inning > 2 AND inning % 2 = 1)"
+    modelled = states.selectExpr(
+        "struct(*) AS state",
+        "inning",
+        f"if({sets_target}, {heading_for} + 1, target_runs) AS target_runs",
+        f"if({sets_target}, 0, scored) AS scored",
+        f"if({sets_target}, 0, lost * if(inning > 2, {WICKETS_PER_INNINGS // SUPER_OVER_WICKETS}, 1)) AS lost",
+        f"if({sets_target}, {BALLS_PER_OVER}, {to_come}) AS balls_left",
     )
-    impact = " + ".join(parts)
-    rated = derive(centred.drop("bowled"), impact=impact, impact_per_match=rate(impact, "matches"))
-    return assign_keys(rated, "place", ["-impact", "player_name"])
+    chased = derive(modelled, chase=CHASE_MODEL.prediction(warehouse))
+    chance = f"if(inning = 1, {FIRST_INNINGS_MODEL.prediction(warehouse)}, if({sets_target}, 1 - chase, chase))"
+    return chased.selectExpr("state.*", f"{chance} AS {name}")

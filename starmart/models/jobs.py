@@ -28,7 +28,7 @@ def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     chases = win_probability.finished_chases(inputs.matches())
     states = stage(win_probability.over_states(inputs.balls().where("inning = 2"), chases))
-    win_probability.CHASE_MODEL.fit(warehouse, states.where(_EARLIER), "chase_won")
+    win_probability.fit_win_model(warehouse, win_probability.CHASE_MODEL, states.where(_EARLIER), "chase_won")
     return win_probability.score_chases(warehouse, states.where(_LATER))
 
 
@@ -51,9 +51,10 @@ def match_winner_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def ball_expected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs to expect from every ball of the later matches, beside those that were scored."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    balls, matches = inputs.balls(), stage(inputs.matches().select("id", "match_date", "venue", "city"))
-    expected_runs.fit_expected_runs(warehouse, expected_runs.ratable_balls(balls, matches.where(_EARLIER)))
-    return expected_runs.score_balls(warehouse, expected_runs.ratable_balls(balls, matches.where(_LATER)))
+    balls = expected_runs.ratable_balls(inputs.balls())
+    matches = stage(inputs.matches().select("id", "match_date", "venue", "city"))
+    expected_runs.fit_expected_runs(warehouse, balls, matches.where(_EARLIER))
+    return expected_runs.score_balls(warehouse, balls, matches.where(_LATER))
 
 
 def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,6 @@ def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_impact_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all players by the win probability that their batting, bowling and fielding added."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    balls, chases = inputs.balls(), stage(win_probability.finished_chases(inputs.matches()))
-    impact.fit_win_models(warehouse, balls, chases)
-    return impact.player_impact(impact.ball_credits(impact.ball_swings(warehouse, balls, chases)))
+    balls, matches = inputs.balls(), stage(inputs.matches())
+    impact.fit_win_models(warehouse, balls, win_probability.finished_chases(matches))
+    return impact.player_impact(balls, stage(impact.ball_swings(warehouse, balls, matches)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.cricket import SOUND_RUNS
 from starmart.functions.measures import total
 from starmart.operators.relational import derive, group_totals, with_values
 from starmart.schema import OVER
@@ -11,13 +12,16 @@ def over_totals(balls: DataFrame) -> DataFrame:
     """Each over's runs and wickets as logged, and as they probably were.
 
     Some logs hold every ball twice. The `fair_` figures divide by the over's `copies`, its rows per
-    ball number, so that a model does not take a repeated log for a record score.
+    ball number, so that a model does not take a repeated log for a record score. They also leave out
+    the runs of the `faulty_balls`, which break the rule `SOUND_RUNS`.
     """
     logged = group_totals(
         with_values(balls, OVER),
         OVER,
         runs=total("total_runs"),
         wickets="sum(is_wicket)",
+        fair_runs=total(f"if({SOUND_RUNS}, total_runs, 0)"),
+        faulty_balls=f"count_if(NOT {SOUND_RUNS})",
         copies="coalesce(try_divide(count(ball), bit_count(bit_or(shiftleft(1L, ball & 63)))), 1)",
     )
-    return derive(logged, fair_runs="runs / copies", fair_wickets="wickets / copies")
+    return derive(logged, fair_runs="fair_runs / copies", fair_wickets="wickets / copies")

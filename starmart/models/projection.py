@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame
 
 from starmart.functions.cricket import WICKETS_PER_INNINGS
-from starmart.functions.measures import clamp
+from starmart.functions.measures import total
+from starmart.functions.text import known
 from starmart.models.fitting import Effects, Regression
 from starmart.models.overs import over_totals
-from starmart.operators.relational import derive, group_totals
+from starmart.operators.constraints import measure
+from starmart.operators.relational import derive, group_totals, most_frequent
+from starmart.silver.matches import match_calendar
 from starmart.storage.warehouse import Warehouse
 
 HALFWAY_OVER = 10
 
-# More than this in ten overs is a fault in the log, and must not steer the fit.
-_MOST_RUNS = 250
-_WICKETS = clamp("early_wickets", 0, WICKETS_PER_INNINGS)
-_LATER_RUNS = clamp("later_runs", 0, _MOST_RUNS)
+_WICKETS = f"least(early_wickets, {WICKETS_PER_INNINGS})"
 
 _FROM_THE_START = Regression(
-    "models.later_runs",
-    {"runs": clamp("early_runs", 0, _MOST_RUNS), "wickets": _WICKETS, "collapse": f"pow({_WICKETS}, 2)"},
+    "models.later_runs", {"runs": "early_runs", "wickets": _WICKETS, "collapse": f"pow({_WICKETS}, 2)"}
 )
 _FROM_THE_SIDES = Effects("models.later_runs_by", {"batting_side": 20, "bowling_side": 20})
 
 
 def halfway_scores(balls: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per dated match whose first innings has balls on both sides of the halfway mark."""
+    """One row per dated match whose first innings has balls on both sides of the halfway mark.
+
+    The sides are the pair of teams that most of its early balls name.
+    """
 
     def early(aggregate: str) -> str:
         return f"{aggregate} FILTER (WHERE over_no < {HALFWAY_OVER})"
@@ -35,26 +37,28 @@ def halfway_scores(balls: DataFrame, matches: DataFrame) -> DataFrame:
         runs_at_ten=early("sum(runs)"),
         wickets_at_ten=early("sum(wickets)"),
         final_runs="sum(runs)",
+        faulty_balls="sum(faulty_balls)",
         copies=early("avg(copies)"),
         early_runs=early("sum(fair_runs)"),
         early_wickets=early("sum(fair_wickets)"),
         later_runs=f"sum(fair_runs) FILTER (WHERE over_no >= {HALFWAY_OVER})",
     ).where("early_runs IS NOT NULL AND later_runs IS NOT NULL")
-    team1_bats = "(toss_winner = team1) = (toss_decision = 'bat')"
-    sides = matches.where("match_date IS NOT NULL").selectExpr(
-        "id AS match_id",
-        "match_date",
-        f"if({team1_bats}, team1, team2) AS batting_side",
-        f"if({team1_bats}, team2, team1) AS bowling_side",
-    )
-    return innings.join(sides, "match_id")
+    named = balls.where(f"inning = 1 AND over_no < {HALFWAY_OVER} AND {known('batting_team', 'bowling_team')}")
+    pair = "struct(batting_team AS batting_side, bowling_team AS bowling_side) AS pair"
+    pairs = group_totals(named, ["match_id", pair], balls="count(*)")
+    sides = group_totals(pairs, ["match_id"], pair=most_frequent("pair", "balls")).select("match_id", "pair.*")
+    return innings.join(match_calendar(matches), "match_id").join(sides, "match_id", "left")
 
 
 def fit_projection(warehouse: Warehouse, scores: DataFrame) -> None:
-    """Learn the runs of the second half from the first, and what each team adds or saves beyond that."""
+    """Learn the runs of the second half from the first, and what each team adds or saves beyond that.
+
+    The note `faults in models.later_runs` counts the balls whose runs were not believed.
+    """
     with warehouse.atomic() as draft:
-        _FROM_THE_START.fit(draft, scores, _LATER_RUNS)
-        residual = f"{_LATER_RUNS} - {_FROM_THE_START.prediction(draft)}"
+        draft.set_note(f"faults in {_FROM_THE_START.table}", measure(scores, {"faulty_balls": total("faulty_balls")}))
+        _FROM_THE_START.fit(draft, scores, "later_runs")
+        residual = f"later_runs - {_FROM_THE_START.prediction(draft)}"
         _FROM_THE_SIDES.fit(draft, derive(scores, weight="1", residual=residual))
 
 

@@ -59,8 +59,7 @@ def opposition_adjusted_rates(balls: DataFrame, iterations: int = 10, prior_ball
         return group_totals(against, [role], balls="sum(balls)", runs="sum(runs)", effect=effect)
 
     def facing(role: str, effects: DataFrame) -> DataFrame:
-        """A hash join, so that the duels are not sorted again in every iteration."""
-        return join_splittable(duels, effects.select(role, "effect").hint("shuffle_hash"), [role])
+        return join_splittable(duels, effects.select(role, "effect"), [role])
 
     batters = fit("batter", derive(duels, effect="0D"))
     for iteration in range(2, iterations + 1):

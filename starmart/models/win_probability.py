@@ -8,22 +8,23 @@ a standard score: runs in hand or expected, each over the square root of the bal
 from pyspark.sql import DataFrame
 
 from starmart.functions.cricket import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS
-from starmart.functions.measures import clamp
+from starmart.functions.measures import clamp, total
 from starmart.models.fitting import Regression
 from starmart.models.overs import over_totals
+from starmart.operators.constraints import measure
 from starmart.operators.relational import derive
 from starmart.storage.warehouse import Warehouse
 
-_FULL_INNINGS = OVERS_PER_INNINGS * BALLS_PER_OVER
-# Scores beyond this are faults in the log, and must not steer a fit.
-_MOST_RUNS = 400
+FULL_INNINGS = OVERS_PER_INNINGS * BALLS_PER_OVER
+# A target that a six off every ball would not reach is a fault in the match row.
+REACHABLE = f"target_runs <= {6 * FULL_INNINGS}"
 _SHARE_LOST = f"{clamp('lost', 0, WICKETS_PER_INNINGS)} / {WICKETS_PER_INNINGS}"
 
 
 def _standard_score_terms(runs: str, balls_to_come: str) -> dict[str, str]:
     spread = f"sqrt({balls_to_come})"
     return {
-        "runs": f"{clamp(runs, 0, _MOST_RUNS)} / {spread}",
+        "runs": f"greatest({runs}, 0) / {spread}",
         "balls": f"balls_left / {spread}",
         "balls_by_wickets": f"balls_left * {_SHARE_LOST} / {spread}",
         "balls_by_late_wickets": f"balls_left * pow({_SHARE_LOST}, 3) / {spread}",
@@ -31,13 +32,13 @@ def _standard_score_terms(runs: str, balls_to_come: str) -> dict[str, str]:
 
 
 FIRST_INNINGS_MODEL = Regression(
-    "models.first_innings_win", _standard_score_terms("scored", f"balls_left + {_FULL_INNINGS}"), logistic=True
+    "models.first_innings_win", _standard_score_terms("scored", f"balls_left + {FULL_INNINGS}"), logistic=True
 )
 CHASE_MODEL = Regression(
     "models.chase_win",
     {
         **_standard_score_terms("target_runs - scored", "balls_left + 3"),
-        "pitch": f"{clamp('target_runs', 0, _MOST_RUNS)} * sqrt(balls_left) / {_FULL_INNINGS}",
+        "pitch": f"target_runs * sqrt(balls_left) / {FULL_INNINGS}",
         "won": "int(scored >= target_runs)",
         "beaten": f"int(scored < target_runs AND (balls_left = 0 OR lost >= {WICKETS_PER_INNINGS}))",
     },
@@ -45,21 +46,34 @@ CHASE_MODEL = Regression(
 )
 
 
-def finished_chases(matches: DataFrame) -> DataFrame:
-    """The matches won by runs or wickets against a known target, with the `chase_balls` allowed."""
+def chase_terms(matches: DataFrame) -> DataFrame:
+    """The matches with a target, with the `chase_balls` allowed; `chase_won` is null unless one side won."""
     allowed = f"int(target_overs) * {BALLS_PER_OVER} + int((target_overs - int(target_overs)) * 10)"
-    return matches.where("target_runs > 0 AND result IN ('runs', 'wickets')").selectExpr(
+    return matches.where("target_runs > 0").selectExpr(
         "id AS match_id",
         "match_date",
         "target_runs",
-        f"if(target_overs > 0, least({allowed}, {_FULL_INNINGS}), {_FULL_INNINGS}) AS chase_balls",
-        "result = 'wickets' AS chase_won",
+        f"if(target_overs > 0, least({allowed}, {FULL_INNINGS}), {FULL_INNINGS}) AS chase_balls",
+        "CASE result WHEN 'wickets' THEN true WHEN 'runs' THEN false END AS chase_won",
     )
 
 
+def finished_chases(matches: DataFrame) -> DataFrame:
+    """The matches won by runs or wickets against a known target."""
+    return chase_terms(matches).where("chase_won IS NOT NULL")
+
+
+def fit_win_model(warehouse: Warehouse, model: Regression, states: DataFrame, won: str) -> None:
+    """Fit a model to the states with a reachable target. The note `faults in <table>` counts what was not believed."""
+    faults = {"faulty_balls": total("faulty_balls"), "unreachable_states": f"count_if(NOT {REACHABLE})"}
+    with warehouse.atomic() as draft:
+        draft.set_note(f"faults in {model.table}", measure(states, faults))
+        model.fit(draft, states.where(REACHABLE), won)
+
+
 def balls_left(bowled: str) -> str:
     """The legal balls that remain to the batting side after `bowled` of them."""
-    return clamp(f"if(inning = 2, chase_balls, {_FULL_INNINGS}) - ({bowled})", 0, _FULL_INNINGS)
+    return clamp(f"if(inning = 2, chase_balls, {FULL_INNINGS}) - ({bowled})", 0, FULL_INNINGS)
 
 
 def over_states(balls: DataFrame, chases: DataFrame) -> DataFrame:
@@ -72,7 +86,7 @@ def over_states(balls: DataFrame, chases: DataFrame) -> DataFrame:
         scored=f"sum(fair_runs) {so_far}",
         lost=f"sum(fair_wickets) {so_far}",
         balls_left=balls_left(f"(over_no + 1L) * {BALLS_PER_OVER}"),
-    ).drop("copies", "fair_runs", "fair_wickets")
+    ).drop("copies", "fair_wickets")
 
 
 def score_chases(warehouse: Warehouse, states: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.cricket import RUNS_ADD_UP
 from starmart.functions.text import known
 from starmart.operators.relational import derive, group_totals, join_splittable, with_values
 from starmart.schema import DELIVERY_COLUMNS, OVER, POSITION
@@ -12,13 +13,11 @@ from starmart.storage.warehouse import Warehouse
 SOUND_BALLS = "silver.deliveries_sound"
 FAULTY_BALLS = "quarantine.deliveries"
 
-_RUNS_ADD_UP = "batsman_runs >= 0 AND extra_runs >= 0 AND total_runs = bigint(batsman_runs) + extra_runs"
-
 # The ways in which a ball can contradict itself. None of them is ever null.
 BALL_FAULTS = {
     "no_position": " OR ".join(f"{column} IS NULL" for column in POSITION),
     "no_name": f"NOT {known('batting_team', 'bowling_team', 'batter', 'bowler')}",
-    "bad_runs": f"({_RUNS_ADD_UP}) IS NOT TRUE",
+    "bad_runs": f"({RUNS_ADD_UP}) IS NOT TRUE",
     "bad_extras": f"(coalesce(extra_runs, 0) > 0) <> {known('extras_type')}",
     "bad_wicket": f"(is_wicket = 1) <> {known('player_dismissed')}",
 }

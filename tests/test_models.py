@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 
 from starmart.inputs import Inputs
-from starmart.models import impact, jobs, ratings, styles, win_probability
+from starmart.models import impact, jobs, projection, ratings, styles, win_probability
 from starmart.models.fitting import Regression
 from starmart.registry import plain_sql
+from starmart.storage.warehouse import Warehouse
 from tests.compare import assert_same_table, run_sql
 from tests.faults import reopened
 from tests.rows import ball, balls_of, frame, match, matches_of, tuples, write_tables
@@ -124,10 +125,23 @@ def test_fewer_kinds_of_batter_than_styles(spark):
     assert tuples(styles.batter_styles(balls_of(spark, rows))) == [(name, 60, 0.5, 0.25, 0.0, 0.1, 0) for name in "AB"]
 
 
-def test_impact_rewards_the_right_players_and_sums_to_zero(spark, warehouse, sample_dir):
-    inputs = Inputs(spark, sample_dir)
+def test_the_sides_of_a_projection_come_from_the_balls_and_faulty_runs_are_counted(spark, warehouse):
+    sides = {"batting_team": "Blues", "bowling_team": "Reds"}
+    rows = [ball(1, ball=1, **sides), ball(999, ball=2, **sides), ball(2, ball=3), *[ball(4, over_no=10)] * 5]
+    scores = projection.halfway_scores(balls_of(spark, rows), matches_of(spark, [match(toss_winner=None)]))
+    assert tuples(scores, "batting_side", "bowling_side", "runs_at_ten", "early_runs") == [("Blues", "Reds", 1002, 3)]
+    projection.fit_projection(warehouse, scores)
+    assert warehouse.note("faults in models.later_runs") == {"faulty_balls": 1}
+
+
+@pytest.fixture(scope="module")
+def win_models(spark, sample_dir):
+    inputs, warehouse = Inputs(spark, sample_dir), Warehouse.temporary(spark)
     impact.fit_win_models(warehouse, inputs.balls(), win_probability.finished_chases(inputs.matches()))
-    chases = win_probability.finished_chases(matches_of(spark, [match()]))
+    return warehouse
+
+
+def test_impact_rewards_the_right_players_and_sums_to_zero(spark, win_models):
     run_out = {"is_wicket": 1, "dismissal_kind": "run out", "player_dismissed": "Stranded", "fielder": "Thrower"}
     caught = {"is_wicket": 1, "dismissal_kind": "caught", "player_dismissed": "Skier", "fielder": "Catcher"}
     rows = [
@@ -137,7 +151,7 @@ def test_impact_rewards_the_right_players_and_sums_to_zero(spark, warehouse, sam
     ]
 
     def credit(log):
-        swings = impact.ball_swings(warehouse, balls_of(spark, log), chases)
+        swings = impact.ball_swings(win_models, balls_of(spark, log), matches_of(spark, [match()]))
         return tuples(impact.ball_credits(swings), "player_name", "credit")
 
     added = dict(credit(rows))
@@ -147,13 +161,18 @@ def test_impact_rewards_the_right_players_and_sums_to_zero(spark, warehouse, sam
     assert credit(rows * 3) == list(added.items())
 
 
-def test_impact_measures_bowlers_and_fielders_against_the_average(spark):
-    rows = [(1, "batting", "Bat", 0.5), (1, "bowling", "Bowl", -0.5), (1, "batting", "Bat", -0.4)]
-    rows += [(1, "bowling", "Bowl", 0.1), (1, "fielding", "Field", 0.3)]
-    credits = frame(spark, "match_id int, discipline string, player_name string, credit double", rows)
-    players = impact.player_impact(credits)
-    assert tuples(players, "place", "player_name", "batting_impact", "bowling_impact", "fielding_impact") == [
-        (1, "Field", 0, 0, 0.2),
-        (2, "Bat", 0.1, 0, -0.1),
-        (3, "Bowl", 0, -0.1, -0.1),
-    ]
+def test_impact_rates_ties_and_super_overs_and_counts_what_it_cannot_rate(spark, win_models):
+    rows = [ball(6, inning=inning, batter=f"Innings {inning}") for inning in (1, 2, 3, 4)]
+    rows += [ball(6, match_id=7, batter="Unknown Match"), ball(6, match_id=8, inning=2, batter="No Target")]
+    rows += [ball(999, ball=2, batter="Faulty"), ball(4, ball=None, batter="Unplaced"), rows[0]]
+    balls, tie = balls_of(spark, rows), matches_of(spark, [match(result="tie", winner="NA")])
+    players = {row.player_name: row for row in impact.player_impact(balls, impact.ball_swings(win_models, balls, tie)).collect()}
+
+    assert {name: (row.balls_rated, row.balls_unrated, row.impact > 0) for name, row in players.items()} == {
+        **{f"Innings {inning}": (1, inning == 1, True) for inning in (1, 2, 3, 4)},
+        **dict.fromkeys(["No Target", "Faulty", "Unplaced"], (0, 1, False)),
+        **dict.fromkeys(["B Birch", "D Dale"], (5, 4, False)),
+        "Unknown Match": (1, 0, True),
+    }
+    assert {row.fielding_impact for row in players.values()} == {0} and players["B Birch"].place == len(players)
+    assert players["B Birch"].impact < 0 == pytest.approx(players["B Birch"].impact_above_average)
