@@ -78,10 +78,12 @@ def repair_shift(rows: DataFrame, rule: ShiftRule) -> DataFrame:
 def repair_by_surplus(rows: DataFrame, rule: ShiftRule) -> DataFrame:
     """As `repair_shift`, but shifting once per surplus field instead of by the look of the probe.
 
-    This has no maximum, and is not misled by junk or a missing value under the probe. It is right
-    as long as only the absorbing column holds commas and no line was cut short.
+    This has no maximum, and is not misled by junk or a missing value under the probe. A line cut
+    short of its last column shows no surplus, so there the probe decides after all. `misaligned`
+    flags the rows whose probe still looks wrong.
     """
-    return apply_shifts(derive(rows, shifts=surplus_fields(rule)), rule)
+    counted = derive(count_shifts(rows, rule), shifts=f"if({rule.columns[-1]} IS NULL, shifts, {surplus_fields(rule)})")
+    return derive(apply_shifts(counted, rule), misaligned=misaligned(rule.probe))
 
 
 def repair_trace(rows: DataFrame, rule: ShiftRule) -> DataFrame:

@@ -48,6 +48,13 @@ def test_counting_surplus_fields_mends_what_the_probe_misjudges(raw):
     assert set(tuples(repair_by_surplus(raw, VENUE_SHIFT), "team1", "umpire1", "umpire2")) == {("A", "U1", "U2")}
 
 
+def test_a_shifted_line_that_was_cut_short_is_mended_by_the_probe_or_flagged(spark):
+    lines = ["short,,,,,,V,a,A,B,B,bat,A,runs,9,150", "one field short,,,,,,V,a,b,A,B,B,bat,A,runs,9,150,20,N,NA,U1"]
+    raw = source(spark, "raw_matches", [staged(line, MATCH_COLUMNS) for line in lines])
+    repaired = tuples(repair_by_surplus(raw, VENUE_SHIFT), "id", "venue", "result_margin", "misaligned")
+    assert repaired == [("one field short", "V,a", "runs", True), ("short", "V,a", "9", False)]
+
+
 def versions_step_by_step(row, probe, limit):
     versions = [row]
     while len(versions) <= limit and row[probe] is not None and not re.fullmatch("NA|[0-9]+", row[probe]):
