@@ -12,17 +12,20 @@ from starmart.storage.warehouse import Warehouse
 
 def bronze_matches_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the match files as text, keeping shifted and surplus fields for later repair."""
-    return loads.load_files(Warehouse.temporary(spark), MATCH_FILES, Inputs(spark, data_dir).match_files())
+    files = Inputs(spark, data_dir).match_files()
+    return loads.load_files(Warehouse.temporary(spark), MATCH_FILES, files).drop("file_id")
 
 
 def bronze_deliveries_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ball-by-ball files as text, one row for every data line."""
-    return loads.load_files(Warehouse.temporary(spark), DELIVERY_FILES, Inputs(spark, data_dir).delivery_files())
+    files = Inputs(spark, data_dir).delivery_files()
+    return loads.load_files(Warehouse.temporary(spark), DELIVERY_FILES, files).drop("file_id")
 
 
 def bronze_matches_quoted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the match files as quoted CSV, so that venues stay whole; malformed lines are quarantined."""
-    return loads.load_quoted_files(Warehouse.temporary(spark), MATCH_FILES, Inputs(spark, data_dir).match_files())
+    files = Inputs(spark, data_dir).match_files()
+    return loads.load_quoted_files(Warehouse.temporary(spark), MATCH_FILES, files).drop("file_id")
 
 
 def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def read_numbered_files(spark: SparkSession, kind: FileKind, location: str | lis
 
 
 def load_files(warehouse: Warehouse, kind: FileKind, location: str) -> DataFrame:
-    """Replace a staging table by every data line of the files. No line can fail the load."""
+    """Replace a staging table by every data line of the files, with its `file_id`. No line can fail the load."""
     rows = split_fields(read_lines(warehouse.spark, location), kind.columns)
-    return warehouse.replace(kind.table, rows.selectExpr(*kind.columns))
+    return _load_in_full(warehouse, kind, rows.drop("field_count"))
 
 
 def load_quoted_files(warehouse: Warehouse, kind: FileKind, location: str) -> DataFrame:
@@ -53,7 +53,7 @@ def load_quoted_files(warehouse: Warehouse, kind: FileKind, location: str) -> Da
     with warehouse.atomic() as draft:
         concurrently(
             warehouse.spark,
-            lambda: draft.replace(kind.table, split_quoted_fields(lines.where(sound), kind.columns)),
+            lambda: _load_in_full(draft, kind, split_quoted_fields(lines.where(sound), kind.columns)),
             lambda: draft.replace(kind.malformed_lines, lines.where(f"NOT {sound}")),
         )
     return warehouse.read(kind.table)
@@ -62,21 +62,27 @@ def load_quoted_files(warehouse: Warehouse, kind: FileKind, location: str) -> Da
 def append_new_files(warehouse: Warehouse, kind: FileKind, landing: str) -> DataFrame:
     """Append the files of a landing folder that the ledger does not list yet, and return their rows.
 
-    Rows and ledger change together, so a load that stops anywhere can simply be run again.
+    Rows and ledger change together, so a load that stops anywhere can simply be run again. The ledger knows
+    a file by its path, and a file whose id another one already has fails the load.
     """
     with warehouse.atomic() as draft:
-        new_files = list_files(warehouse.spark, landing)
-        if draft.has(kind.table):
-            if "file_id" not in draft.read(kind.table).columns:
-                raise ValueError(f"{kind.table} was loaded in full, so it is not known which files it holds")
-            new_files = unseen(new_files, draft.read(kind.ledger), ["file_id"])
-        listing = new_files.collect()
-        if any(file.file_id is None for file in listing):
-            raise ValueError(_NO_FILE_ID)
+        if draft.has(kind.table) and draft.note(kind.ledger) is None:
+            raise ValueError(f"{kind.table} was loaded in full, so it is not known which files it holds")
+        files = list_files(warehouse.spark, landing)
+        loaded = draft.read(kind.ledger).select(files.columns) if draft.has(kind.ledger) else files.limit(0)
+        new_files = unseen(files, loaded, ["path"])
+        claims = group_totals(new_files.union(loaded), ["file_id"], first="min(path)", last="max(path)")
+        listing = new_files.join(claims, "file_id", "left").collect()
+        for file in listing:
+            if file.file_id is None:
+                raise ValueError(_NO_FILE_ID)
+            if file.first != file.last:
+                raise ValueError(f"{file.first} and {file.last} both claim to be file {file.file_id}")
         rows = split_fields(read_lines(warehouse.spark, [file.path for file in listing]), kind.columns)
         if listing:
             rows = draft.append(kind.table, rows)
             draft.append(kind.ledger, _ledger_rows(kind, new_files, rows))
+            draft.set_note(kind.ledger, "complete")
     return rows.drop("field_count")
 
 
@@ -86,14 +92,22 @@ def load_ledger(warehouse: Warehouse) -> DataFrame:
         "SELECT '' AS source, 0L AS file_id, 0L AS rows_loaded, 0L AS short_lines, 0L AS long_lines LIMIT 0"
     )
     ledgers = [kind.ledger for kind in (MATCH_FILES, DELIVERY_FILES) if warehouse.has(kind.ledger)]
-    return union_all([nothing, *map(warehouse.read, ledgers)])
+    return union_all([nothing, *map(warehouse.read, ledgers)]).drop("path")
+
+
+def _load_in_full(warehouse: Warehouse, kind: FileKind, rows: DataFrame) -> DataFrame:
+    """Replace a staging table, and note that its ledger no longer accounts for it."""
+    with warehouse.atomic() as draft:
+        draft.set_note(kind.ledger, None)
+        return draft.replace(kind.table, rows)
 
 
 def _ledger_rows(kind: FileKind, files: DataFrame, appended: DataFrame) -> DataFrame:
     """Account for the stored rows of each file. The listing brings in the files that had none."""
     return group_totals(
-        union_all([appended.select("file_id", "field_count"), files.select("file_id")]),
+        union_all([appended.select("file_id", "field_count"), files]),
         [f"'{kind.name}' AS source", "file_id"],
+        path="max(path)",
         rows_loaded="count(field_count)",
         short_lines=f"count_if(field_count < {len(kind.columns)})",
         long_lines=f"count_if(field_count > {len(kind.columns)})",

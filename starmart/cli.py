@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.parsing import ISO_DATE
 from starmart.gold.marts import publish_marts
 from starmart.plans.build import WarehouseBuild
-from starmart.plans.refresh import refresh_warehouse
+from starmart.plans.refresh import refresh_warehouse, withdraw_drop
 from starmart.plans.summary import warehouse_summary
+from starmart.quality.submissions import Gate
 from starmart.registry import all_jobs
 from starmart.schema import PLAYER_NAMES_SCHEMA
 from starmart.session import get_session
@@ -36,12 +37,21 @@ def _build(arguments: argparse.Namespace) -> None:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    """Carry newly landed files through the clean tables, dimensions and facts."""
-    refresh_warehouse(_open(arguments), arguments.matches, arguments.deliveries)
+    """Carry newly landed files through the clean tables, dimensions and facts to the views."""
+    warehouse = _open(arguments)
+    if arguments.strict and not arguments.gate:
+        raise SystemExit("--strict needs --gate")
+    gate = Gate(_read_players(warehouse.spark, arguments.gate), arguments.strict) if arguments.gate else None
+    refresh_warehouse(warehouse, arguments.matches, arguments.deliveries, gate)
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    """Take a refreshed drop back out, restoring the matches and ball logs that it replaced."""
+    withdraw_drop(_open(arguments), arguments.file_id)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
-    """Point the catalog at the current tables, and optionally run a query over them."""
+    """Enter the warehouse in a catalog that does not know it yet, and optionally run a query."""
     warehouse = _open(arguments)
     publish_marts(warehouse)
     if arguments.sql:
@@ -49,7 +59,7 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Gather a table in one folder, and list the folders that it no longer uses."""
+    """Rewrite a table without its replaced rows, and list the folders that it no longer uses."""
     warehouse = _open(arguments)
     warehouse.compact(arguments.table, arguments.order)
     print(*warehouse.superseded_folders(arguments.table), sep="\n")
@@ -107,8 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--date-format", default=ISO_DATE, help="how match dates are written")
     build.add_argument("--ignore-case", action="store_true", help="give names that differ only in case one key")
     build.add_argument("--quoted", action="store_true", help="honour CSV quotes and quarantine malformed lines")
-    build.add_argument("--strict", action="store_true", help="fail on match rows that would be quarantined")
-    add("refresh", _refresh, target, files)
+    build.add_argument("--strict", action="store_true", help="publish nothing if any constraint is broken")
+    refresh = add("refresh", _refresh, target, files)
+    refresh.add_argument("--gate", metavar="PLAYERS", help="refuse faulty matches, judging names by this player list")
+    refresh.add_argument("--strict", action="store_true", help="fail the whole load if the gate refuses anything")
+    add("withdraw", _withdraw, target).add_argument("file_id", type=int, help="the number of the drop's files")
     add("publish", _publish, target).add_argument("--sql", help="a query to run afterwards")
     compact = add("compact", _compact, target)
     compact.add_argument("table", help="such as silver.fact_deliveries")

@@ -6,8 +6,7 @@ from starmart import tables
 from starmart.gold import boards
 from starmart.gold.marts import publish_marts
 from starmart.inputs import Inputs
-from starmart.silver.star import store_facts_directly
-from starmart.storage.catalog import scan_table
+from starmart.silver.star import store_star
 from starmart.storage.warehouse import Warehouse
 
 
@@ -65,6 +64,6 @@ def fielding_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _served(inputs: Inputs, view: str, player_names: DataFrame | None) -> DataFrame:
     warehouse = Warehouse.temporary(inputs.spark)
-    store_facts_directly(warehouse, inputs.raw_matches(), inputs.raw_deliveries(), player_names)
+    store_star(warehouse, inputs.raw_matches(), inputs.raw_deliveries(), player_names)
     publish_marts(warehouse)
-    return scan_table(warehouse, view)
+    return warehouse.published(view)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from starmart import tables
 from starmart.functions.cricket import BALLS_PER_OVER
 from starmart.functions.measures import rounded_rate
-from starmart.storage.catalog import catalog_name, publish_tables, publish_view
 from starmart.storage.warehouse import Warehouse
 
 # Fewer balls than one over say nothing about a bowler.
@@ -127,9 +126,8 @@ def standings_mart(matches: DataFrame, deliveries: DataFrame, teams: DataFrame)
 def publish_marts(warehouse: Warehouse) -> None:
     """Put the stored bronze and silver tables in the catalog and define the three views over them.
 
-    After a later load, `publish_tables` alone makes the views show the new facts.
+    This is needed once. Every later load shows on the next read of a view, whole or not at all.
     """
-    publish_tables(warehouse, filter(warehouse.has, (*tables.BRONZE, *tables.SILVER)))
-    sources = {role: catalog_name(warehouse, table) for role, table in _SOURCES.items()}
-    for view, query in _VIEWS.items():
-        publish_view(warehouse, view, query.format(min_balls=MIN_BALLS_BOWLED, **sources))
+    sources = {role: f"{{{table.replace('.', '_')}}}" for role, table in _SOURCES.items()}
+    views = {view: query.format(min_balls=MIN_BALLS_BOWLED, **sources) for view, query in _VIEWS.items()}
+    warehouse.publish(filter(warehouse.has, (*tables.BRONZE, *tables.SILVER)), views)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import tables
 from starmart.functions.measures import total
-from starmart.incremental import drops, history, marts, members
+from starmart.incremental import drops, history, marts, match_history, members
 from starmart.inputs import Inputs
-from starmart.operators.dimensions import member_count, store_dimension
+from starmart.operators.dimensions import last_key, store_dimension
 from starmart.operators.relational import derive, group_totals, union_all
 from starmart.session import concurrently
 from starmart.silver import dimensions, star
@@ -55,7 +55,7 @@ def dimensions_extend(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: drops.receive_match_files(warehouse, inputs.match_files()),
         lambda: dimensions.store_dimensions(warehouse, inputs.matches(), dimensions=list(MATCH_MEMBERS)),
     )
-    before = {dimension: member_count(warehouse, dimension) for dimension in MATCH_MEMBERS}
+    before = {dimension: last_key(warehouse, dimension) for dimension in MATCH_MEMBERS}
     members.extend_match_dimensions(warehouse, received)
     listings = [
         derive(dimensions.list_members(warehouse, dimension), added=f"member_id > {count}")
@@ -76,7 +76,7 @@ def award_key_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     listed_only = Variant("listed players only", award_winners=False)
     star.run_together(warehouse, star.match_stages(inputs.raw_matches(), inputs.player_names(), listed_only))
-    listed = member_count(warehouse, PLAYERS)
+    listed = last_key(warehouse, PLAYERS)
     dimensions.top_up_players(warehouse, inputs.balls())
     members.backfill_award_keys(warehouse)
     return members.award_key_status(warehouse, listed)
@@ -107,6 +107,18 @@ def standings_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.stored_standings(warehouse)
 
 
+def match_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each match, with the file that brought it and the columns that it changed."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    received, _ = concurrently(
+        spark,
+        lambda: drops.receive_match_files(warehouse, inputs.match_files()),
+        lambda: match_history.start_match_history(warehouse, inputs.matches()),
+    )
+    match_history.extend_match_history(warehouse, received)
+    return warehouse.read(match_history.MATCH_HISTORY)
+
+
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each player's spells with a team, with the dates between which each is valid."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)

@@ -12,10 +12,11 @@ from starmart.functions.measures import total
 from starmart.functions.text import known
 from starmart.gold.marts import BATTING_FIGURES, BATTING_TOTALS
 from starmart.gold.names import with_display_name
-from starmart.operators.merges import add_to_totals, negated, replace_groups, stored_rows_for
-from starmart.operators.relational import derive, group_totals, union_all
+from starmart.operators.merges import add_to_totals, negated, replace_groups
+from starmart.operators.relational import derive, group_totals, matching, union_all
 from starmart.session import concurrently
 from starmart.silver.matches import match_calendar, match_sides
+from starmart.sources.delimited import with_file_id
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ _TEAM_YEAR = ("team_name", "match_year")
 def start_batting_mart(warehouse: Warehouse, balls: DataFrame) -> None:
     """Store the batting mart of clean balls, replacing any earlier one."""
     with warehouse.atomic() as draft:
-        by_match = draft.replace(BATTING_BY_MATCH, _batting_by_match(balls))
+        by_match = draft.replace(BATTING_BY_MATCH, with_file_id(_batting_by_match(balls)))
         draft.replace(BATTING_CAREERS, _summed(_career_amounts(by_match), ["player_name"]))
 
 
@@ -57,8 +58,8 @@ def start_standings(warehouse: Warehouse, matches: DataFrame, balls: DataFrame)
     with warehouse.atomic() as draft:
         results, runs = concurrently(
             warehouse.spark,
-            lambda: draft.replace(MATCH_RESULTS, matches.select(*_RESULT_COLUMNS)),
-            lambda: draft.replace(RUNS_BY_MATCH, _runs_by_match(balls)),
+            lambda: draft.replace(MATCH_RESULTS, with_file_id(matches.select(*_RESULT_COLUMNS))),
+            lambda: draft.replace(RUNS_BY_MATCH, with_file_id(_runs_by_match(balls))),
         )
         draft.replace(TEAM_YEARS, _summed(_team_year_amounts(results, runs), _TEAM_YEAR))
 
@@ -78,9 +79,8 @@ def update_standings(warehouse: Warehouse, received_matches: DataFrame, received
         changed = stage(run_change.added.select("match_id").union(result_change.added.select("id")).distinct())
 
         def of_changed_matches(results: DataFrame, runs: DataFrame) -> DataFrame:
-            return _team_year_amounts(
-                stored_rows_for(results, changed.toDF("id"), ["id"]), stored_rows_for(runs, changed, ["match_id"])
-            )
+            results, runs = matching(results, changed.toDF("id"), ["id"]), matching(runs, changed, ["match_id"])
+            return _team_year_amounts(results, runs)
 
         amounts = of_changed_matches(*after).union(negated(of_changed_matches(*before), _TEAM_YEAR))
         add_to_totals(draft, TEAM_YEARS, _TEAM_YEAR, stage(amounts))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmart import tables
 from starmart.functions.text import known
-from starmart.operators.dimensions import extend_dimension, verify_dimension
+from starmart.operators.dimensions import extend_dimension, update_members
 from starmart.operators.merges import merge_rows
 from starmart.session import concurrently
 from starmart.silver.dimensions import MATCH_MEMBERS, PLAYERS
@@ -30,9 +30,7 @@ def upsert_full_names(warehouse: Warehouse, player_names: DataFrame) -> DataFram
     with warehouse.atomic() as draft:
         former = draft.read(PLAYERS.table).withColumnRenamed("player_fullname", "former_name")
         renamed = stage(former.join(player_names, "player_name").where("player_fullname <> former_name"))
-        if not renamed.isEmpty():
-            merge_rows(draft, PLAYERS.table, renamed, [PLAYERS.key], lambda _: renamed.drop("former_name"))
-            verify_dimension(draft, PLAYERS, draft.read(PLAYERS.table))
+        update_members(draft, PLAYERS, renamed.drop("former_name"))
         extend_dimension(draft, PLAYERS, player_names)
 
     listed = player_names.withColumnRenamed("player_fullname", "listed_name")

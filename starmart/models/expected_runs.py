@@ -43,9 +43,11 @@ def score_balls(warehouse: Warehouse, balls: DataFrame, matches: DataFrame) -> D
     Effects are added up for each batter and bowler who meet in a match, so the balls themselves are shuffled
     once at most. The stages, of which there are 21, are broadcast.
     """
-    duels = derive(balls.select(*_DUEL).distinct().join(_grounds(matches), "match_id"), expected=f"{warehouse.note(_MEAN)!r}D")
+    met = balls.select(*_DUEL).distinct().join(_grounds(matches), "match_id")
+    duels = derive(met, expected=f"{warehouse.note(_MEAN)!r}D")
     rated = stage(_EFFECTS.added_to(warehouse, duels, "expected", "ground", "batter", "bowler").drop("ground"))
-    scored = join_splittable(balls, rated, _DUEL).join(F.broadcast(_EFFECTS.levels(warehouse, "stage")), "stage", "left")
+    stages = F.broadcast(_EFFECTS.levels(warehouse, "stage"))
+    scored = join_splittable(balls, rated, _DUEL).join(stages, "stage", "left")
     expected_runs = f"{clamp('expected + coalesce(effect, 0)', 0, 6)} AS expected_runs"
     return scored.selectExpr(*POSITION, "batter", "bowler", "batsman_runs", expected_runs)
 

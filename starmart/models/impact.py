@@ -82,7 +82,8 @@ def ball_swings(warehouse: Warehouse, balls: DataFrame, matches: DataFrame) -> D
 
     so_far = "OVER (PARTITION BY match_id, inning ORDER BY over_no, ball ROWS UNBOUNDED PRECEDING)"
     after = derive(played, scored=f"sum(runs) {so_far}", lost=f"sum(wicket) {so_far}", bowled=f"sum(legal) {so_far}")
-    rated = _with_chance(warehouse, after.where("sound AND (inning % 2 = 1 OR target_runs IS NOT NULL)"), "chance_after")
+    ratable = after.where("sound AND (inning % 2 = 1 OR target_runs IS NOT NULL)")
+    rated = _with_chance(warehouse, ratable, "chance_after")
     before = derive(rated, scored="scored - runs", lost="lost - wicket", bowled="bowled - legal")
     swing = "chance_after - chance_before AS swing"
     return _with_chance(warehouse, before, "chance_before").selectExpr(
@@ -115,12 +116,13 @@ def player_impact(balls: DataFrame, swings: DataFrame) -> DataFrame:
         balls.selectExpr("match_id", "'logged' AS discipline", f"explode({_INVOLVED}) AS player_name"),
         swings.selectExpr("match_id", "'rated' AS discipline", "explode(involved) AS player_name"),
     ]
-    per_match = group_totals(union_all(events).where(known("player_name")), ["player_name", "match_id"], **parts, **counts)
+    named = union_all(events).where(known("player_name"))
+    per_match = group_totals(named, ["player_name", "match_id"], **parts, **counts)
     sums = {name: f"round(sum({name}), 9)" for name in (*parts, *counts)}
     players = stage(group_totals(per_match, ["player_name"], matches="count(match_id)", **sums))
 
-    chances = dict(zip(parts, ("batting", "bowling", "matches")))
-    usual = measure(players, {unit: f"coalesce(try_divide(sum({part}), sum({unit})), 0)" for part, unit in chances.items()})
+    units = zip(parts, ("batting", "bowling", "matches"))
+    usual = measure(players, {unit: f"coalesce(try_divide(sum({part}), sum({unit})), 0)" for part, unit in units})
     impact, expected = " + ".join(parts), " + ".join(f"{unit} * {value!r}D" for unit, value in usual.items())
     ranked = players.selectExpr(
         "player_name",

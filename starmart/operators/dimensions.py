@@ -1,7 +1,11 @@
-"""Stored dimensions: members numbered from 1 without gaps, checked before anyone can read them."""
+"""Stored dimensions: members numbered from 1 without gaps, checked before anyone can read them.
+
+A member that is merged into another is retired. Its key is never used again, and its name leads to the survivor.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +13,7 @@ from starmart.functions.text import fold_case
 from starmart.operators.constraints import measure, not_null, require_none, unique
 from starmart.operators.keys import assign_keys
 from starmart.operators.lookups import Lookup, size_in_bytes
-from starmart.operators.relational import derive, top_per_group, unseen, with_values
+from starmart.operators.relational import derive, top_per_group, union_all, unseen, with_values
 from starmart.session import BROADCAST_BYTES, concurrently
 from starmart.storage.warehouse import Warehouse
 
@@ -28,6 +32,11 @@ class Dimension:
     def natural_key(self) -> tuple[str, ...]:
         return (self.name, *self.qualifiers)
 
+    @property
+    def retired_table(self) -> str:
+        """Holds the `retired_id` and natural key of each retired member, and its survivor's key."""
+        return f"{self.table}_retired"
+
     @property
     def columns(self) -> tuple[str, ...]:
         return (self.key, *self.natural_key, *self.attributes)
@@ -47,11 +56,11 @@ def store_dimension(
     keyed = _numbered(members, dimension, first_by, ignore_case, start=1)
     with warehouse.atomic() as draft:
         draft.set_note(f"{dimension.table} ignores case", ignore_case)
-        concurrently(
-            draft.spark,
-            lambda: draft.replace(dimension.table, keyed),
-            lambda: verify_dimension(draft, dimension, keyed),
-        )
+        draft.set_note(dimension.table, {"last key": 0, "bytes": 0})
+        if draft.has(dimension.retired_table):
+            draft.replace(dimension.retired_table, draft.read(dimension.retired_table).limit(0))
+        write = partial(draft.replace, dimension.table, keyed)
+        concurrently(draft.spark, write, lambda: _admit(draft, dimension, keyed))
     return warehouse.read(dimension.table)
 
 
@@ -61,41 +70,45 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, candidates: Dat
     Existing rows are not touched. Returns the number of members added.
     """
     with warehouse.atomic() as draft:
-        stored, before = draft.read(dimension.table), member_count(draft, dimension)
+        stored, before = _names_with_keys(draft, dimension), last_key(draft, dimension)
         member = comparable(draft, dimension, dimension.natural_key)
         newcomers = unseen(derive(candidates, _member=member), derive(stored, _member=member), ["_member"])
         keyed = _numbered(newcomers, dimension, (), _ignores_case(draft, dimension), start=before + 1)
         if not keyed.isEmpty():
-            concurrently(
-                draft.spark,
-                lambda: draft.append(dimension.table, keyed),
-                lambda: verify_dimension(draft, dimension, stored.union(keyed)),
-            )
-        return member_count(draft, dimension) - before
+            append = partial(draft.append, dimension.table, keyed)
+            concurrently(draft.spark, append, lambda: _admit(draft, dimension, keyed))
+        return last_key(draft, dimension) - before
 
 
-def verify_dimension(draft: Warehouse, dimension: Dimension, rows: DataFrame) -> None:
-    """Check the rows that a dimension is about to hold, and note their size for the jobs that join it."""
-    key = dimension.key
-    found = measure(
-        rows,
-        {
-            "members": "count(*)",
-            "bytes": size_in_bytes(rows),
-            "null_values": not_null(key, dimension.name),
-            "repeated_keys": unique(key),
-            "repeated_members": unique(*dimension.natural_key),
-            "gaps_in_keys": f"int(min({key}) <> 1 OR max({key}) <> count(*))",
-        },
-    )
-    size = {"members": found.pop("members"), "bytes": found.pop("bytes")}
-    require_none(dimension.table, found)
-    draft.set_note(dimension.table, size)
+def update_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
+    """Store new attributes for some members, given with their unchanged keys and names."""
+    with warehouse.atomic() as draft:
+        found = measure(members, {"bytes": size_in_bytes(members), "repeated_keys": unique(dimension.key)})
+        added_bytes, state = found.pop("bytes"), _state(draft, dimension)
+        require_none(dimension.table, found)
+        if added_bytes:
+            draft.append(dimension.table, members, replacing=members.select(dimension.key))
+            draft.set_note(dimension.table, {**state, "bytes": state["bytes"] + added_bytes})
 
 
-def member_count(warehouse: Warehouse, dimension: Dimension) -> int:
-    """The number of members, which is also the highest key."""
-    return _size(warehouse, dimension)["members"]
+def retire_members(warehouse: Warehouse, dimension: Dimension, retired: DataFrame) -> None:
+    """Take members out of a dimension, given as rows of `Dimension.retired_table`.
+
+    Names that were retired earlier in favour of one of these members follow it to its survivor.
+    """
+    with warehouse.atomic() as draft:
+        key = dimension.key
+        gone = retired.selectExpr(f"retired_id AS {key}", f"{key} AS _survivor")
+        if draft.has(dimension.retired_table):
+            earlier = draft.read(dimension.retired_table).join(gone, key, "left")
+            retired = retired.unionByName(derive(earlier, **{key: f"coalesce(_survivor, {key})"}).drop("_survivor"))
+        draft.replace(dimension.retired_table, retired)
+        draft.append(dimension.table, draft.read(dimension.table).limit(0), replacing=gone.select(key))
+
+
+def last_key(warehouse: Warehouse, dimension: Dimension) -> int:
+    """The highest key given so far. Until members are retired, it is also their number."""
+    return _state(warehouse, dimension)["last key"]
 
 
 def comparable(warehouse: Warehouse, dimension: Dimension, columns: Sequence[str]) -> str:
@@ -105,7 +118,7 @@ def comparable(warehouse: Warehouse, dimension: Dimension, columns: Sequence[str
 
 def key_lookup(warehouse: Warehouse, dimension: Dimension, where: str = "true") -> Lookup:
     """From `comparable` member to key, for the members that meet `where`. A null qualifier matches nothing."""
-    members = with_values(warehouse.read(dimension.table), dimension.natural_key).where(where)
+    members = with_values(_names_with_keys(warehouse, dimension), dimension.natural_key).where(where)
     member = comparable(warehouse, dimension, dimension.natural_key)
     return Lookup(members, member, dimension.key, _is_small(warehouse, dimension))
 
@@ -116,6 +129,31 @@ def member_lookup(warehouse: Warehouse, dimension: Dimension) -> Lookup:
     return Lookup(warehouse.read(dimension.table), dimension.key, member, _is_small(warehouse, dimension))
 
 
+def _admit(draft: Warehouse, dimension: Dimension, newcomers: DataFrame) -> None:
+    """Check the members that are being added, and note the dimension's new size for the jobs that join it."""
+    key, state = dimension.key, _state(draft, dimension)
+    found = measure(
+        newcomers,
+        {
+            "last key": f"{state['last key']} + count(*)",
+            "bytes": f"{state['bytes']} + {size_in_bytes(newcomers)}",
+            "null_values": not_null(key, dimension.name),
+            "repeated_keys": unique(key),
+            "repeated_members": unique(*dimension.natural_key),
+            "gaps_in_keys": f"int(min({key}) <> {state['last key']} + 1 OR max({key}) - min({key}) + 1 <> count(*))",
+        },
+    )
+    size = {name: found.pop(name) for name in ("last key", "bytes")}
+    require_none(dimension.table, found)
+    draft.set_note(dimension.table, {**state, **size})
+
+
+def _names_with_keys(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """The natural key of every member, retired or not, with the key that it leads to."""
+    tables = filter(warehouse.has, [dimension.table, dimension.retired_table])
+    return union_all([warehouse.read(table).select(dimension.key, *dimension.natural_key) for table in tables])
+
+
 def _numbered(
     members: DataFrame, dimension: Dimension, first_by: Sequence[str], ignore_case: bool, start: int
 ) -> DataFrame:
@@ -134,11 +172,11 @@ def _ignores_case(warehouse: Warehouse, dimension: Dimension) -> bool:
 
 
 def _is_small(warehouse: Warehouse, dimension: Dimension) -> bool:
-    return _size(warehouse, dimension)["bytes"] <= BROADCAST_BYTES.get(warehouse.spark)
+    return _state(warehouse, dimension)["bytes"] <= BROADCAST_BYTES.get(warehouse.spark)
 
 
-def _size(warehouse: Warehouse, dimension: Dimension) -> dict[str, int]:
-    size = warehouse.note(dimension.table)
-    if size is None:
+def _state(warehouse: Warehouse, dimension: Dimension) -> dict[str, int]:
+    state = warehouse.note(dimension.table)
+    if state is None:
         raise LookupError(f"{warehouse.root} has no dimension {dimension.table}")
-    return size
+    return state

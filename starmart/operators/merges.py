@@ -1,14 +1,17 @@
-"""Merging changes into stored tables, with work that follows the change and not the history."""
+"""Merging changes into stored tables. Only the changed rows and their keys are written, never the history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.relational import derive, group_totals, matching, union_all, unseen
+from starmart.operators.constraints import measure
+from starmart.operators.relational import derive, group_totals, matching, union_all
 from starmart.storage.scratch import stage
-from starmart.storage.warehouse import FEW_FILES, Transform, Warehouse
+from starmart.storage.warehouse import Warehouse
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -31,46 +34,40 @@ def negated(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def stored_rows_for(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows with one of the distinct wanted keys.
 
-    The range of the first key is pushed into the scan, so that Parquet statistics skip old history.
+    The range of the first key is pushed into the scan, so that Parquet statistics skip the history
+    when keys ascend with time, as those of a live feed do.
     """
-    if len(stored.inputFiles()) > FEW_FILES:
-        first = F.col(keys[0])
-        # Through Arrow, a timestamp keeps its zone and does not pass through local time.
-        low, high = (bound[0].as_py() for bound in wanted.select(F.min(first), F.max(first)).toArrow().columns)
-        stored = stored.where(first.between(low, high) | first.isNull())
-    return matching(stored, wanted, keys)
+    first = F.col(keys[0])
+    # Through Arrow, a timestamp keeps its zone and does not pass through local time.
+    low, high = (bound[0].as_py() for bound in wanted.select(F.min(first), F.max(first)).toArrow().columns)
+    return matching(stored.where(first.between(low, high) | first.isNull()), wanted, keys)
 
 
 def merge_rows(warehouse: Warehouse, table: str, touched: DataFrame, keys: Sequence[str], update: Transform) -> Change:
-    """Replace the stored rows that have one of the distinct `touched` keys by `update` of those rows.
-
-    Updated rows are written apart from the bystanders in their files, so that rows which have
-    stopped changing are not carried through every later merge.
-    """
-    old_rows, new_rows = warehouse.rewrite(
-        table,
-        affected=lambda stored: stored_rows_for(stored, touched, keys),
-        revise=lambda rows: unseen(rows, touched, keys).unionByName(update(matching(rows, touched, keys))),
-    )
-    return Change(matching(old_rows, touched, keys), matching(new_rows, touched, keys))
+    """Replace the stored rows that have one of the distinct `touched` keys by `update` of those rows."""
+    with warehouse.atomic() as draft:
+        old_rows = stored_rows_for(draft.read(table), touched, keys)
+        return Change(old_rows, draft.append(table, update(old_rows), replacing=touched.select(*keys)))
 
 
 def replace_groups(warehouse: Warehouse, table: str, incoming: DataFrame, key: str, version: str) -> Change:
     """For each non-null key, let the rows of its highest `version` replace all its stored rows.
 
     Stored rows without a version are the oldest. Rows that are no newer than the stored ones are
-    ignored, so versions can be applied in any order and any number of times.
+    ignored, so versions can be applied in any order and any number of times. Only stored rows as new as
+    the oldest incoming version can stand in the way, so Parquet statistics usually skip them all.
     """
     with warehouse.atomic() as draft:
         draft.declare(table, incoming)
-        offered = incoming.select(key, version).distinct()
-        held = stored_rows_for(draft.read(table).where(f"{version} IS NOT NULL"), offered, [key])
-        versions = union_all([offered, held.selectExpr(key, f"{version} AS _held")])
-        latest = group_totals(versions, [key], **{version: f"max({version})", "_held": "max(_held)"})
+        stored, offered = draft.read(table), incoming.select(key, version).distinct()
+        oldest = measure(incoming, {"oldest": f"min({version})"})["oldest"]
+        held = stored.where(F.col(version) >= oldest).selectExpr(key, f"{version} AS _held")
+        latest = group_totals(union_all([offered, held]), [key], **{version: f"max({version})", "_held": "max(_held)"})
         newer = stage(latest.where(f"{version} > _held OR _held IS NULL"))
         if newer.isEmpty():
-            return Change(incoming.limit(0), incoming.limit(0))
-        return merge_rows(draft, table, newer, [key], lambda _: matching(incoming, newer, [key, version]))
+            return Change(stored.limit(0), stored.limit(0))
+        added = draft.append(table, matching(incoming, newer, [key, version]), replacing=newer.select(key))
+        return Change(matching(stored, newer, [key]), added)
 
 
 def add_to_totals(

@@ -1,8 +1,9 @@
 """Building the whole warehouse from files, in a way that can stop and go on.
 
 A build has a work area of its own and records each finished stage there, together with the
-stage's tables. Readers go on seeing the previous warehouse until the last stage is done. A build
-that is started again on the same input continues in that area; on other input it starts afresh.
+stage's tables. Readers go on seeing the previous warehouse until the last stage is done, and the
+build is closed only once they see the new one. A build that is started again on the same input
+continues in that area; on other input it starts afresh.
 """
 
 import hashlib
@@ -18,7 +19,7 @@ from starmart.operators.relational import group_totals, union_all
 from starmart.quality.gate import width_report
 from starmart.session import concurrently
 from starmart.silver.deliveries import store_clean_deliveries
-from starmart.silver.dimensions import report_repeated_full_names
+from starmart.silver.dimensions import REPEATED_FULL_NAMES, report_repeated_full_names
 from starmart.silver.star import Stages, delivery_fact_stages, match_stages
 from starmart.silver.variants import STANDARD, Variant
 from starmart.storage.warehouse import Warehouse
@@ -32,7 +33,8 @@ _OPEN_BUILD = "open build"
 class WarehouseBuild:
     """A build of `warehouse` from two file locations and, optionally, a curated player list.
 
-    `quoted` honours CSV quotes while staging. `strict` fails on match rows that would be quarantined.
+    `quoted` honours CSV quotes while staging. `strict` refuses the build, before anything is published, if a
+    match row would be quarantined, an id clashes, a value is too long or two players share a full name.
     """
 
     warehouse: Warehouse
@@ -52,10 +54,15 @@ class WarehouseBuild:
             lambda: _run_unfinished(work, {"width report": _report_widths}),
         )
         _run_unfinished(work, {"name report": report_repeated_full_names})
+        if self.strict:
+            clashes = {"fullname_clash": work.read(REPEATED_FULL_NAMES).count()}
+            require_none("the build", {**dict(work.read(OVER_LONG_VALUES).collect()), **clashes})
         with self.warehouse.atomic() as draft:
-            draft.adopt(work)
-            draft.set_note(_OPEN_BUILD, None)
-        publish_marts(self.warehouse)
+            if not (build := draft.note(_OPEN_BUILD))["adopted"]:
+                draft.adopt(work)
+                draft.set_note(_OPEN_BUILD, {**build, "adopted": True})
+            publish_marts(draft)
+        self.warehouse.set_note(_OPEN_BUILD, None)
 
     def prepare(self) -> Warehouse:
         """Go as far as the clean balls and the match fact, publishing nothing. Returns the work so far."""
@@ -80,7 +87,7 @@ class WarehouseBuild:
     def _open(self) -> Warehouse:
         fingerprint, build = self._fingerprint(), self.warehouse.note(_OPEN_BUILD)
         if build is None or build["input"] != fingerprint:
-            build = {"input": fingerprint, "area": f"build-{uuid4().hex}"}
+            build = {"input": fingerprint, "area": f"build-{uuid4().hex}", "adopted": False}
             self.warehouse.set_note(_OPEN_BUILD, build)
         return self.warehouse.work_area(build["area"])
 

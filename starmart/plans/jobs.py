@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import tables
-from starmart.gold.marts import standings_mart
+from starmart.gold.marts import publish_marts
 from starmart.inputs import Inputs
+from starmart.operators.relational import derive, union_all
 from starmart.plans.build import WarehouseBuild, build_warehouse
-from starmart.plans.refresh import refresh_warehouse
-from starmart.plans.summary import warehouse_summary
+from starmart.plans.refresh import refresh_warehouse, supplied_matches, withdraw_drop
+from starmart.plans.summary import mart_rows, warehouse_summary
+from starmart.quality.submissions import VERDICTS, Gate
+from starmart.schema import DELIVERY_COLUMNS, MATCH_COLUMNS
 from starmart.session import concurrently
 from starmart.silver.star import store_star
 from starmart.silver.variants import MODULAR, MONOLITHIC, STANDARD, Variant
-from starmart.storage.catalog import scan_table
+from starmart.sources.delimited import no_rows
+from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 
@@ -37,20 +41,68 @@ def warehouse_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     WarehouseBuild(warehouse, *files, inputs.player_names()).prepare()
     reopened = Warehouse(spark, warehouse.root, warehouse.prefix)
     build_warehouse(reopened, *files, inputs.player_names())
-    return scan_table(reopened, tables.STANDINGS_MART)
+    return reopened.published(tables.STANDINGS_MART)
+
+
+def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a served warehouse from the files with a stop midway, reading the views before, during and after."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, files = _served(inputs, inputs.raw_matches(), inputs.raw_deliveries())
+
+    def reading(moment: str) -> DataFrame:
+        return stage(mart_rows(warehouse).selectExpr(f"'{moment}' AS reading", "*"))
+
+    before = reading("before")
+    WarehouseBuild(warehouse, *files, inputs.player_names()).prepare()
+    during = reading("during")
+    build_warehouse(Warehouse(spark, warehouse.root, warehouse.prefix), *files, inputs.player_names())
+    return union_all([before, during, reading("after")])
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the files into a star schema built from the staged tables, and return its standings."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    match_files, delivery_files, _ = concurrently(
-        spark,
+    """Carry the files into a warehouse built from the staged tables, and read its standings view."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, files = _served(inputs, inputs.raw_matches(), inputs.raw_deliveries())
+    refresh_warehouse(warehouse, *files)
+    return warehouse.published(tables.STANDINGS_MART)
+
+
+def warehouse_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files through the constraints into an empty warehouse, and account for every submission."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, files = _served(inputs, no_rows(spark, MATCH_COLUMNS), no_rows(spark, DELIVERY_COLUMNS))
+    refresh_warehouse(warehouse, *files, Gate(inputs.player_names()))
+    verdicts = warehouse.read(VERDICTS)
+    accounted = verdicts.join(supplied_matches(warehouse), ["source", "file_id", "match_id"], "left")
+    return accounted.selectExpr(*verdicts.columns, "coalesce(row_count, 0) AS stored_rows")
+
+
+def warehouse_withdraw_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh with all drops, withdraw the second, and say what became of every match and ball log."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, files = _served(inputs, inputs.raw_matches(), inputs.raw_deliveries())
+    refresh_warehouse(warehouse, *files)
+    before = supplied_matches(warehouse).selectExpr("source", "match_id", "file_id AS earlier_file_id")
+    drops = inputs.match_lines().union(inputs.delivery_lines()).select("file_id").distinct()
+    for (file_id,) in drops.orderBy("file_id").take(2)[1:]:
+        withdraw_drop(warehouse, file_id)
+    outcome = "if(row_count IS NULL, 'removed', if(file_id <=> earlier_file_id, 'untouched', 'restored'))"
+    compared = derive(before.join(supplied_matches(warehouse), ["source", "match_id"], "left"), outcome=outcome)
+    counted = compared.fillna(0, ["row_count", "control_total"])
+    return counted.select("source", "match_id", "outcome", "file_id", "row_count", "control_total")
+
+
+def _served(inputs: Inputs, raw_matches: DataFrame, raw_deliveries: DataFrame) -> tuple[Warehouse, list[str]]:
+    """A published warehouse of these staged rows, and the folders of the restored match and delivery files."""
+    warehouse = Warehouse.temporary(inputs.spark)
+    *files, _ = concurrently(
+        inputs.spark,
         inputs.match_files,
         inputs.delivery_files,
-        lambda: store_star(warehouse, inputs.raw_matches(), inputs.raw_deliveries(), inputs.player_names()),
+        lambda: store_star(warehouse, raw_matches, raw_deliveries, inputs.player_names()),
     )
-    refresh_warehouse(warehouse, match_files, delivery_files)
-    return standings_mart(*map(warehouse.read, (tables.FACT_MATCHES, tables.FACT_DELIVERIES, tables.DIM_TEAMS)))
+    publish_marts(warehouse)
+    return warehouse, files
 
 
 def _build(inputs: Inputs, variant: Variant) -> DataFrame:

@@ -1,6 +1,13 @@
-"""Carrying newly landed files through a built warehouse, at the cost of the matches that they hold."""
+"""Carrying landed files into a built warehouse, and out again, at the cost of the matches that they hold.
 
-from dataclasses import asdict, replace
+Each of these is one change to the clean tables, the dimensions and the facts, and published views show it on
+their next read. No dimension key changes, no delivery id is used twice, and the marts come out as they would
+from a rebuild of the corrected matches and balls. Files are split at every comma and then repaired.
+"""
+
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,95 +15,183 @@ from starmart import tables
 from starmart.bronze.loads import DELIVERY_FILES, MATCH_FILES, FileKind, append_new_files
 from starmart.incremental.drops import receive_balls, receive_matches, replace_match_logs, upsert_matches
 from starmart.incremental.members import extend_match_dimensions
-from starmart.operators.dimensions import member_count
-from starmart.operators.keys import assign_keys
-from starmart.operators.merges import merge_rows, stored_rows_for
-from starmart.operators.relational import matching
-from starmart.schema import TEAM_ROLES
+from starmart.operators.dimensions import comparable, last_key
+from starmart.operators.merges import stored_rows_for
+from starmart.operators.relational import derive, group_totals, matching, union_all, unseen
+from starmart.quality.submissions import Gate, quarantine_refused, without_refused
 from starmart.session import concurrently
-from starmart.silver.deliveries import PLAYING_ORDER
+from starmart.silver.deliveries import clean_deliveries
 from starmart.silver.dimensions import TEAMS, top_up_award_winners, top_up_players
-from starmart.silver.facts import (
-    DELIVERY_FACT_COLUMNS,
-    DELIVERY_ROLES,
-    LAST_DELIVERY_ID,
-    MATCH_FACT_COLUMNS,
-    MATCH_ROLES,
-    RULES_USED,
-    with_keys,
-)
+from starmart.silver.facts import REFRESHED, RULES_USED, UNKEYED_TEAMS, revise_delivery_fact, revise_match_fact
+from starmart.silver.matches import clean_matches
 from starmart.silver.variants import STANDARD
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
-LANDED_MATCHES = replace(MATCH_FILES, table="bronze.landed_matches")
-LANDED_DELIVERIES = replace(DELIVERY_FILES, table="bronze.landed_deliveries")
+WITHDRAWN_DROPS = "audit.withdrawn_drops"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The way from one kind of landed file to its fact. `key` is the clean table's match id."""
 
+    landed: FileKind
+    clean: Callable[[DataFrame], DataFrame]
+    clean_table: str
+    key: str
+    fact_table: str
+    revise_fact: Callable[[Warehouse, DataFrame, DataFrame], None]
 
-def refresh_warehouse(warehouse: Warehouse, match_landing: str, delivery_landing: str) -> None:
-    """Apply the files not yet seen to the clean tables, dimensions and facts, as one change.
+    @property
+    def as_built(self) -> str:
+        """The clean table as the last build left it."""
+        return f"{self.clean_table}_as_built"
+
+
+MATCH_FEED = Feed(
+    replace(MATCH_FILES, table="bronze.landed_matches"),
+    partial(clean_matches, per=["file_id"]),
+    tables.MATCHES_CLEAN,
+    "id",
+    tables.FACT_MATCHES,
+    revise_match_fact,
+)
+BALL_FEED = Feed(
+    replace(DELIVERY_FILES, table="bronze.landed_deliveries"),
+    clean_deliveries,
+    tables.DELIVERIES_CLEAN,
+    "match_id",
+    tables.FACT_DELIVERIES,
+    revise_delivery_fact,
+)
+FEEDS = (MATCH_FEED, BALL_FEED)
 
-    No dimension key changes, no delivery id is used twice, and the marts come out as they would from
-    a rebuild of the corrected matches and balls. Files are split at every comma and then repaired.
+
+@dataclass(frozen=True)
+class _Revision:
+    """The distinct `match_ids` that changed in a feed's clean table, and the `rows` that they have now."""
+
+    feed: Feed
+    match_ids: DataFrame
+    rows: DataFrame
+
+
+def refresh_warehouse(
+    warehouse: Warehouse, match_landing: str, delivery_landing: str, gate: Gate | None = None
+) -> None:
+    """Apply the files not yet seen. For each match the highest file wins, those of the build included.
+
+    With a `gate`, the submissions that it refuses are quarantined whole and change nothing.
     """
-    if {**warehouse.note(RULES_USED, {}), "ignore_case": False} != asdict(STANDARD):
-        raise ValueError(f"only a warehouse built by the {STANDARD.name} rules, with ISO dates, can be refreshed")
+    _require_standard_rules(warehouse)
     with warehouse.atomic() as draft:
-        teams_before = member_count(draft, TEAMS)
+        landings = {MATCH_FEED.landed: match_landing, BALL_FEED.landed: delivery_landing}
+        appends = (partial(append_new_files, draft, kind, landing) for kind, landing in landings.items())
+        staged = dict(zip(landings, concurrently(draft.spark, *appends)))
+        if gate:
+            verdicts = gate.judge(warehouse, staged)
+            concurrently(draft.spark, *(partial(quarantine_refused, draft, *each, verdicts) for each in staged.items()))
+        if not draft.note(REFRESHED):
+            # A build starts from its own input, so everything that has ever landed is applied to it anew.
+            staged |= {kind: _landed_rows(draft, kind) for kind in staged if draft.has(kind.table)}
+            for feed in FEEDS:
+                draft.keep_as(feed.clean_table, feed.as_built)
+            draft.set_note(REFRESHED, True)
+
+        match_rows, ball_rows = (_admitted(draft, kind, rows) for kind, rows in staged.items())
         matches, balls = concurrently(
-            draft.spark, lambda: _merge_matches(draft, match_landing), lambda: _merge_balls(draft, delivery_landing)
-        )
-        top_up_award_winners(draft, matches)
-        new_teams = draft.read(TEAMS.table).where(f"team_id > {teams_before}")
-        concurrently(
             draft.spark,
-            lambda: _refresh_match_fact(draft, matches, new_teams),
-            lambda: _refresh_delivery_fact(draft, balls, new_teams),
+            lambda: upsert_matches(draft, receive_matches(draft, match_rows)).added,
+            lambda: replace_match_logs(draft, receive_balls(draft, ball_rows)).added,
+        )
+        _revise_star(
+            draft,
+            _Revision(MATCH_FEED, matches.selectExpr("id AS match_id"), matches),
+            _Revision(BALL_FEED, balls.select("match_id").distinct(), balls),
         )
 
 
-def _unapplied(warehouse: Warehouse, kind: FileKind, landing: str, clean_table: str) -> DataFrame:
-    """The staged rows of the new files, or of all landed files if a rebuild has replaced the clean table."""
-    new_rows = append_new_files(warehouse, kind, landing)
-    rebuilt = "file_id" not in warehouse.read(clean_table).columns
-    return warehouse.read(kind.table).select(new_rows.columns) if rebuilt and warehouse.has(kind.table) else new_rows
+def withdraw_drop(warehouse: Warehouse, file_id: int) -> None:
+    """Take the two landed files of a drop back out, and never apply them again. Dimensions keep their members.
+
+    Each match and each ball log that the drop supplies then comes from the highest remaining file, or else
+    from the build, or else disappears.
+    """
+    _require_standard_rules(warehouse)
+    of_drop = f"file_id = {int(file_id)}"
+    with warehouse.atomic() as draft:
+        if draft.has(WITHDRAWN_DROPS) and not draft.read(WITHDRAWN_DROPS).where(of_drop).isEmpty():
+            return
+        built = (draft.read(feed.as_built if draft.note(REFRESHED) else feed.clean_table) for feed in FEEDS)
+        if not union_all([rows.select("file_id") for rows in built]).where(of_drop).isEmpty():
+            raise ValueError(f"drop {file_id} is part of the build; build again without it")
+        draft.append(WITHDRAWN_DROPS, draft.spark.sql(f"SELECT bigint({int(file_id)}) AS file_id"))
+        if draft.note(REFRESHED):
+            restorations = (partial(_restore, draft, feed, of_drop) for feed in FEEDS)
+            _revise_star(draft, *concurrently(draft.spark, *restorations))
+
+
+def supplied_matches(warehouse: Warehouse) -> DataFrame:
+    """For each `source` and `match_id` of the facts: the `file_id` that supplies it, its rows and their total."""
+
+    def account(feed: Feed, control: str) -> DataFrame:
+        fact = warehouse.read(feed.fact_table)
+        stored = group_totals(fact, ["match_id"], row_count="count(*)", control_total=f"coalesce(sum({control}), 0)")
+        origins = group_totals(warehouse.read(feed.clean_table), [f"{feed.key} AS match_id"], file_id="max(file_id)")
+        return origins.join(stored, "match_id").selectExpr(f"'{feed.landed.name}' AS source", "*")
+
+    return account(MATCH_FEED, "result_margin").union(account(BALL_FEED, "total_runs"))
+
+
+def _require_standard_rules(warehouse: Warehouse) -> None:
+    if {**warehouse.note(RULES_USED, {}), "ignore_case": False} != asdict(STANDARD):
+        raise ValueError(f"only a warehouse built by the {STANDARD.name} rules, with ISO dates, can be refreshed")
+
+
+def _landed_rows(warehouse: Warehouse, kind: FileKind) -> DataFrame:
+    return warehouse.read(kind.table).select(*kind.columns, "file_id")
 
 
-def _merge_matches(warehouse: Warehouse, landing: str) -> DataFrame:
-    received = receive_matches(warehouse, _unapplied(warehouse, LANDED_MATCHES, landing, tables.MATCHES_CLEAN))
-    merged = upsert_matches(warehouse, received).added
-    extend_match_dimensions(warehouse, merged)
-    return merged
+def _admitted(warehouse: Warehouse, kind: FileKind, staged: DataFrame) -> DataFrame:
+    """The staged rows that were neither withdrawn nor refused."""
+    if warehouse.has(WITHDRAWN_DROPS):
+        staged = unseen(staged, warehouse.read(WITHDRAWN_DROPS), ["file_id"])
+    return without_refused(warehouse, kind, staged)
 
 
-def _merge_balls(warehouse: Warehouse, landing: str) -> DataFrame:
-    received = receive_balls(warehouse, _unapplied(warehouse, LANDED_DELIVERIES, landing, tables.DELIVERIES_CLEAN))
-    merged = replace_match_logs(warehouse, received).added
-    top_up_players(warehouse, merged)
-    return merged
+def _restore(warehouse: Warehouse, feed: Feed, of_drop: str) -> _Revision:
+    """Give the matches that a withdrawn drop supplies their newest remaining rows in the clean table."""
+    supplied = stage(warehouse.read(feed.clean_table).where(of_drop).select(feed.key).distinct())
+    versions = [warehouse.read(feed.as_built)]
+    if warehouse.has(feed.landed.table):
+        versions.append(feed.clean(_admitted(warehouse, feed.landed, _landed_rows(warehouse, feed.landed))))
+    remaining = stage(matching(union_all(versions), supplied, [feed.key]))
+    newest = matching(remaining, group_totals(remaining, [feed.key], file_id="max(file_id)"), [feed.key, "file_id"])
+    return _Revision(feed, supplied.toDF("match_id"), warehouse.append(feed.clean_table, newest, replacing=supplied))
 
 
-def _refresh_match_fact(warehouse: Warehouse, merged: DataFrame, new_teams: DataFrame) -> None:
-    clean = warehouse.read(tables.MATCHES_CLEAN).withColumnRenamed("id", "match_id")
-    stale = _stale_matches(clean, merged.selectExpr("id AS match_id"), ("toss_winner", "winner"), new_teams)
-    if not stale.isEmpty():
-        keyed = with_keys(warehouse, stored_rows_for(clean, stale, ["match_id"]), "match_id", MATCH_ROLES)
-        merge_rows(warehouse, tables.FACT_MATCHES, stale, ["match_id"], lambda _: keyed.select(*MATCH_FACT_COLUMNS))
+def _revise_star(warehouse: Warehouse, matches: _Revision, balls: _Revision) -> None:
+    """Add the members that the revised clean rows name, and carry the rows into the facts."""
 
+    def top_up() -> None:
+        top_up_players(warehouse, balls.rows)
+        top_up_award_winners(warehouse, matches.rows)
 
-def _refresh_delivery_fact(warehouse: Warehouse, merged: DataFrame, new_teams: DataFrame) -> None:
-    clean, last_id = warehouse.read(tables.DELIVERIES_CLEAN), warehouse.note(LAST_DELIVERY_ID)
-    stale = _stale_matches(clean, merged.select("match_id"), TEAM_ROLES, new_teams)
-    if not stale.isEmpty():
-        numbered = assign_keys(stored_rows_for(clean, stale, ["match_id"]), "delivery_id", PLAYING_ORDER, last_id + 1)
-        keyed = with_keys(warehouse, numbered, "delivery_id", DELIVERY_ROLES).select(*DELIVERY_FACT_COLUMNS)
-        merge_rows(warehouse, tables.FACT_DELIVERIES, stale, ["match_id"], lambda _: keyed)
-        warehouse.set_note(LAST_DELIVERY_ID, last_id + numbered.count())
+    teams_before = last_key(warehouse, TEAMS)
+    concurrently(warehouse.spark, top_up, lambda: extend_match_dimensions(warehouse, matches.rows))
+    newcomers = warehouse.read(TEAMS.table).where(f"{TEAMS.key} > {teams_before}")
+    new_teams = derive(newcomers, team=comparable(warehouse, TEAMS, [TEAMS.name]))
+    concurrently(warehouse.spark, *(partial(_revise_fact, warehouse, each, new_teams) for each in (matches, balls)))
 
 
-def _stale_matches(clean: DataFrame, merged: DataFrame, roles: tuple[str, ...], new_teams: DataFrame) -> DataFrame:
-    """The merged matches, and older ones that name a team which has only now become a member."""
-    mentions = clean.selectExpr("match_id", f"explode(array({', '.join(roles)})) AS team_name").distinct()
-    if not new_teams.isEmpty():
-        merged = merged.union(matching(mentions, new_teams, ["team_name"]).select("match_id"))
-    return stage(merged.distinct())
+def _revise_fact(warehouse: Warehouse, revision: _Revision, new_teams: DataFrame) -> None:
+    """Older matches are keyed again only if the list of unkeyed teams shows that they name a new member."""
+    feed, match_ids, rows = revision.feed, revision.match_ids, revision.rows
+    waiting = matching(warehouse.read(UNKEYED_TEAMS[feed.fact_table]), new_teams, ["team"]).select("match_id")
+    older = unseen(waiting.distinct(), match_ids, ["match_id"])
+    if not older.isEmpty():
+        older = stage(older)
+        match_ids = match_ids.union(older)
+        rows = rows.unionByName(stored_rows_for(warehouse.read(feed.clean_table), older.toDF(feed.key), [feed.key]))
+    if not match_ids.isEmpty():
+        feed.revise_fact(warehouse, match_ids, rows)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from starmart import tables
 from starmart.functions.measures import total
-from starmart.operators.relational import union_all
+from starmart.operators.relational import derive, union_all
 from starmart.silver.facts import DELIVERY_ROLES, MATCH_ROLES
-from starmart.storage.catalog import scan_table
 from starmart.storage.warehouse import Warehouse
 
 _CONTROL_COLUMNS = {
@@ -21,12 +20,19 @@ _CONTROL_COLUMNS = {
 _ROLES = {tables.FACT_MATCHES: MATCH_ROLES, tables.FACT_DELIVERIES: DELIVERY_ROLES}
 
 
+def mart_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows that the three views show now, in one table and without keys, for comparing two loads."""
+    rows = union_all([derive(warehouse.published(view), relation=f"'{view}'") for view in tables.GOLD])
+    names = ("relation", "player_name", "team_name", "match_year")
+    return rows.select(*names, *rows.drop("player_id", *names).columns)
+
+
 def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     """For each table and view: its rows, the sum of its main measure and its unresolved keys."""
 
     def summarize(relation: str) -> DataFrame:
         keys = [f"{role}_id" for roles in _ROLES.get(relation, {}).values() for role in roles]
-        return scan_table(warehouse, relation).selectExpr(
+        return warehouse.published(relation).selectExpr(
             f"'{relation}' AS relation",
             "count(*) AS row_count",
             f"{total(_CONTROL_COLUMNS.get(relation, '0'))} AS control_total",

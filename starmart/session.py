@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,6 +25,10 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.starmart.broadcastBytes", 64 * 1024 * 1024)
 # The most rows of one group that a single task is given, in windows and when files are laid out.
 GROUP_ROWS = Setting("spark.starmart.groupRows", 500_000)
+# The number of loads beyond which a table's newest ones are gathered into one.
+TABLE_LOADS = Setting("spark.starmart.tableLoads", 12)
+# The most landed files in one batch of a stream. A backlog is worked off in several batches.
+BATCH_FILES = Setting("spark.starmart.batchFiles", 256)
 
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +59,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -7,6 +7,7 @@ from starmart.functions.parsing import evaluated_once, id_or_null, integer_or_nu
 from starmart.functions.text import MISSING, fill_label, known
 from starmart.operators.keys import in_total_order
 from starmart.schema import DELIVERY_COLUMNS, POSITION
+from starmart.sources.delimited import with_file_id
 from starmart.storage.warehouse import Warehouse
 
 # By position and then by everything else, so that only identical balls tie.
@@ -34,7 +35,7 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def store_clean_deliveries(warehouse: Warehouse, raw: DataFrame, in_playing_order: bool = True) -> DataFrame:
-    """Replace the clean balls.
+    """Replace the clean balls, each with the `file_id` that it came from.
 
     Storing them in playing order costs one shuffle. In return the delivery fact is numbered without
     any, its ids do not depend on the order of the input, and each match lies in few files.
@@ -42,7 +43,7 @@ def store_clean_deliveries(warehouse: Warehouse, raw: DataFrame, in_playing_orde
     balls = clean_deliveries(raw)
     if in_playing_order:
         balls = in_total_order(balls, PLAYING_ORDER)
-    return warehouse.replace(tables.DELIVERIES_CLEAN, balls)
+    return warehouse.replace(tables.DELIVERIES_CLEAN, with_file_id(balls))
 
 
 def appearances(balls: DataFrame) -> DataFrame:

@@ -1,25 +1,30 @@
 """The match and delivery facts: clean rows with dimension keys in place of names."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart import tables
 from starmart.functions.text import known
 from starmart.operators.constraints import measure, measure_numbered, not_null, require_none, unique, within_keys
-from starmart.operators.dimensions import Dimension, comparable, key_lookup, member_count, member_lookup
-from starmart.operators.keys import number_stored_rows
+from starmart.operators.dimensions import Dimension, comparable, key_lookup, last_key, member_lookup
+from starmart.operators.keys import in_total_order, number_stored_rows
 from starmart.operators.lookups import lookup_roles
+from starmart.operators.relational import derive, unseen
 from starmart.schema import DELIVERY_COLUMNS, PLAYER_ROLES, TEAM_ROLES
 from starmart.session import concurrently
-from starmart.silver.deliveries import clean_deliveries
+from starmart.silver.deliveries import PLAYING_ORDER
 from starmart.silver.dimensions import PLAYERS, TEAMS, UMPIRES, VENUES, venue_city
 from starmart.silver.variants import STANDARD, Variant
+from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 # The columns that name a member of each dimension. The key for a role `x` is stored as `x_id`.
 Roles = Mapping[Dimension, Sequence[str]]
+# Stores rows in a table, as all of it or in place of some matches, and returns them as stored.
+Write = Callable[[str, DataFrame], DataFrame]
 
 MATCH_ROLES: Roles = {
     VENUES: ("venue",),
@@ -55,9 +60,13 @@ DELIVERY_FACT_COLUMNS = (
     *(f"{column}_id" if column in (*TEAM_ROLES, *PLAYER_ROLES) else column for column in DELIVERY_COLUMNS),
 )
 
+# The matches in which a fact names a team that has no key, to be keyed if that team becomes a member.
+UNKEYED_TEAMS = {tables.FACT_MATCHES: "audit.unkeyed_match_teams", tables.FACT_DELIVERIES: "audit.unkeyed_ball_teams"}
+
 # Warehouse notes for whoever adds to the facts later.
 RULES_USED = "silver variant"
 LAST_DELIVERY_ID = "last delivery id"
+REFRESHED = "refreshed since the last build"
 
 
 def with_keys(
@@ -80,42 +89,32 @@ def with_members(warehouse: Warehouse, fact: DataFrame, row_id: str, roles: Role
     return fact
 
 
-def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> DataFrame:
+def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> None:
     """Replace the match fact, from the stored clean matches and dimensions."""
     with warehouse.atomic() as draft:
-        matches = draft.read(tables.MATCHES_CLEAN).withColumnRenamed("id", "match_id")
-        keyed = with_keys(draft, matches, "match_id", MATCH_ROLES, variant)
-        stored = draft.replace(tables.FACT_MATCHES, keyed.selectExpr(*MATCH_FACT_COLUMNS))
-        rules = {"null_ids": not_null("match_id"), "repeated_ids": unique("match_id")}
-        require_none(tables.FACT_MATCHES, measure(stored, {**rules, **_orphan_rules(draft, MATCH_ROLES)}))
+        _load_matches(draft, draft.read(tables.MATCHES_CLEAN), draft.replace, variant)
         draft.set_note(RULES_USED, asdict(variant))
-    return stored
+        draft.set_note(REFRESHED, False)
 
 
-def store_delivery_fact(
-    warehouse: Warehouse, variant: Variant = STANDARD, staged: DataFrame | None = None
-) -> DataFrame:
-    """Replace the delivery fact, numbering the balls in stored order. Top up the players first.
+def store_delivery_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> None:
+    """Replace the delivery fact, numbering the clean balls in stored order. Top up the players first."""
+    with warehouse.atomic() as draft:
+        draft.set_note(LAST_DELIVERY_ID, 0)
+        _load_deliveries(draft, draft.read(tables.DELIVERIES_CLEAN), draft.replace, variant)
 
-    The balls are the stored clean ones, unless `staged` gives a Parquet scan to clean on the way.
-    """
+
+def revise_match_fact(warehouse: Warehouse, match_ids: DataFrame, matches: DataFrame) -> None:
+    """Let clean matches replace the fact's rows for the distinct `match_ids`. An id without a match is removed."""
     with warehouse.atomic() as draft:
-        source = draft.read(tables.DELIVERIES_CLEAN) if staged is None else staged
-        numbered, expected = concurrently(draft.spark, lambda: number_stored_rows(source, "delivery_id"), source.count)
-        balls = numbered if staged is None else clean_deliveries(numbered)
-        keyed = with_keys(draft, balls, "delivery_id", DELIVERY_ROLES, variant)
-        stored = draft.replace(tables.FACT_DELIVERIES, keyed.selectExpr(*DELIVERY_FACT_COLUMNS))
-        rules = {
-            "row_count": "count(*)",
-            "null_ids": not_null("delivery_id"),
-            "stray_ids": within_keys("delivery_id", expected),
-            **_orphan_rules(draft, DELIVERY_ROLES),
-        }
-        found = measure_numbered(stored, "delivery_id", rules)
-        found["rows_gained_or_lost"] = abs(found.pop("row_count") - expected)
-        require_none(tables.FACT_DELIVERIES, found)
-        draft.set_note(LAST_DELIVERY_ID, expected)
-    return stored
+        _load_matches(draft, matches, partial(draft.append, replacing=match_ids), STANDARD)
+
+
+def revise_delivery_fact(warehouse: Warehouse, match_ids: DataFrame, balls: DataFrame) -> None:
+    """Let clean balls replace the fact's rows for the distinct `match_ids`, under ids that were never used."""
+    with warehouse.atomic() as draft:
+        in_order = stage(in_total_order(balls, PLAYING_ORDER))
+        _load_deliveries(draft, in_order, partial(draft.append, replacing=match_ids), STANDARD)
 
 
 def named_match_fact(warehouse: Warehouse) -> DataFrame:
@@ -130,9 +129,58 @@ def named_delivery_fact(warehouse: Warehouse) -> DataFrame:
     return with_members(warehouse, warehouse.read(tables.FACT_DELIVERIES), "delivery_id", DELIVERY_ROLES)
 
 
+def _load_matches(draft: Warehouse, clean: DataFrame, write: Write, variant: Variant) -> None:
+    matches = clean.withColumnRenamed("id", "match_id")
+    keyed = with_keys(draft, matches, "match_id", MATCH_ROLES, variant).selectExpr(*MATCH_FACT_COLUMNS)
+    stored, expected, _ = concurrently(
+        draft.spark,
+        lambda: write(tables.FACT_MATCHES, keyed),
+        matches.count,
+        lambda: write(UNKEYED_TEAMS[tables.FACT_MATCHES], _unkeyed_teams(draft, matches, MATCH_ROLES)),
+    )
+    rules = {
+        "null_ids": not_null("match_id"),
+        "repeated_ids": unique("match_id"),
+        "rows_gained_or_lost": f"abs(count(*) - {expected})",
+    }
+    require_none(tables.FACT_MATCHES, measure(stored, {**rules, **_orphan_rules(draft, MATCH_ROLES)}))
+
+
+def _load_deliveries(draft: Warehouse, scan: DataFrame, write: Write, variant: Variant) -> None:
+    """Number a Parquet scan of clean balls onwards from the last id, then key, store and check them."""
+    last_id = draft.note(LAST_DELIVERY_ID)
+
+    def store() -> DataFrame:
+        numbered = number_stored_rows(scan, "delivery_id", last_id + 1)
+        keyed = with_keys(draft, numbered, "delivery_id", DELIVERY_ROLES, variant)
+        return write(tables.FACT_DELIVERIES, keyed.selectExpr(*DELIVERY_FACT_COLUMNS))
+
+    unkeyed = partial(write, UNKEYED_TEAMS[tables.FACT_DELIVERIES], _unkeyed_teams(draft, scan, DELIVERY_ROLES))
+    stored, expected, _ = concurrently(draft.spark, store, scan.count, unkeyed)
+    rules = {
+        "row_count": "count(*)",
+        "null_ids": not_null("delivery_id"),
+        "stray_ids": within_keys(f"delivery_id - {last_id}", expected),
+        **_orphan_rules(draft, DELIVERY_ROLES),
+    }
+    found = measure_numbered(stored, "delivery_id", rules)
+    found["rows_gained_or_lost"] = abs(found.pop("row_count") - expected)
+    require_none(tables.FACT_DELIVERIES, found)
+    draft.set_note(LAST_DELIVERY_ID, last_id + expected)
+
+
+def _unkeyed_teams(warehouse: Warehouse, rows: DataFrame, roles: Roles) -> DataFrame:
+    """Each `match_id` with every known `team` that it names and that is no member, as it would be looked up."""
+    team = comparable(warehouse, TEAMS, [TEAMS.name])
+    line_ups = rows.select("match_id", *roles[TEAMS]).distinct()
+    named = derive(line_ups, team_name=f"explode(array_distinct(array({', '.join(roles[TEAMS])})))")
+    mentions = named.where(known(TEAMS.name)).selectExpr("match_id", f"{team} AS team")
+    return unseen(mentions, derive(warehouse.read(TEAMS.table), team=team), ["team"])
+
+
 def _orphan_rules(warehouse: Warehouse, roles: Roles) -> dict[str, str]:
     return {
-        f"orphan_{column}_ids": within_keys(f"{column}_id", member_count(warehouse, dimension))
+        f"orphan_{column}_ids": within_keys(f"{column}_id", last_key(warehouse, dimension))
         for dimension, columns in roles.items()
         for column in columns
     }

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.inputs import Inputs
-from starmart.operators.dimensions import Dimension, member_count
+from starmart.operators.dimensions import Dimension, last_key
 from starmart.operators.relational import derive, union_all
 from starmart.operators.repair import repair_by_surplus, repair_shift
+from starmart.session import concurrently
 from starmart.silver import dimensions, facts, star
 from starmart.silver.deliveries import store_clean_deliveries
 from starmart.silver.dimensions import DIMENSIONS, PLAYERS, TEAMS, UMPIRES, VENUES
 from starmart.silver.matches import VENUE_SHIFT, store_clean_matches
 from starmart.silver.variants import MODULAR, MONOLITHIC, STANDARD, Variant
+from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
 
@@ -26,18 +28,19 @@ def matches_surplus_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_matches_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one repaired, trimmed and typed row per match; rows without a usable id are quarantined."""
-    return store_clean_matches(Warehouse.temporary(spark), Inputs(spark, data_dir).raw_matches())
+    return store_clean_matches(Warehouse.temporary(spark), Inputs(spark, data_dir).raw_matches()).drop("file_id")
 
 
 def monolithic_matches_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the matches by the monolithic rules: untrimmed text, strict dates, season from the date."""
-    return store_clean_matches(Warehouse.temporary(spark), Inputs(spark, data_dir).raw_matches(), MONOLITHIC)
+    raw = Inputs(spark, data_dir).raw_matches()
+    return store_clean_matches(Warehouse.temporary(spark), raw, MONOLITHIC).drop("file_id")
 
 
 def silver_deliveries_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every staged ball trimmed and typed, with the wicket flag as 0 or 1."""
     raw = Inputs(spark, data_dir).raw_deliveries()
-    return store_clean_deliveries(Warehouse.temporary(spark), raw, in_playing_order=False)
+    return store_clean_deliveries(Warehouse.temporary(spark), raw, in_playing_order=False).drop("file_id")
 
 
 def silver_dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def silver_players_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the players who appear only in the ball logs, leaving every existing key as it is."""
     inputs = Inputs(spark, data_dir)
     warehouse = _store_one(inputs, PLAYERS)
-    before = member_count(warehouse, PLAYERS)
+    before = last_key(warehouse, PLAYERS)
     dimensions.top_up_players(warehouse, inputs.balls())
     return derive(warehouse.read(PLAYERS.table), added=f"player_id > {before}")
 
@@ -105,7 +108,13 @@ def monolithic_fact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the numbered ball-by-ball fact with team and player keys, and show the member behind each."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    star.store_star(warehouse, inputs.raw_matches(), inputs.raw_deliveries(), inputs.player_names())
+
+    def teams_and_players() -> None:
+        matches = stage(inputs.matches().select("team1", "team2", "player_of_match"))
+        dimensions.store_dimensions(warehouse, matches, inputs.player_names(), dimensions=[TEAMS, PLAYERS])
+
+    concurrently(spark, lambda: store_clean_deliveries(warehouse, inputs.raw_deliveries()), teams_and_players)
+    star.run_together(warehouse, star.delivery_fact_stages(STANDARD))
     return facts.named_delivery_fact(warehouse)
 
 

@@ -21,6 +21,7 @@ from starmart.operators.repair import ShiftRule, apply_shifts, count_shifts
 from starmart.schema import MATCH_COLUMNS
 from starmart.session import concurrently
 from starmart.silver.variants import STANDARD, Variant
+from starmart.sources.delimited import with_file_id
 from starmart.storage.warehouse import Warehouse
 
 # Commas in the venue push later values to the right, which shows as text in the margin.
@@ -52,18 +53,20 @@ def cleaning_rules(variant: Variant = STANDARD) -> dict[str, str]:
 
 
 def choose_versions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One staged row per integer id: the one that needs most `shifts`, then the smallest as text."""
+    """One staged row per integer id: the one that needs most `shifts`, then the smallest as text, then the newest."""
     identified = derive(count_shifts(raw, VENUE_SHIFT), _id=evaluated_once(MATCH_ID)).where("_id IS NOT NULL")
-    return keep_last_version(identified, ["_id", *per], "shifts", MATCH_COLUMNS).drop("_id")
+    ties = [*MATCH_COLUMNS, *(f"{column} DESC" for column in _origin(raw))]
+    return keep_last_version(identified, ["_id", *per], "shifts", ties).drop("_id")
 
 
 def clean_matches(raw: DataFrame, variant: Variant = STANDARD, per: Sequence[str] = ()) -> DataFrame:
-    """Deduplicate, repair and type staged matches. With `per`, each such group is cleaned on its own."""
+    """Deduplicate, repair and type staged matches, keeping any `file_id`. Each group of `per` is cleaned alone."""
     chosen = choose_versions(raw, per)
     if variant.refuse_bad_dates:
         chosen = chosen.where(f"NOT {has_bad_date(variant)}")
     rules = {**cleaning_rules(variant), "id": evaluated_once(MATCH_ID)}
-    return apply_shifts(chosen, VENUE_SHIFT).selectExpr(*(f"{rule} AS {name}" for name, rule in rules.items()), *per)
+    columns = (f"{rule} AS {name}" for name, rule in rules.items())
+    return apply_shifts(chosen, VENUE_SHIFT).selectExpr(*columns, *_origin(raw))
 
 
 def has_bad_date(variant: Variant) -> str:
@@ -95,7 +98,7 @@ def id_violations(raw: DataFrame) -> DataFrame:
 def store_clean_matches(
     warehouse: Warehouse, raw: DataFrame, variant: Variant = STANDARD, strict: bool = False
 ) -> DataFrame:
-    """Replace the clean matches and their quarantine.
+    """Replace the clean matches, each with the `file_id` that it came from, and their quarantine.
 
     In `strict` mode a row that would be quarantined, or a clashing id, fails the load instead.
     """
@@ -106,7 +109,7 @@ def store_clean_matches(
     with warehouse.atomic() as draft:
         stored, _ = concurrently(
             warehouse.spark,
-            lambda: draft.replace(tables.MATCHES_CLEAN, clean_matches(raw, variant)),
+            lambda: draft.replace(tables.MATCHES_CLEAN, with_file_id(clean_matches(raw, variant))),
             lambda: draft.replace(tables.REJECTED_MATCHES, rejected),
         )
         require_none(tables.MATCHES_CLEAN, measure(stored, {"null_ids": not_null("id"), "repeated_ids": unique("id")}))
@@ -122,3 +125,7 @@ def match_calendar(matches: DataFrame) -> DataFrame:
 def match_sides(matches: DataFrame) -> DataFrame:
     """Each clean match once for every known `team_name` in it; a team on both sides plays once."""
     return derive(matches, team_name="explode(array_distinct(array(team1, team2)))").where(known("team_name"))
+
+
+def _origin(raw: DataFrame) -> list[str]:
+    return [column for column in raw.columns if column == "file_id"]

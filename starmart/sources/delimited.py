@@ -4,34 +4,49 @@ Spark's CSV reader drops surplus fields, which the shift repair needs, as well a
 tabs. So files are read as plain lines, in parallel splits, and cut into a declared list of columns.
 
 A file's `file_id` says which drop it belongs to. It is taken from a folder `file_id=7` or else from
-the number that ends its name, as in `matches_7.csv`. A large file may lie in folders `part=0`,
-`part=1` and so on, of which only the first starts with the header.
+the number or date that ends its name: `matches_7.csv` is 7 and `matches_2024-05-01.csv` is 20240501.
+A large file may lie in folders `part=0`, `part=1` and so on, of which only the first has the header.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import lru_cache
 from urllib.parse import unquote
+from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.relational import derive
 
 _QUOTABLE_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_READER_SETTINGS = ("spark.sql.files.", "fs.")
+_NEVER_PACK_SPLITS = {"spark.sql.files.openCostInBytes": "64g", "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
 
 
 def file_id_of(path: str) -> str:
     """The id of the file at a path, or null if the path holds none."""
     from_folder = f"substring_index(substring_index({path}, '/file_id=', -1), '/', 1)"
-    from_name = rf"nullif(regexp_extract(substring_index({path}, '/', -1), r'([0-9]+)(?:\.|\z)'), '')"
+    ending = r"([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]+)(?:\.|\z)"
+    from_name = f"nullif(replace(regexp_extract(substring_index({path}, '/', -1), r'{ending}'), '-'), '')"
     return f"try_cast(if(contains({path}, '/file_id='), {from_folder}, {from_name}) AS bigint)"
 
 
+def no_rows(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+    """An empty staging table."""
+    return spark.range(0).selectExpr(*(f"string(NULL) AS {column}" for column in columns))
+
+
+def with_file_id(rows: DataFrame) -> DataFrame:
+    """The rows with a `file_id`. It is null, which counts as older than any file, if they came from none."""
+    return rows if "file_id" in rows.columns else derive(rows, file_id="bigint(NULL)")
+
+
 def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `path` and `file_id` of every file at a location. No file is opened."""
+    """The `path` and `file_id` of every file at a location. A folder `file_id=7` is one file, and none is opened."""
     paths = [unquote(uri) for uri in spark.read.text(location, recursiveFileLookup=True).inputFiles()]
-    return derive(spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})), file_id=file_id_of("path"))
+    parts = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    whole = "regexp_replace(path, '^(.*/file_id=[^/]*)/.*', '$1')"
+    return derive(parts, path=whole, file_id=file_id_of("path")).distinct()
 
 
 def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
@@ -39,12 +54,9 @@ def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
 
     A file's first line is its header. Lines of only spaces and a final carriage return are not data.
     """
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "value", "_metadata.file_path AS file_path", "_metadata.file_block_start AS split_start"
-    )
     header = "opens_split AND split_start = 0 AND file_path NOT RLIKE '/part=0*[1-9][0-9]*/[^/]+$'"
     return (
-        text.withColumn("opens_split", _differs_from_previous_row(F.xxhash64("file_path", "split_start")))
+        _read_splits(spark, location)
         .where(f"NOT ({header})")
         .selectExpr(
             f"{file_id_of('file_path')} AS file_id",
@@ -75,28 +87,40 @@ def well_formed(columns: Sequence[str]) -> str:
 
 
 def split_quoted_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut well-formed lines into text columns, taking off enclosing quotes. An empty field is null."""
+    """Cut well-formed lines into text columns, without enclosing quotes, keeping `file_id`. An empty field is null."""
 
     def unquoted(field: str) -> str:
         inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
         return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
 
-    fields = lines.selectExpr(f"regexp_extract_all(line || ',', r'({_QUOTABLE_FIELD}),') AS fields")
-    return fields.selectExpr(*(f"{unquoted(f'get(fields, {n})')} AS {column}" for n, column in enumerate(columns)))
+    fields = lines.selectExpr("file_id", f"regexp_extract_all(line || ',', r'({_QUOTABLE_FIELD}),') AS fields")
+    values = (f"{unquoted(f'get(fields, {place})')} AS {column}" for place, column in enumerate(columns))
+    return fields.selectExpr(*values, "file_id")
 
 
-def _differs_from_previous_row(value: Column) -> Column:
-    """True where a number differs from that in the row before it, in the order a task reads them.
+def _read_splits(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Lines with their `file_path` and `split_start`, and whether each `opens_split`.
 
-    `lag` would shuffle every line to find this out. Only the number goes to Python, not the line.
+    Every split is read as a partition of its own, so its first line is the partition's first row. That takes
+    a setting which the caller's other scans should not get, so the scan is made in a session beside it.
     """
-
-    @F.arrow_udf("boolean")
-    def differs_from_previous_row(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last = pa.nulls(1, pa.int64())
-        for batch in batches:
-            extended = pa.concat_arrays([last, batch])
-            last = extended[-1:]
-            yield pc.not_equal(batch, extended[:-1]).fill_null(True)
-
-    return differs_from_previous_row.asNondeterministic()(value)
+    settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(_READER_SETTINGS)}
+    reader = _session_beside(spark, **{**settings, **_NEVER_PACK_SPLITS}).read
+    view = f"lines_{uuid4().hex}"
+    reader.text(location, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value",
+        "_metadata.file_path AS file_path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33) AS opens_split",
+    ).createGlobalTempView(view)
+    lines = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
+    spark.catalog.dropGlobalTempView(view)
+    return lines
+
+
+@lru_cache(maxsize=8)
+def _session_beside(spark: SparkSession, **settings: str) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

@@ -1,52 +1,68 @@
-"""Showing a warehouse to SQL clients: one catalog schema per layer, external tables and views."""
-
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
-
-from starmart.storage.warehouse import Warehouse
-
-
-def catalog_name(warehouse: Warehouse, relation: str) -> str:
-    """The name under which SQL clients find a `layer.table`."""
-    return f"{warehouse.prefix}{relation}"
-
-
-def scan_table(warehouse: Warehouse, relation: str) -> DataFrame:
-    """Read a published table or view of any layer, as a SQL client sees it."""
-    return warehouse.spark.table(catalog_name(warehouse, relation))
-
-
-def publish_tables(warehouse: Warehouse, tables: Iterable[str]) -> None:
-    """Point catalog tables at the current data. Views over them follow without being redefined.
-
-    A catalog table has one location, so a table that was appended to or merged into is compacted first.
-    All such writing is done before the first table is switched.
-    """
-    spark, tables = warehouse.spark, list(tables)
-    for table in tables:
-        if warehouse.location(table) is None:
-            warehouse.compact(table)
-    _create_layers(warehouse, tables)
-    for table in tables:
-        name, location = catalog_name(warehouse, table), _literal(warehouse.location(table))
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            columns = warehouse.read(table).schema.toDDL()
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
-
-
-def publish_view(warehouse: Warehouse, view: str, query: str) -> None:
-    """Create or replace a named view, which is computed from the published tables on every read."""
-    _create_layers(warehouse, [view])
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(warehouse, view)} AS {query}")
-
-
-def _create_layers(warehouse: Warehouse, relations: list[str]) -> None:
-    for layer in sorted({relation.partition(".")[0] for relation in relations}):
-        location = _literal(f"{warehouse.root}/_catalog/{layer}")
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog_name(warehouse, layer)} LOCATION {location}")
+"""Showing a warehouse to SQL clients as views over its current folders, one catalog schema per layer.
+
+A catalog changes one view per statement, but a load changes many tables. So each view that is about to
+change first learns both its old and its new definition, and chooses between them by a one-row view that
+holds the edition on show. One statement then switches them all. Wherever a stop falls, readers see either
+every table and mart of the old edition or every one of the new.
+"""
+
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from starmart.session import concurrently
+
+# The SQL of each `layer.relation`.
+Definitions = Mapping[str, str]
+
+_EDITION = "audit.published_edition"
+
+
+class Catalog:
+    """The catalog entries of the warehouse at `root`. `prefix` starts the names of its schemas."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str):
+        self._spark, self._root, self._prefix = spark, root, prefix
+        self._shown: int | None = None
+
+    def show(self, edition: int, definitions_of: Callable[[int], Definitions]) -> None:
+        """Bring the views to an edition, from whichever one they show now."""
+        if edition == self._shown:
+            return
+        marker, new = self._prefix + _EDITION, definitions_of(edition)
+        for layer in sorted({relation.partition(".")[0] for relation in (*new, _EDITION)}):
+            location = _literal(f"{self._root}/_catalog/{layer}")
+            self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._prefix}{layer} LOCATION {location}")
+        if not self._spark.catalog.tableExists(marker):
+            self._define(new)
+            self._mark(edition)
+        elif (shown := self._spark.table(marker).first()).root != self._root:
+            raise ValueError(f"the catalog shows {shown.root} under this prefix; give {self._root} another")
+        elif shown.edition != edition:
+            self._switch(edition, definitions_of(shown.edition), new)
+        self._shown = edition
+
+    def _switch(self, edition: int, old: Definitions, new: Definitions) -> None:
+        changed = {relation: query for relation, query in new.items() if query != old.get(relation)}
+        switched = f"(SELECT edition FROM {self._prefix}{_EDITION}) >= {edition}"
+        both = f"SELECT * FROM ({{}}) WHERE NOT {switched} UNION ALL SELECT * FROM ({{}}) WHERE {switched}"
+        self._define({name: both.format(old[name], query) if name in old else query for name, query in changed.items()})
+        self._mark(edition)
+        self._define(changed)
+
+    def _mark(self, edition: int) -> None:
+        self._define({_EDITION: f"SELECT {edition}L AS edition, {_literal(self._root)} AS root"})
+
+    def _define(self, definitions: Definitions) -> None:
+        def define(name: str, query: str) -> None:
+            # CREATE OR REPLACE would leave a moment in which there is no view.
+            self._execute(f"{'ALTER' if self._spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+        concurrently(self._spark, *(partial(define, self._prefix + name, query) for name, query in definitions.items()))
+
+    def _execute(self, statement: str) -> None:
+        self._spark.sql(statement)
 
 
 def _literal(text: str) -> str:

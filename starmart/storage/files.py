@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,16 +28,33 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return [f"{folder}/{name}" for name in sorted(names) if not name.startswith(("_", "."))]
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, label: str) -> str:
-        """Make a new, uniquely named folder that is removed when the application ends."""
+    def make_unique_folder(self, parent: str, label: str) -> str:
         folder = f"{parent}/{label}-{uuid4().hex}"
         self.make_folder(folder)
+        return folder
+
+    def make_temporary_folder(self, parent: str, label: str) -> str:
+        """Make a new folder that is removed when the application ends."""
+        folder = self.make_unique_folder(parent, label)
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def short_lived_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a new folder that is removed when the block ends."""
+        folder = self.make_unique_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, never replacing what is already there."""
         if self.exists(target):

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from starmart.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -22,11 +27,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder. It lasts until the application ends."""
+    """A new, empty folder in the shared folder. It lasts until its `scratch_scope` or the application ends."""
+    if scope := _SCOPE.get():
+        return Files(spark, scope).make_unique_folder(scope, label)
     parent = shared_folder(spark)
     return Files(spark, parent).make_temporary_folder(parent, label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever the block stages when it ends, so that a long-running job does not pile up scratch files."""
+    parent = shared_folder(spark)
+    with Files(spark, parent).short_lived_folder(parent, "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them as scratch Parquet.
 

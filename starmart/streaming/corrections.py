@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.merges import stored_rows_for
-from starmart.operators.relational import group_totals, with_values
+from starmart.operators.relational import derive, group_totals, with_values
 from starmart.schema import POSITION
 from starmart.session import concurrently
 from starmart.storage.warehouse import Warehouse
@@ -51,7 +51,7 @@ def follow_live_tables(
 
 def _accept(warehouse: Warehouse, log: str, events: DataFrame) -> DataFrame:
     """Log the events that become current, each beside the one it displaces. The log is only appended to."""
-    warehouse.declare(log, events)
+    warehouse.declare(log, derive(events, displaced="event"))
     history = stored_rows_for(warehouse.read(log), events.select("match_id").distinct(), ["match_id"])
     rivals = history.selectExpr(*POSITION, "event", "true AS logged").union(events.selectExpr("*", "false"))
     winners = group_totals(rivals, POSITION, event="max(event)", displaced="max(event) FILTER (WHERE logged)")

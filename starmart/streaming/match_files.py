@@ -10,8 +10,9 @@ from starmart.operators.merges import merge_rows
 from starmart.operators.relational import derive, group_totals
 from starmart.schema import MATCH_COLUMNS
 from starmart.silver.matches import clean_matches
+from starmart.sources.delimited import no_rows
 from starmart.storage.warehouse import Warehouse
-from starmart.streaming.runner import ANY_FILE_AGE, follow
+from starmart.streaming.runner import follow, landing_reader
 
 LIVE_MATCHES = "live.matches_clean"
 
@@ -24,9 +25,9 @@ def follow_match_files(warehouse: Warehouse, landing: str, every: str | None = N
     The stream itself only discovers files. Their lines are read in parallel like those of any load.
     """
     spark = warehouse.spark
-    no_rows = spark.range(0).selectExpr(*(f"string(NULL) AS {column}" for column in MATCH_COLUMNS))
-    warehouse.declare(LIVE_MATCHES, derive(clean_matches(no_rows), file_id="0L", versions="0L"))
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    no_matches = clean_matches(no_rows(spark, MATCH_COLUMNS))
+    warehouse.declare(LIVE_MATCHES, derive(no_matches, file_id="0L", versions="0L"))
+    reader = landing_reader(spark).options(recursiveFileLookup=True)
     files = reader.load(landing, "binaryFile", _LISTING_SCHEMA).select("_metadata.file_path")
     return follow(warehouse, LIVE_MATCHES, files, _merge_files, every)
 

@@ -8,22 +8,29 @@ Spark's state store, where it would grow for ever.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starmart.schema import FEED_SCHEMA
+from starmart.session import BATCH_FILES
 from starmart.silver.deliveries import clean_deliveries
 from starmart.storage.files import Files
+from starmart.storage.scratch import scratch_scope
 from starmart.storage.warehouse import Warehouse
 
 Update = Callable[[Warehouse, DataFrame], None]
 
 # By default a file source ignores files that were written a week before the newest one it has seen.
-ANY_FILE_AGE = "36500d"
+_ANY_FILE_AGE = "36500d"
+
+
+def landing_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files of any age, which takes a backlog in batches of bounded size."""
+    return spark.readStream.options(maxFileAge=_ANY_FILE_AGE, maxFilesPerTrigger=BATCH_FILES.get(spark))
 
 
 def read_feed(spark: SparkSession, landing: str) -> DataFrame:
     """The live ball feed, cleaned, as a stream of the Parquet files that land in a folder."""
-    return clean_deliveries(spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", ANY_FILE_AGE).parquet(landing))
+    return clean_deliveries(landing_reader(spark).schema(FEED_SCHEMA).parquet(landing))
 
 
 def follow(warehouse: Warehouse, name: str, source: DataFrame, update: Update, every: str | None) -> StreamingQuery:
@@ -38,7 +45,7 @@ def follow(warehouse: Warehouse, name: str, source: DataFrame, update: Update, e
         raise FileNotFoundError(f"{checkpoints} is gone, so new batches could not be told from applied ones")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.atomic() as draft:
+        with scratch_scope(warehouse.spark), warehouse.atomic() as draft:
             if number > draft.note(progress, -1):
                 update(draft, batch)
                 draft.set_note(progress, number)

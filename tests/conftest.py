@@ -3,7 +3,7 @@ from uuid import uuid4
 
 import pytest
 
-from starmart.session import BROADCAST_BYTES, GROUP_ROWS, get_session
+from starmart.session import BROADCAST_BYTES, GROUP_ROWS, TABLE_LOADS, get_session
 from starmart.storage.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.rows import write_tables
@@ -12,6 +12,7 @@ from tests.rows import write_tables
 TIGHT_LIMITS = {
     BROADCAST_BYTES.name: "0",
     GROUP_ROWS.name: "7",
+    TABLE_LOADS.name: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

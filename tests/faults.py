@@ -1,9 +1,12 @@
 """Making a job stop at a chosen point."""
 
 from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
 
 import pytest
 
+from starmart.storage.catalog import Catalog
 from starmart.storage.warehouse import Warehouse
 
 
@@ -23,6 +26,31 @@ def crash_after_writing(table: str):
         yield
 
 
+@contextmanager
+def crash_after_catalog_statements(statements: int):
+    """Let only so many catalog statements through. Yields a list that gets those which were stopped."""
+    execute, numbers, stopped = Catalog._execute, count(), []
+
+    def execute_or_crash(self, statement):
+        if next(numbers) >= statements:
+            stopped.append(statement)
+            raise OSError("simulated crash")
+        execute(self, statement)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Catalog, "_execute", execute_or_crash)
+        try:
+            yield stopped
+        except OSError:
+            if not stopped:
+                raise
+
+
+def parquet_files(warehouse: Warehouse) -> set[Path]:
+    """Every data file that has ever been written to the warehouse."""
+    return set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new application would find it."""
     return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)

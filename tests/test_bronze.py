@@ -18,7 +18,7 @@ def test_no_line_is_lost_and_a_rerun_adds_none(warehouse, tmp_path):
     lines = ['1,"x, y",z', "", "   ", "\t", "short", ",NA, ", "a,b,c", "cr\rinside,,", "twice,,\r"]
     path = write_file(tmp_path / "in" / "Things.csv", "a,b,c", lines, ending="\r\n")
     loads.load_files(warehouse, KIND, path)
-    assert tuples(loads.load_files(warehouse, KIND, path)) == [
+    assert tuples(loads.load_files(warehouse, KIND, path), *KIND.columns) == [
         (None, "NA", " "),
         ("\t", None, None),
         ("1", '"x', ' y",z'),
@@ -35,7 +35,7 @@ def test_only_headers_are_skipped_however_files_are_split_or_packed(spark, tmp_p
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    session.conf.set("spark.sql.files.maxPartitionNum", "2")
     for file_id in range(1, 6):
         write_file(tmp_path / f"day_{file_id}.csv", "same line", ["same line"] * 7 * file_id)
     assert tuples(read_lines(session, str(tmp_path)).groupBy("file_id").count()) == [(n, 7 * n) for n in range(1, 6)]
@@ -60,7 +60,7 @@ def test_quoted_load_quarantines_malformed_lines_whole(warehouse, tmp_path):
     sound = ['"x, ""y""","",', '"' + 'long"",' * 20_000 + '",b, c']
     path = write_file(tmp_path / "in" / "things_3.csv", "a,b,c", malformed + sound)
     stored = loads.load_quoted_files(warehouse, KIND, path)
-    assert tuples(stored) == [('long",' * 20_000, "b", " c"), ('x, "y"', None, None)]
+    assert tuples(stored, *KIND.columns) == [('long",' * 20_000, "b", " c"), ('x, "y"', None, None)]
     assert tuples(warehouse.read(KIND.malformed_lines), "file_id", "line") == [(3, line) for line in malformed]
 
 
@@ -78,7 +78,18 @@ def test_each_landed_file_is_appended_once_even_after_a_stop(warehouse, tmp_path
     assert loads.append_new_files(reopened(warehouse), KIND, str(landing)).count() == 1
     assert loads.append_new_files(reopened(warehouse), KIND, str(landing)).count() == 0
     assert warehouse.read(KIND.table).count() == 5
-    assert tuples(warehouse.read(KIND.ledger).drop("source")) == [(1, 1, 0, 0), (2, 4, 1, 1), (3, 0, 0, 0)]
+    assert tuples(warehouse.read(KIND.ledger).drop("source", "path")) == [(1, 1, 0, 0), (2, 4, 1, 1), (3, 0, 0, 0)]
+
+
+def test_files_that_end_in_the_same_number_both_load_or_are_refused(warehouse, tmp_path):
+    for day in ("2024-05-01", "2024-06-01"):
+        write_file(tmp_path / "in" / f"things_{day}.csv", "a,b,c", ["1,2,3"])
+        loads.append_new_files(warehouse, KIND, str(tmp_path / "in"))
+    assert tuples(warehouse.read(KIND.table), "file_id") == [(20240501,), (20240601,)]
+
+    write_file(tmp_path / "in" / "others_20240601.csv", "a,b,c", ["4,5,6"])
+    with pytest.raises(ValueError, match="both claim to be file 20240601"):
+        loads.append_new_files(warehouse, KIND, str(tmp_path / "in"))
 
 
 def test_incremental_loads_refuse_what_they_cannot_account_for(spark, warehouse, tmp_path):

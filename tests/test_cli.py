@@ -13,12 +13,14 @@ def test_build_refresh_publish_and_go_live(spark, warehouse, tmp_path, messy_dir
 
     matches = write_file(tmp_path / "drop" / "matches_1.csv", MATCH_HEADER, [match(id=5)])
     balls = write_file(tmp_path / "drop" / "balls_1.csv", BALL_HEADER, [ball(6, match_id=5)])
-    main(["refresh", *target, "--matches", matches, "--deliveries", balls])
+    main(["refresh", *target, "--matches", matches, "--deliveries", balls, "--gate", players, "--strict"])
     main(["compact", *target, "silver.fact_deliveries", "--order", "match_id"])
     assert "silver/fact_deliveries/" in capsys.readouterr().out
     query = f"SELECT concat(batsman_name, ' made ', total_runs) FROM {warehouse.prefix}gold.mart_batsman_performance"
     main(["publish", *target, "--sql", query])
     assert "Alex Ash made 17" in capsys.readouterr().out
+    main(["withdraw", *target, "1"])
+    assert ("Alex Ash made 11",) in spark.sql(query).collect()
 
     spark.read.parquet(f"{messy_dir}/live_deliveries.parquet").write.parquet(str(tmp_path / "feed"))
     main(["live", *target, "--feed", str(tmp_path / "feed")])

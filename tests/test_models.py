@@ -166,7 +166,8 @@ def test_impact_rates_ties_and_super_overs_and_counts_what_it_cannot_rate(spark,
     rows += [ball(6, match_id=7, batter="Unknown Match"), ball(6, match_id=8, inning=2, batter="No Target")]
     rows += [ball(999, ball=2, batter="Faulty"), ball(4, ball=None, batter="Unplaced"), rows[0]]
     balls, tie = balls_of(spark, rows), matches_of(spark, [match(result="tie", winner="NA")])
-    players = {row.player_name: row for row in impact.player_impact(balls, impact.ball_swings(win_models, balls, tie)).collect()}
+    rating = impact.player_impact(balls, impact.ball_swings(win_models, balls, tie))
+    players = {row.player_name: row for row in rating.collect()}
 
     assert {name: (row.balls_rated, row.balls_unrated, row.impact > 0) for name, row in players.items()} == {
         **{f"Innings {inning}": (1, inning == 1, True) for inning in (1, 2, 3, 4)},

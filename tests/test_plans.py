@@ -9,6 +9,7 @@ from starmart.operators.lookups import Lookup, lookup_roles
 from starmart.operators.merges import stored_rows_for
 from starmart.operators.relational import join_splittable
 from starmart.registry import all_jobs
+from starmart.sources.delimited import read_lines
 from starmart.storage.scratch import stage
 
 JOBS = all_jobs()
@@ -71,6 +72,19 @@ def test_a_large_dimension_costs_one_shuffle_of_the_rows_for_all_roles(tight_spa
     assert len(re.findall(r"Exchange hashpartitioning\(\(id#\d+L div", plan)) == 1
 
 
+def test_reading_files_needs_no_python_and_no_shuffle(spark, messy_dir, plan_of):
+    assert not re.search("Python|Exchange", plan_of(read_lines(spark, Inputs(spark, messy_dir).delivery_files())))
+
+
+def test_scoring_expected_runs_shuffles_the_balls_once(tight_spark, messy_dir, plan_of):
+    shuffles = re.findall("Exchange hashpartitioning", plan_of(JOBS["ball_expected_runs"](tight_spark, messy_dir)))
+    assert len(shuffles) == len(["the balls", "the effects per match, batter and bowler"])
+
+
+def test_adjusted_rates_force_no_hash_table(tight_spark, messy_dir, plan_of):
+    assert "HashJoin" not in plan_of(JOBS["opposition_adjusted_rates"](tight_spark, messy_dir))
+
+
 def test_a_hot_join_key_is_split_even_before_grouping_by_it(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

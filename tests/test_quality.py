@@ -2,7 +2,6 @@ from starmart import tables
 from starmart.inputs import Inputs
 from starmart.quality.balls import BALL_FAULTS, SOUND_BALLS, over_sequence_audit, separate_faulty_balls
 from starmart.quality.gate import CONSTRAINT_REPORT, checked_load
-from starmart.storage.catalog import scan_table
 from tests.rows import ball, balls_of, match, names_of, source, tuples
 
 
@@ -11,7 +10,7 @@ def test_a_strict_load_is_refused_but_reported_and_a_lenient_one_goes_ahead(spar
         staged = source(spark, "raw_matches", [match()]), source(spark, "raw_deliveries", [row])
         checked_load(warehouse, *staged, names_of(spark, {}), strict)
         failed = tuples(warehouse.read(CONSTRAINT_REPORT).where("NOT passed"), "rule", "violations")
-        return failed, scan_table(warehouse, tables.BATTING_MART).first().total_runs
+        return failed, warehouse.published(tables.BATTING_MART).first().total_runs
 
     assert load(ball(1, fielder="é" * 100), strict=True) == ([], 1)
     assert load(ball(4, fielder="e" * 101), strict=True) == ([("deliveries.fielder", 1)], 1)

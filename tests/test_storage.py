@@ -1,11 +1,13 @@
 from types import SimpleNamespace
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.operators.merges import add_to_totals, merge_rows, replace_groups
 from starmart.storage.scratch import shared_folder, stage
-from starmart.storage.warehouse import ConcurrentChange
-from tests.faults import crash_after_writing, reopened
+from starmart.storage.warehouse import ConcurrentChange, Warehouse
+from tests.faults import crash_after_writing, parquet_files, reopened
 from tests.rows import frame, tuples
 
 TABLE, OTHER = "layer.table", "layer.other"
@@ -27,9 +29,10 @@ def test_readers_keep_their_version_and_new_reads_see_the_latest(spark, warehous
     elsewhere = reopened(warehouse)
     earlier = warehouse.replace(TABLE, spark.range(3))
     warehouse.replace(TABLE, spark.range(5))
-    warehouse.append(TABLE, spark.range(2).selectExpr("id", "'new' AS label"))
-    assert earlier.count() == 3
-    assert tuples(elsewhere.read(TABLE).groupBy("label").count()) == [(None, 5), ("new", 2)]
+    warehouse.append(TABLE, spark.range(2))
+    assert (earlier.count(), elsewhere.read(TABLE).count()) == (3, 7)
+    with pytest.raises(ValueError, match="label"):
+        warehouse.append(TABLE, spark.range(2).selectExpr("id", "'new' AS label"))
 
 
 def test_two_changes_of_one_table_cannot_both_succeed(spark, warehouse):
@@ -44,22 +47,52 @@ def test_a_missing_table_is_named(warehouse):
         warehouse.read(TABLE)
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
-    def files():
-        return {name for (name,) in warehouse.read(TABLE).select("_metadata.file_name").collect()}
-
+def test_merged_rows_read_alike_in_the_catalog_and_after_compaction(spark, warehouse):
     warehouse.replace(TABLE, spark.range(0, 120, numPartitions=12).selectExpr("nullif(id, 119) AS id", "0 AS value"))
-    before = files()
+    warehouse.publish([TABLE], {"layer.total": "SELECT sum(value) AS total FROM {layer_table}"})
     for touched in ([(5,), (None,)], [(5,), (500,)], [(500,)]):
         keys = frame(spark, "id bigint", touched)
         merge_rows(warehouse, TABLE, keys, ["id"], lambda old: old.selectExpr("id", "value + 1 AS value"))
-    assert len(before - files()) == 2
     expected = [(None, 1), *((n, 2 * (n == 5)) for n in range(119))]
-    assert tuples(warehouse.read(TABLE)) == expected
+    assert tuples(warehouse.read(TABLE)) == tuples(warehouse.published(TABLE)) == expected
+    assert tuples(warehouse.published("layer.total")) == [(3,)] and not warehouse.superseded_folders(TABLE)
 
-    assert warehouse.location(TABLE) is None
     warehouse.compact(TABLE, ["id"])
-    assert tuples(spark.read.parquet(warehouse.location(TABLE))) == expected
+    files = map(unquote, warehouse.published(TABLE).inputFiles())
+    assert tuples(spark.read.parquet(*files), "id", "value") == expected
+
+
+def test_a_merge_writes_as_many_rows_against_ten_times_the_history(spark, warehouse):
+    def rows_written(history):
+        stored = spark.range(0, history, numPartitions=12).selectExpr("id DIV 5 AS key", "1 AS version")
+        warehouse.replace(TABLE, stored)
+        before = parquet_files(warehouse)
+        drop = spark.range(0, history, history // 40).selectExpr("id DIV 5 AS key", "2 AS version")
+        replace_groups(warehouse, TABLE, drop, "key", "version")
+        assert warehouse.read(TABLE).count() == history - 40 * 4
+        return sum(pq.read_metadata(file).num_rows for file in parquet_files(warehouse) - before)
+
+    assert rows_written(4000) == rows_written(40_000) == 2 * 40
+
+
+def test_gathering_the_newest_loads_changes_no_row_and_spares_the_history(tight_spark):
+    warehouse, expected = Warehouse.temporary(tight_spark), dict.fromkeys(range(20_000), 0)
+    history = set(warehouse.replace(TABLE, tight_spark.range(20_000).selectExpr("id", "0L AS step")).inputFiles())
+    for step in range(1, 7):
+        rows = tight_spark.range(step, step + 2).selectExpr("id", f"{step}L AS step")
+        warehouse.append(TABLE, rows, replacing=tight_spark.range(step - step % 2, step + 2))
+        expected |= {step: step, step + 1: step}
+        if step % 2:
+            del expected[step - 1]
+    assert dict(tuples(warehouse.read(TABLE))) == expected
+    assert history < set(warehouse.read(TABLE).inputFiles()) and warehouse.superseded_folders(TABLE)
+
+
+def test_two_warehouses_cannot_share_catalog_names(spark, warehouse, tmp_path):
+    rival = Warehouse(spark, str(tmp_path / "rival"), warehouse.prefix)
+    warehouse.publish([], {})
+    with pytest.raises(ValueError, match="prefix"):
+        rival.publish([], {})
 
 
 def test_groups_are_replaced_only_by_newer_versions(spark, warehouse):
@@ -67,7 +100,8 @@ def test_groups_are_replaced_only_by_newer_versions(spark, warehouse):
         incoming = frame(spark, "key int, value string, version int", list(rows))
         return replace_groups(warehouse, TABLE, incoming, "key", "version")
 
-    warehouse.replace(TABLE, frame(spark, "key int, value string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")]))
+    stored = frame(spark, "key int, value string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
+    warehouse.replace(TABLE, stored.selectExpr("*", "int(NULL) AS version"))
     change = apply((1, "late", 5), (1, "late", 5), (1, "early", 4), (3, "new", 4))
     assert tuples(change.removed) == [(1, "a", None), (1, "b", None)]
     assert apply((1, "stale", 4), (3, "again", 4)).added.isEmpty()

@@ -2,6 +2,7 @@ import os
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,9 +12,12 @@ from starmart.inputs import Inputs
 from starmart.operators.dimensions import store_dimension
 from starmart.registry import plain_sql
 from starmart.schema import PLAYER_ROLES
+from starmart.session import BATCH_FILES, TABLE_LOADS
 from starmart.silver.dimensions import PLAYERS
 from starmart.silver.matches import store_clean_matches
 from starmart.storage.files import Files
+from starmart.storage.scratch import shared_folder
+from starmart.storage.warehouse import Warehouse
 from starmart.streaming import events, jobs, live_tables, match_files, sessions
 from starmart.streaming.corrections import follow_live_tables
 from starmart.streaming.live_tables import BOWLING, SCORES, SCORING_SPANS, YEARLY_RUNS
@@ -87,6 +91,25 @@ def test_a_running_stream_stores_each_message_once(warehouse, land):
     assert tuples(warehouse.read(events.LIVE_DELIVERIES), "event_id") == [(n,) for n in range(12)]
 
 
+def test_a_backlog_comes_in_batches_and_leaves_few_folders_and_no_scratch(spark, tmp_path, land):
+    session, scratch = spark.newSession(), Path(shared_folder(spark))
+    session.conf.set(BATCH_FILES.name, "2")
+    session.conf.set(TABLE_LOADS.name, "3")
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    store_dimension(warehouse, PLAYERS, names_of(session, {}))
+    for number in range(24):
+        landing = land(event(number, batter=f"Newcomer {number}"))
+    before = set(scratch.iterdir())
+    events.follow_delivery_fact(warehouse, landing).awaitTermination()
+
+    assert warehouse.note(f"last batch of {events.LIVE_FACT}") == 11 and set(scratch.iterdir()) <= before
+    assert tuples(events.named_live_fact(warehouse), "event_id", "batter") == [(n, f"Newcomer {n}") for n in range(24)]
+    for table in (events.LIVE_FACT, PLAYERS.table):
+        assert len(set(map(os.path.dirname, warehouse.read(table).inputFiles()))) <= 3
+    manifests = [path.stat().st_size for path in sorted((tmp_path / "warehouse" / "_versions").glob("*.json"))]
+    assert max(manifests) <= 1.05 * max(manifests[:5])
+
+
 def test_player_keys_last_through_batches_and_stops(spark, warehouse, land):
     def catch_up(*rows):
         events.follow_delivery_fact(reopened(warehouse), land(*rows)).awaitTermination()
