@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.identity import franchises, players, venues
+from starmart import tables
+from starmart.gold.marts import publish_marts
+from starmart.identity import franchises, merging, players, venues
 from starmart.inputs import Inputs
+from starmart.silver.star import store_star
+from starmart.storage.warehouse import Warehouse
 
 
 def franchise_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +21,16 @@ def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_name_clusters(Inputs(spark, data_dir).balls())
 
 
+def player_members_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each group of spellings into one stored player, and count every survivor's rows in the facts."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    store_star(warehouse, inputs.raw_matches(), inputs.raw_deliveries(), inputs.player_names())
+    publish_marts(warehouse)
+    clusters = players.player_name_clusters(warehouse.read(tables.DELIVERIES_CLEAN))
+    merging.merge_players(warehouse, clusters, inputs.player_names())
+    return merging.player_appearances(warehouse)
+
+
 def venue_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every venue member to its ground, across address tails, quotes, remarks and missing cities."""
     return venues.venue_aliases(Inputs(spark, data_dir).matches())
