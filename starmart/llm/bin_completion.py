@@ -5,11 +5,14 @@ A bin is the list of its items' sizes. Sets of sizes and of subset sums are inte
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 Bin = list[int]
 
-# So many imperfect fillings are compared at a time; a perfect one is tried as soon as it is found.
+# Fillings can be very many, so they are enumerated and ranked this many at a time.
 _FILLINGS_COMPARED = 8
+# So many times on the way down, best fit packs the remaining items.
+_FINISHES = 16
 
 
 def pack(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
@@ -18,15 +21,7 @@ def pack(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:
     Every item is always packed, and never into more bins than best fit needs. A search that ends within
     its steps has proved its packing optimal.
     """
-    incumbent = best_fit(sizes, capacity)
-    fewest = fewest_bins(sizes, capacity)
-    while len(incumbent) > fewest and steps > 0:
-        search = _Search(sizes, capacity, steps)
-        found = search.within_waste((len(incumbent) - 1) * capacity - sum(sizes))
-        if found is None or len(found) >= len(incumbent):
-            break
-        incumbent, steps = found, search.steps
-    return incumbent
+    return _Search(sizes, capacity, steps).run()
 
 
 def best_fit(sizes: Sequence[int], capacity: int) -> list[Bin]:
@@ -67,48 +62,52 @@ class _Search:
     def __init__(self, sizes: Sequence[int], capacity: int, steps: int):
         self.capacity = capacity
         self.steps = steps
+        self._sizes = sizes
         self._counts = [0] * (capacity + 1)
         self._available = 0
         self._put_back(sizes)
 
-    def within_waste(self, allowed: int) -> list[Bin] | None:
-        """A packing that wastes no more than `allowed`, or None if there is none.
+    def run(self) -> list[Bin]:
+        """The best packing found. A branch is cut once it wastes too much to save a bin on the incumbent.
 
-        When the steps run out, best fit packs what is left beside the bins closed so far.
+        Now and then best fit finishes the bins closed so far, which may give a better incumbent.
         """
+        incumbent, fewest = best_fit(self._sizes, self.capacity), fewest_bins(self._sizes, self.capacity)
+        finish_at = spacing = len(incumbent) // _FINISHES + 1
         closed: list[Bin] = []
         levels: list[Iterator[Bin]] = []
-        while self._available and self.steps > 0:
+        needed = sum(self._sizes)
+        while len(incumbent) > fewest and self.steps > 0:
+            if len(closed) == finish_at or not self._available:
+                incumbent = min(incumbent, closed + best_fit(self._left(), self.capacity), key=len)
+                finish_at += spacing
+            allowed = (len(incumbent) - 1) * self.capacity - needed
             if len(levels) == len(closed):
                 levels.append(self._completions(allowed))
-            if filled := next(levels[-1], None):
+            if allowed >= 0 and (filled := next(levels[-1], None)):
                 self._take(filled)
                 closed.append(filled)
-                allowed -= self.capacity - sum(filled)
-            elif self.steps > 0:
+                needed += self.capacity - sum(filled)
+            elif closed:
                 levels.pop()
-                if not closed:
-                    return None
-                allowed += self.capacity - sum(closed[-1])
+                needed -= self.capacity - sum(closed[-1])
                 self._put_back(closed.pop())
-        left = [size for size, count in enumerate(self._counts) for _ in range(count)]
-        return closed + best_fit(left, self.capacity)
+            else:
+                break
+        return incumbent
+
+    def _left(self) -> list[int]:
+        return [size for size, count in enumerate(self._counts) for _ in range(count)]
 
     def _completions(self, allowed: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item that waste at most `allowed`, fuller ones first."""
-        waiting: list[Bin] = []
-        for filled, excluded in self._maximal_bins():
-            waste = self.capacity - sum(filled)
-            if waste > allowed or _dominated(filled[1:], waste, excluded):
-                continue
-            if not waste:
-                yield filled
-                continue
-            waiting.append(filled)
-            if len(waiting) == _FILLINGS_COMPARED:
-                yield from sorted(waiting, key=sum, reverse=True)
-                waiting = []
-        yield from sorted(waiting, key=sum, reverse=True)
+        """The undominated bins around the largest item that waste at most `allowed`.
+
+        Fuller bins come first, and among those the ones that use up fewer of the small items.
+        """
+        wastes = ((filled, self.capacity - sum(filled), excluded) for filled, excluded in self._maximal_bins())
+        sound = (filled for filled, waste, rest in wastes if waste <= allowed and not _dominated(filled, waste, rest))
+        for some in batched(sound, _FILLINGS_COMPARED):
+            yield from sorted(some, key=lambda filled: (-sum(filled), len(filled), -filled[-1]))
 
     def _maximal_bins(self) -> Iterator[tuple[Bin, int]]:
         """Descending bins around the largest item that no smaller item extends, each with the sizes it leaves."""
@@ -151,10 +150,10 @@ def _lowest(members: int) -> int:
     return (members & -members).bit_length() - 1
 
 
-def _dominated(filling: Bin, waste: int, excluded: int) -> bool:
-    """Whether one excluded item could stand in for some of the filling and leave the bin at least as full."""
+def _dominated(filled: Bin, waste: int, excluded: int) -> bool:
+    """Whether one excluded item could replace some beside the largest and leave the bin at least as full."""
     sums, sums_of_several = 1, 0
-    for size in filling:
+    for size in filled[1:]:
         sums_of_several |= (sums ^ 1) << size
         sums |= sums << size
     larger, reach = (sums << 1 if waste else 0), 1
