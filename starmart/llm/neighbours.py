@@ -76,7 +76,8 @@ def build_index(embeddings: DataFrame, sample_rows: int = 16_384, block_rows: in
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in quantise(batches):
             cells = batch["cell"].to_numpy()
-            yield batch.append_column("block", pa.array(layout.block_of(cells, batch["draw"].to_numpy() % sizes[cells])))
+            places = batch["draw"].to_numpy() % sizes[cells]
+            yield batch.append_column("block", pa.array(layout.block_of(cells, places)))
 
     drawn = vectors.selectExpr("*", "xxhash64(vec_id) AS draw")
     columns = f"vec_id bigint, embedding {dict(vectors.dtypes)['embedding']}, draw bigint, cell bigint"
@@ -151,7 +152,8 @@ def _route(batches: Iterator[pa.RecordBatch], layout: Layout, candidates: int) -
     for whole in batches:
         for first in range(0, whole.num_rows, _QUERIES_PER_BATCH):
             batch = whole.slice(first, _QUERIES_PER_BATCH)
-            halves = layout.quantiser.half_distances(units(_matrix(batch["embedding"], layout.width))[:, : layout.width])
+            directions = units(_matrix(batch["embedding"], layout.width))[:, : layout.width]
+            halves = layout.quantiser.half_distances(directions)
             walks = [np.fromiter(_walk(left, right, sizes, candidates), np.int64) for left, right in zip(*halves)]
             for block, askers, cells in _by_block(walks, layout):
                 present, askers = np.unique(askers, return_inverse=True)

@@ -27,7 +27,8 @@ class Rule(NamedTuple):
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 # What a digit adds to the Luhn sum in every second place from the right.
 _DOUBLED = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)"
-_LUHN_TERMS = f"transform(split(reverse({_DIGITS}), ''), (digit, i) -> if(i % 2 = 0, int(digit), {_DOUBLED}[int(digit)]))"
+_LUHN_TERM = f"if(place % 2 = 0, int(digit), {_DOUBLED}[int(digit)])"
+_LUHN_TERMS = f"transform(split(reverse({_DIGITS}), ''), (digit, place) -> {_LUHN_TERM})"
 
 # Possessive repeats and look-behinds change no match. They keep long runs from taking quadratic time or
 # overflowing the stack.

@@ -112,9 +112,9 @@ def _vary_next_bits(rows: DataFrame, depth: int, flips: int) -> DataFrame:
     """Lengthen each prefix of `depth` bits in every way that its `spare` flips allow."""
     masks = ", ".join(f"array({', '.join(map(str, _masks(_STEP_BITS, spare)))})" for spare in range(flips + 1))
     own = f"shiftrightunsigned(fingerprint, {_BITS - depth - _STEP_BITS}) & {2**_STEP_BITS - 1}"
-    return derive(rows, mask=f"explode(array({masks})[spare])").selectExpr(
-        "fingerprint", f"shiftleft(prefix, {_STEP_BITS}) | (({own}) ^ mask) AS prefix", "spare - bit_count(mask) AS spare"
-    )
+    longer = f"shiftleft(prefix, {_STEP_BITS}) | (({own}) ^ mask)"
+    varied = derive(rows, mask=f"explode(array({masks})[spare])")
+    return varied.selectExpr("fingerprint", f"{longer} AS prefix", "spare - bit_count(mask) AS spare")
 
 
 def _link_cell(cell: pa.Table, radius: int) -> pa.Table:

@@ -1,25 +1,27 @@
 """Running Python inside Spark tasks, a bounded amount of data at a time."""
 
 import io
+import posixpath
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from itertools import batched, pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import starmart
 from starmart.storage.files import Files
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import shared_folder
 
+_ARCHIVE = "starmart-for-tasks.zip"
+_SHIPPING = Lock()
 _SLICE_BYTES = 6 * 1024 * 1024
 _RESULT_ROWS = 4096
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,24 +29,20 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, whether or not it is installed there."""
-    shipped = _shipped(spark.sparkContext)
-    if shipped:
-        return
+    with _SHIPPING:
+        if _ARCHIVE not in map(posixpath.basename, spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_write_archive(spark))
+
+
+def _write_archive(spark: SparkSession) -> str:
     package, archive = Path(starmart.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w") as bundle:
         for module in package.rglob("*.py"):
             bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark, "library")
-    files, path = Files(spark, folder), f"{folder}/{folder.rpartition('/')[2]}.zip"
+    files = Files(spark, shared_folder(spark))
+    path = files.absolute(f"{files.make_temporary_folder(shared_folder(spark), 'library')}/{_ARCHIVE}")
     files.create(path, archive.getvalue())
-    spark.sparkContext.addPyFile(files.absolute(path))
-    shipped.append(path)
-
-
-@cache
-def _shipped(context: SparkContext) -> list[str]:
-    """The archives already sent to the executors of an application."""
-    return []
+    return path
 
 
 @contextmanager

@@ -49,18 +49,20 @@ def write_token_files(
         if (first := next(batches, None)) is None:
             return
         name = f"part-{first['part'][0].as_py():06d}.arrows"
-        pairs = (zip(batch["doc_id"].to_pylist(), vocabulary.encode(batch["text"])) for batch in chain([first], batches))
-        cutter = _SequenceCutter(sequence_length, batch_rows, np.uint16 if vocabulary.largest_id() < 2**16 else np.uint32)
+        encoded = (zip(rows["doc_id"].to_pylist(), vocabulary.encode(rows["text"])) for rows in chain([first], batches))
+        stored_type = np.uint16 if vocabulary.largest_id() < 2**16 else np.uint32
+        cutter = _SequenceCutter(sequence_length, batch_rows, stored_type)
         system, path = _locate(folder)
         draft = f"{path}/_{uuid4().hex}"
         with system.open_output_stream(draft) as sink, pa.ipc.new_stream(sink, cutter.schema) as stream:
-            for sequences in cutter.batches(chain.from_iterable(pairs)):
+            for sequences in cutter.batches(chain.from_iterable(encoded)):
                 stream.write_batch(sequences)
         system.move(draft, f"{path}/{name}")
         yield pa.record_batch({"file": [name], "n_documents": [cutter.n_documents], "n_tokens": [cutter.n_tokens]})
 
     ranges = in_total_order(keyed_texts(documents), ["doc_id", "doc_key"])
-    written = stage(map_batches(ranges.selectExpr("spark_partition_id() AS part", "doc_id", "text"), write, _INDEX_COLUMNS))
+    parts = ranges.selectExpr("spark_partition_id() AS part", "doc_id", "text")
+    written = stage(map_batches(parts, write, _INDEX_COLUMNS))
     with_offsets(written, ["length(file)", "file"], first_token="n_tokens").write.parquet(f"{folder}/_index/files")
 
 

@@ -23,8 +23,8 @@ def fewest_by_brute_force(sizes, capacity):
     def bins_and_last_load(packed):
         if not packed:
             return 0, capacity
-        before = ((bins_and_last_load(packed ^ 1 << n), size) for n, size in enumerate(sizes) if packed >> n & 1)
-        return min((bins, load + size) if load + size <= capacity else (bins + 1, size) for (bins, load), size in before)
+        before = ((*bins_and_last_load(packed ^ 1 << n), size) for n, size in enumerate(sizes) if packed >> n & 1)
+        return min((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before)
 
     return bins_and_last_load(2 ** len(sizes) - 1)[0]
 
@@ -96,6 +96,7 @@ def test_an_empty_table_and_a_piece_that_cannot_fit(spark, tokenizer_dir):
 def test_the_sample_needs_no_more_sequences_than_the_lower_bound(spark, sample_dir, encode):
     placed = queries.packed_sequences(spark, sample_dir).collect()
     encoded = {doc_id: [*encode(text), 0] for doc_id, text in rows_of(sample_dir, "documents", "doc_id", "text")}
-    cuts = [(n, at, zlib.crc32(as_bytes(ids[at : at + 2048]))) for n, ids in encoded.items() for at in range(0, len(ids), 2048)]
-    assert sorted((row.doc_id, row.start, row.ids_crc32) for row in placed) == sorted(cuts)
+    cuts = ((n, at, ids[at : at + 2048]) for n, ids in encoded.items() for at in range(0, len(ids), 2048))
+    expected = sorted((doc_id, start, zlib.crc32(as_bytes(ids))) for doc_id, start, ids in cuts)
+    assert sorted((row.doc_id, row.start, row.ids_crc32) for row in placed) == expected
     assert assert_gapless(placed, 2048) == fewest_bins([row.length for row in placed], 2048)

@@ -43,7 +43,7 @@ def test_rule_spans_agree_with_plain_regular_expressions(tight_spark):
     rows += [*ODD_ROWS, (None, "a@b.c"), (700, "a@b.c_d@e.f"), (700, "a@b.c_d@e.f"), (700, "9.9.9.9")]
     documents = documents_of(tight_spark, rows)
     listed = spans_by_document(documents, find_personal_data(documents)).collect()
-    found = [(n, [(span.kind, span.start, span.end) for span in spans if span.kind in PLAIN_RULES]) for n, spans in listed]
+    found = [(n, [(kind, start, end) for _, start, end, kind in spans if kind in PLAIN_RULES]) for n, spans in listed]
     assert in_order(found) == in_order((doc_id, list(by_rule(text))) for doc_id, text in rows)
 
 

@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     # Deliberately corrupted prose, of which half is labelled.
     junk = {n: prose(n, 200).upper().replace(" ", "#@! ") for n in range(100, 120)}
     copies = {200: clean[0].replace("ka", "KA"), 201: clean[1], 202: clean[2].replace(" ", "\n")}
-    rows = [(n, text, f"source {n % 3}") for n, text in (clean | junk | copies).items()] + [(*row, None) for row in ODD_ROWS]
+    rows = [(n, text, f"source {n % 3}") for n, text in (clean | junk | copies).items()]
+    rows += [(*row, None) for row in ODD_ROWS]
     data_dir = write_corpus(spark, tmp_path, rows, [(n, int(n in clean)) for n in [*clean, *junk][::2]])
 
     docs, counts = spark.read.parquet(f"{data_dir}/documents.parquet"), {}

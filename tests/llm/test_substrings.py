@@ -47,7 +47,8 @@ def test_fifty_shared_words_go_and_forty_nine_stay(spark):
     }
     documents = documents_of(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
     repeats = find_repeats(documents)
-    assert tuples(repeats.drop("doc_key")) == [(3, 1, 51, 2), (4, 0, 50, 2), (4, 120, 170, 2), (5, 1, 121, 2), (5, 122, 172, 4)]
+    stretches = [(3, 1, 51, 2), (4, 0, 50, 2), (4, 120, 170, 2), (5, 1, 121, 2), (5, 122, 172, 4)]
+    assert tuples(repeats.drop("doc_key")) == stretches
     assert tuples(remove_repeats(documents, repeats).where("doc_id = 3")) == [(3, "\tkeep\n this\n\ntoo ", 53, 50)]
 
 

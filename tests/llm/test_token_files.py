@@ -30,7 +30,8 @@ def test_round_trip_and_random_access(tight_spark, tmp_path, word_tokenizer, enc
     files = [TokenFile(str(path)) for path in sorted(folder.glob("*.arrows"))]
     sequences = [file[number] for file in files for number in range(len(file))]
     assert len(files) == 3 and pa.total_allocated_bytes() <= allocated
-    assert all(tokens.shape == (16,) and tokens.dtype == stored_type and not tokens.flags.owndata for tokens, _ in sequences)
+    layouts = {(tokens.shape, tokens.dtype.type, tokens.flags.owndata) for tokens, _ in sequences}
+    assert layouts == {((16,), stored_type, False)}
     assert [token for tokens, mask in sequences for token in tokens[mask.to_pylist()]] == list(chain(*ids))
     assert sum(mask.false_count for _, mask in sequences) == sum(file[-1][1].false_count for file in files)
 
