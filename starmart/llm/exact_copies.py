@@ -73,13 +73,15 @@ def cut_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
 def _catalogue(chunked: DataFrame, chunk_hash: str) -> DataFrame:
     """From one pass over the texts: a `chunk_hash` for each distinct chunk, and each `document` with its `copies`.
 
-    A document's own row rides along as a null chunk in front of its real ones.
+    A document's own row rides along as a null chunk in front of its real ones. Repeated rows are counted
+    per input partition, which bounds the `copies` that one row has to be spelt out into again.
     """
     hashes = f"transform(chunks, chunk -> {chunk_hash}) AS hashes"
     described = derive(chunked, document=f"struct(doc_key, sha2(text, 256) AS text_sha256, {hashes})")
     listed = described.selectExpr("document", "explode_outer(array_prepend(chunks, NULL)) AS chunk")
-    apart = listed.selectExpr("chunk", "if(chunk IS NULL, document, NULL) AS document")
-    distinct = group_totals(apart, ["chunk", "document"], copies="count(*)")
+    own = {"document": "document", "partition": "spark_partition_id()"}
+    apart = derive(listed, **{name: f"if(chunk IS NULL, {value}, NULL)" for name, value in own.items()})
+    distinct = group_totals(apart, ["chunk", *own], copies="count(*)")
     return stage(distinct.selectExpr(f"{chunk_hash} AS chunk_hash", "document", "copies"))
 
 
