@@ -127,7 +127,8 @@ def _rank_slots(sources: DataFrame) -> DataFrame:
     bits = max((measure(sources, {"blocks": "coalesce(sum(blocks), 0)"})["blocks"] - 1).bit_length(), 1)
     reversal = " | ".join(f"shiftleft(shiftright(id, {bit}) & 1, {bits - 1 - bit})" for bit in range(bits))
     points = sources.sparkSession.range(1 << bits).selectExpr("id AS slot", f"{reversal} AS point")
-    stretches = _explode_evenly(sources.where("blocks > 0").select("first_block", "blocks"))
+    # Spark would size the stretches by the few sources that they come from, and broadcast them.
+    stretches = _explode_evenly(sources.where("blocks > 0").select("first_block", "blocks")).hint("merge")
     near = derive(points, bucket=f"point DIV {_POINTS_PER_BUCKET}").join(stretches, "bucket")
     owned = stage(near.where("point - first_block BETWEEN 0 AND blocks - 1").select("first_block", "slot"))
     return with_offsets(owned, ["first_block", "slot"], block="1").select("block", "slot")

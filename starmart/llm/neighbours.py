@@ -29,7 +29,9 @@ from starmart.storage.scratch import stage
 _ENTRIES_PER_CELL = 8
 # This bounds the table of cell sizes, which every task is given, to 2 MB.
 _MOST_CENTROIDS = 512
+# A batch has at most so many queries, and fewer if they would visit more cells than this between them.
 _QUERIES_PER_BATCH = 256
+_VISITS_PER_BATCH = 2_000_000
 _ROUNDING = 1e-12
 
 
@@ -138,7 +140,8 @@ def _search(index: VectorIndex, queries: DataFrame, neighbours: int, candidates:
     route = partial(_route, layout=index.layout, candidates=max(candidates, neighbours))
     vector = dict(queries.dtypes)["embedding"]
     carried = f"query_ids array<bigint>, queries array<{vector}>, askers array<bigint>, cells array<bigint>"
-    visits = map_batches(queries, route, f"block bigint, {carried}")
+    # Spark would size the visits by the queries that they come from, and broadcast them.
+    visits = map_batches(queries, route, f"block bigint, {carried}").hint("merge")
     rerank = partial(_rerank, width=index.layout.width, neighbours=neighbours)
     found = "query_id bigint, vec_id bigint, score double, cell bigint"
     scored = map_batches(join_splittable(visits, index.blocks, ["block"]), rerank, found)
@@ -149,9 +152,10 @@ def _search(index: VectorIndex, queries: DataFrame, neighbours: int, candidates:
 def _route(batches: Iterator[pa.RecordBatch], layout: Layout, candidates: int) -> Iterator[pa.RecordBatch]:
     """One row for each batch of queries and block: the queries that go there, and who asks for which cell."""
     sizes = layout.cell_sizes.tolist()
+    together = min(_QUERIES_PER_BATCH, _VISITS_PER_BATCH // min(len(sizes), candidates + 1))
     for whole in batches:
-        for first in range(0, whole.num_rows, _QUERIES_PER_BATCH):
-            batch = whole.slice(first, _QUERIES_PER_BATCH)
+        for first in range(0, whole.num_rows, together):
+            batch = whole.slice(first, together)
             directions = units(_matrix(batch["embedding"], layout.width))[:, : layout.width]
             halves = layout.quantiser.half_distances(directions)
             walks = [np.fromiter(_walk(left, right, sizes, candidates), np.int64) for left, right in zip(*halves)]
