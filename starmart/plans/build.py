@@ -8,6 +8,7 @@ continues in that area; on other input it starts afresh.
 
 import hashlib
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,8 @@ from starmart.gold.marts import publish_marts
 from starmart.operators.relational import group_totals, union_all
 from starmart.quality.gate import width_report
 from starmart.session import concurrently
-from starmart.silver.deliveries import store_clean_deliveries
 from starmart.silver.dimensions import REPEATED_FULL_NAMES, report_repeated_full_names
-from starmart.silver.star import Stages, delivery_fact_stages, match_stages
+from starmart.silver.star import Stages, finish_star, prepare_star
 from starmart.silver.variants import STANDARD, Variant
 from starmart.storage.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ class WarehouseBuild:
         work = self.prepare()
         concurrently(
             work.spark,
-            lambda: _run_unfinished(work, delivery_fact_stages(self.variant)),
+            lambda: finish_star(partial(_run_unfinished, work), self.variant),
             lambda: _run_unfinished(work, {"width report": _report_widths}),
         )
         _run_unfinished(work, {"name report": report_repeated_full_names})
@@ -65,18 +65,14 @@ class WarehouseBuild:
         self.warehouse.set_note(_OPEN_BUILD, None)
 
     def prepare(self) -> Warehouse:
-        """Go as far as the clean balls and the match fact, publishing nothing. Returns the work so far."""
+        """Do all that comes before the delivery fact, publishing nothing. Returns the work so far."""
         work = self._open()
-
-        def matches() -> None:
-            staged = self._stage(work, MATCH_FILES, self.match_files)
-            _run_unfinished(work, match_stages(staged, self.player_names, self.variant, self.strict))
-
-        def balls() -> None:
-            staged = self._stage(work, DELIVERY_FILES, self.delivery_files)
-            _run_unfinished(work, {"clean deliveries": lambda draft: store_clean_deliveries(draft, staged)})
-
-        concurrently(work.spark, matches, balls)
+        staged = concurrently(
+            work.spark,
+            lambda: self._stage(work, MATCH_FILES, self.match_files),
+            lambda: self._stage(work, DELIVERY_FILES, self.delivery_files),
+        )
+        prepare_star(partial(_run_unfinished, work), *staged, self.player_names, self.variant, self.strict)
         return work
 
     def _stage(self, work: Warehouse, kind: FileKind, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from starmart import tables
 from starmart.functions.text import UNKNOWN_CITY, known, missing_to_null
-from starmart.operators.dimensions import Dimension, extend_dimension, store_dimension
+from starmart.operators.dimensions import Dimension, extend_dimension, last_key, store_dimension
 from starmart.operators.relational import derive, group_totals, union_all, union_roles
 from starmart.schema import PLAYER_ROLES
 from starmart.session import concurrently
@@ -21,6 +21,8 @@ PLAYERS = Dimension(tables.DIM_PLAYERS, "player_id", "player_name", attributes=(
 DIMENSIONS = (TEAMS, VENUES, UMPIRES, PLAYERS)
 
 REPEATED_FULL_NAMES = "audit.repeated_full_names"
+# The warehouse note that holds the highest player key before any top-up.
+FIRST_PLAYERS = "first players"
 
 
 def team_members(matches: DataFrame, variant: Variant = STANDARD) -> DataFrame:
@@ -97,7 +99,10 @@ def store_dimensions(
 
 def store_players(warehouse: Warehouse, *sources: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Replace the player dimension, giving the players of earlier sources the lower keys."""
-    return store_dimension(warehouse, PLAYERS, players_from(*sources), first_by=["source"], ignore_case=ignore_case)
+    with warehouse.atomic() as draft:
+        stored = store_dimension(draft, PLAYERS, players_from(*sources), first_by=["source"], ignore_case=ignore_case)
+        draft.set_note(FIRST_PLAYERS, last_key(draft, PLAYERS))
+    return stored
 
 
 def top_up_players(warehouse: Warehouse, balls: DataFrame) -> int:

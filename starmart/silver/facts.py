@@ -16,7 +16,7 @@ from starmart.operators.relational import derive, unseen
 from starmart.schema import DELIVERY_COLUMNS, PLAYER_ROLES, TEAM_ROLES
 from starmart.session import concurrently
 from starmart.silver.deliveries import PLAYING_ORDER
-from starmart.silver.dimensions import PLAYERS, TEAMS, UMPIRES, VENUES, venue_city
+from starmart.silver.dimensions import FIRST_PLAYERS, PLAYERS, TEAMS, UMPIRES, VENUES, venue_city
 from starmart.silver.variants import STANDARD, Variant
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
@@ -90,9 +90,12 @@ def with_members(warehouse: Warehouse, fact: DataFrame, row_id: str, roles: Role
 
 
 def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> None:
-    """Replace the match fact, from the stored clean matches and dimensions."""
+    """Replace the match fact, from the stored clean matches and dimensions.
+
+    Awards are keyed by the players from before any top-up, so it does not matter which of the two runs first.
+    """
     with warehouse.atomic() as draft:
-        _load_matches(draft, draft.read(tables.MATCHES_CLEAN), draft.replace, variant)
+        _load_matches(draft, draft.read(tables.MATCHES_CLEAN), draft.replace, variant, draft.note(FIRST_PLAYERS))
         draft.set_note(RULES_USED, asdict(variant))
         draft.set_note(REFRESHED, False)
 
@@ -107,7 +110,7 @@ def store_delivery_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> No
 def revise_match_fact(warehouse: Warehouse, match_ids: DataFrame, matches: DataFrame) -> None:
     """Let clean matches replace the fact's rows for the distinct `match_ids`. An id without a match is removed."""
     with warehouse.atomic() as draft:
-        _load_matches(draft, matches, partial(draft.append, replacing=match_ids), STANDARD)
+        _load_matches(draft, matches, partial(draft.append, replacing=match_ids), STANDARD, last_key(draft, PLAYERS))
 
 
 def revise_delivery_fact(warehouse: Warehouse, match_ids: DataFrame, balls: DataFrame) -> None:
@@ -129,12 +132,13 @@ def named_delivery_fact(warehouse: Warehouse) -> DataFrame:
     return with_members(warehouse, warehouse.read(tables.FACT_DELIVERIES), "delivery_id", DELIVERY_ROLES)
 
 
-def _load_matches(draft: Warehouse, clean: DataFrame, write: Write, variant: Variant) -> None:
+def _load_matches(draft: Warehouse, clean: DataFrame, write: Write, variant: Variant, last_player: int) -> None:
     matches = clean.withColumnRenamed("id", "match_id")
-    keyed = with_keys(draft, matches, "match_id", MATCH_ROLES, variant).selectExpr(*MATCH_FACT_COLUMNS)
+    award = f"if(player_of_match_id <= {last_player}, player_of_match_id, NULL)"
+    keyed = derive(with_keys(draft, matches, "match_id", MATCH_ROLES, variant), player_of_match_id=award)
     stored, expected, _ = concurrently(
         draft.spark,
-        lambda: write(tables.FACT_MATCHES, keyed),
+        lambda: write(tables.FACT_MATCHES, keyed.select(*MATCH_FACT_COLUMNS)),
         matches.count,
         lambda: write(UNKEYED_TEAMS[tables.FACT_MATCHES], _unkeyed_teams(draft, matches, MATCH_ROLES)),
     )

@@ -112,9 +112,10 @@ def silver_fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     def teams_and_players() -> None:
         matches = stage(inputs.matches().select("team1", "team2", "player_of_match"))
         dimensions.store_dimensions(warehouse, matches, inputs.player_names(), dimensions=[TEAMS, PLAYERS])
+        dimensions.top_up_players(warehouse, inputs.balls())
 
     concurrently(spark, lambda: store_clean_deliveries(warehouse, inputs.raw_deliveries()), teams_and_players)
-    star.run_together(warehouse, star.delivery_fact_stages(STANDARD))
+    facts.store_delivery_fact(warehouse)
     return facts.named_delivery_fact(warehouse)
 
 

@@ -1,12 +1,13 @@
 """The order in which the silver tables are built from the staged ones."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart import tables
 from starmart.session import concurrently
-from starmart.silver.deliveries import store_clean_deliveries
+from starmart.silver.deliveries import clean_deliveries, store_clean_deliveries
 from starmart.silver.dimensions import store_dimensions, top_up_players
 from starmart.silver.facts import store_delivery_fact, store_match_fact
 from starmart.silver.matches import store_clean_matches
@@ -15,10 +16,11 @@ from starmart.storage.warehouse import Warehouse
 
 # Named steps in the order in which they run. Each reads what the earlier ones stored.
 Stages = dict[str, Callable[[Warehouse], object]]
+Runner = Callable[[Stages], None]
 
 
-def match_stages(raw: DataFrame, player_names: DataFrame | None, variant: Variant, strict: bool = False) -> Stages:
-    """From staged matches to the four dimensions and the match fact."""
+def dimension_stages(raw: DataFrame, player_names: DataFrame | None, variant: Variant, strict: bool = False) -> Stages:
+    """From staged matches to the clean ones and the four dimensions."""
 
     def clean(warehouse: Warehouse) -> None:
         store_clean_matches(warehouse, raw, variant, strict)
@@ -27,20 +29,41 @@ def match_stages(raw: DataFrame, player_names: DataFrame | None, variant: Varian
         source = raw if variant.members_before_repair else warehouse.read(tables.MATCHES_CLEAN)
         store_dimensions(warehouse, source, player_names, variant)
 
-    def fact(warehouse: Warehouse) -> None:
-        store_match_fact(warehouse, variant)
-
     if variant.members_before_repair:
-        return {"dimensions": dimensions, "clean matches": clean, "match fact": fact}
-    return {"clean matches": clean, "dimensions": dimensions, "match fact": fact}
+        return {"dimensions": dimensions, "clean matches": clean}
+    return {"clean matches": clean, "dimensions": dimensions}
+
+
+def match_stages(raw: DataFrame, player_names: DataFrame | None, variant: Variant) -> Stages:
+    """From staged matches to the match fact."""
+    return {**dimension_stages(raw, player_names, variant), "match fact": partial(store_match_fact, variant=variant)}
+
+
+def prepare_star(
+    run: Runner,
+    raw_matches: DataFrame,
+    raw_deliveries: DataFrame,
+    player_names: DataFrame | None,
+    variant: Variant,
+    strict: bool = False,
+) -> None:
+    """Run every stage but the last, side by side where one does not need another."""
+
+    def from_matches() -> None:
+        run(dimension_stages(raw_matches, player_names, variant, strict))
+        concurrently(
+            raw_matches.sparkSession,
+            lambda: run({"match fact": partial(store_match_fact, variant=variant)}),
+            lambda: run({"player top-up": partial(top_up_players, balls=clean_deliveries(raw_deliveries))}),
+        )
 
+    clean_balls = {"clean deliveries": partial(store_clean_deliveries, raw=raw_deliveries)}
+    concurrently(raw_matches.sparkSession, from_matches, lambda: run(clean_balls))
 
-def delivery_fact_stages(variant: Variant) -> Stages:
-    """From stored clean balls to the delivery fact. The match fact does not see the added players."""
-    return {
-        "player top-up": lambda warehouse: top_up_players(warehouse, warehouse.read(tables.DELIVERIES_CLEAN)),
-        "delivery fact": lambda warehouse: store_delivery_fact(warehouse, variant),
-    }
+
+def finish_star(run: Runner, variant: Variant) -> None:
+    """Run the last stage, which needs both the clean balls and the topped-up players."""
+    run({"delivery fact": partial(store_delivery_fact, variant=variant)})
 
 
 def run_together(warehouse: Warehouse, stages: Stages) -> None:
@@ -59,9 +82,5 @@ def store_star(
 ) -> None:
     """Replace all eight silver tables at once."""
     with warehouse.atomic() as draft:
-        concurrently(
-            warehouse.spark,
-            lambda: store_clean_deliveries(draft, raw_deliveries),
-            lambda: run_together(draft, match_stages(raw_matches, player_names, variant)),
-        )
-        run_together(draft, delivery_fact_stages(variant))
+        prepare_star(partial(run_together, draft), raw_matches, raw_deliveries, player_names, variant)
+        finish_star(partial(run_together, draft), variant)
