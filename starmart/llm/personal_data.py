@@ -10,8 +10,9 @@ patterns and is never reported.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmart.llm.documents import keyed_texts
+from starmart.llm.documents import keyed_rows, keyed_texts
 from starmart.operators.relational import derive, group_totals, join_splittable
 from starmart.storage.scratch import stage
 
@@ -104,6 +105,22 @@ def spans_by_document(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return join_splittable(keys, listed, ["doc_key"], "left").selectExpr("doc_id", "coalesce(spans, array()) AS spans")
 
 
+def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every row with all its columns, and a label such as `<email>` in `text` in place of each span.
+
+    Spans that overlap leave none of their characters, and a label each.
+    """
+    earlier = "PARTITION BY doc_key ORDER BY start, end, kind ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    resumed = derive(spans, resume=f"coalesce(max(end) OVER ({earlier}), 0)")
+    listed = "sort_array(collect_list(struct(start, end, kind, resume)))"
+    cuts = group_totals(resumed, ["doc_key"], cuts=listed, tail="max(end)")
+    piece = "substr(document.text, cut.resume + 1, greatest(cut.start - cut.resume, 0)) || '<' || cut.kind || '>'"
+    masked = f"array_join(transform(cuts, cut -> {piece}), '') || substr(document.text, tail + 1)"
+    rows = join_splittable(keyed_rows(documents), cuts, ["doc_key"], "left")
+    document = F.col("document").withField("text", F.expr(f"coalesce({masked}, document.text)"))
+    return rows.select(document.alias("document")).select("document.*")
+
+
 def _mentions(documents: DataFrame) -> DataFrame:
     """Matches of the right form, with their places and contexts. `valid` is null for a mere candidate."""
     rules = {**RULES, LEARNT_KIND: _CANDIDATE}

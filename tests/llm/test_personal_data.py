@@ -5,7 +5,7 @@ import re
 from hashlib import sha256
 
 from starmart.llm import queries
-from starmart.llm.personal_data import find_personal_data, spans_by_document
+from starmart.llm.personal_data import find_personal_data, redact, spans_by_document
 from tests.llm.corpus import ODD_ROWS, documents_of, in_order, prose, rows_of
 from tests.rows import frame, tuples
 
@@ -76,6 +76,19 @@ def test_known_values_seed_a_kind_that_no_rule_covers(spark):
     assert learnt(spark, texts, known_values=known) == [f"MRN-{n:06d}" for n in range(6)]
 
 
+def test_redaction_masks_overlapping_spans_and_changes_nothing_else(spark):
+    texts = {
+        "😀 write to a@b.org or ping 10.0.0.1.": "😀 write to <email> or ping <ip>.",
+        "root@10.0.0.1.example +1 555 010 9999": "<email><ip> <phone>",
+        "nothing personal": "nothing personal",
+        None: None,
+    }
+    documents = documents_of(spark, list(enumerate(texts)) * 2)
+    expected = documents_of(spark, list(enumerate(texts.values())) * 2)
+    masked = redact(documents, find_personal_data(documents))
+    assert masked.columns == expected.columns and tuples(masked) == tuples(expected)
+
+
 def test_an_empty_table(spark):
     assert learnt(spark, []) == []
 
