@@ -90,7 +90,7 @@ def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ground's first-innings scores, and how often chasing or the toss wins there."""
     inputs = Inputs(spark, data_dir)
-    return grounds.venue_profile(inputs.matches(), inputs.balls())
+    return grounds.venue_profile(inputs.matches(), inputs.balls(inning=1))
 
 
 def umpire_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def batting_mart_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def fielding_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fielder's career catches, stumpings and run-outs."""
     inputs = Inputs(spark, data_dir)
-    return boards.fielding_mart(inputs.balls(), inputs.player_names())
+    return boards.fielding_mart(inputs.balls(is_wicket=1), inputs.player_names())
 
 
 def _served(inputs: Inputs, view: str, player_names: DataFrame | None) -> DataFrame:

@@ -40,9 +40,9 @@ class Inputs:
         """The clean matches, derived on the fly."""
         return clean_matches(self.raw_matches())
 
-    def balls(self) -> DataFrame:
+    def balls(self, **only: int) -> DataFrame:
         """The clean balls, derived on the fly, so that a report reads and types only what it uses."""
-        return clean_deliveries(self.raw_deliveries())
+        return clean_deliveries(self.raw_deliveries(), **only)
 
     def match_files(self) -> str:
         """Restore the archived match files to a new folder, and return it."""

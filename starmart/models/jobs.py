@@ -27,7 +27,7 @@ def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chasing side's chance of winning after each over of the later matches."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     chases = win_probability.finished_chases(inputs.matches())
-    states = stage(win_probability.over_states(inputs.balls().where("inning = 2"), chases))
+    states = stage(win_probability.over_states(inputs.balls(inning=2), chases))
     win_probability.fit_win_model(warehouse, win_probability.CHASE_MODEL, states.where(_EARLIER), "chase_won")
     return win_probability.score_chases(warehouse, states.where(_LATER))
 
@@ -35,7 +35,7 @@ def chase_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_innings_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-innings total to expect after ten overs of each later match."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    scores = stage(projection.halfway_scores(inputs.balls(), inputs.matches()))
+    scores = stage(projection.halfway_scores(inputs.balls(inning=1), inputs.matches()))
     projection.fit_projection(warehouse, scores.where(_EARLIER))
     return projection.project_totals(warehouse, scores.where(_LATER))
 

@@ -29,8 +29,13 @@ _CLEANING_RULES = {
 }
 
 
-def clean_deliveries(raw: DataFrame) -> DataFrame:
-    """Trim and type the ball columns in one projection. Any other column passes through."""
+def clean_deliveries(raw: DataFrame, **only: int) -> DataFrame:
+    """Trim and type the ball columns in one projection. Any other column passes through.
+
+    `only` keeps just the balls with these clean values, and does so before any other column is typed.
+    """
+    for column, value in only.items():
+        raw = raw.where(f"{_CLEANING_RULES[column]} = {value}")
     return raw.selectExpr(*(f"{_CLEANING_RULES.get(column, column)} AS {column}" for column in raw.columns))
 
 

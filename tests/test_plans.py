@@ -54,6 +54,11 @@ def test_cleaning_reads_and_parses_only_what_is_used_and_only_once(spark, messy_
     assert plan.count("RLIKE") == 1
 
 
+def test_a_selective_report_filters_before_it_types(spark, messy_dir, plan_of):
+    above, filter_and_scan = plan_of(Inputs(spark, messy_dir).balls(is_wicket=1)).split("Filter ", 1)
+    assert "RLIKE" in above and "RLIKE" not in filter_and_scan
+
+
 @pytest.mark.parametrize("key", ["id", "timestamp_micros(id)", "lpad(id, 3, '0')"])
 def test_the_range_of_wanted_keys_reaches_the_parquet_scan(spark, plan_of, key):
     stored = stage(spark.range(0, 200, numPartitions=20).selectExpr(f"{key} AS key"))
