@@ -37,7 +37,7 @@ def write_token_files(
 
     An empty or null text is just the end id. Null ids come first, rows of one id are ordered by a hash of
     their text, and a repeated row is written each time. A file gets its name only when it is whole, and a
-    retried task writes the same bytes again.
+    retried task, which would write the same bytes, leaves a file that has its name alone.
     """
     files = Files(documents.sparkSession, folder)
     if files.exists(folder):
@@ -57,7 +57,10 @@ def write_token_files(
         with system.open_output_stream(draft) as sink, pa.ipc.new_stream(sink, cutter.schema) as stream:
             for sequences in cutter.batches(chain.from_iterable(encoded)):
                 stream.write_batch(sequences)
-        system.move(draft, f"{path}/{name}")
+        if system.get_file_info(f"{path}/{name}").is_file:
+            system.delete_file(draft)
+        else:
+            system.move(draft, f"{path}/{name}")
         yield pa.record_batch({"file": [name], "n_documents": [cutter.n_documents], "n_tokens": [cutter.n_tokens]})
 
     ranges = in_total_order(keyed_texts(documents), ["doc_id", "doc_key"])
