@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starmart import tables
 from starmart.functions.measures import total
 from starmart.operators.constraints import require_none
-from starmart.operators.dimensions import retire_members, update_members
+from starmart.operators.dimensions import names_with_keys, retire_members, update_members
 from starmart.operators.lookups import Lookup, fits_broadcast, lookup_roles
 from starmart.operators.relational import derive, group_totals, matching, union_all, union_roles, unseen
 from starmart.session import concurrently
@@ -57,12 +57,10 @@ def player_appearances(warehouse: Warehouse) -> DataFrame:
     for fact, (_, roles) in _FACTS.items():
         cells = ", ".join(f"'{role}', {role}_id, {'batsman_runs' if role == 'batter' else 0}" for role in roles)
         uses.append(warehouse.read(fact).selectExpr(f"stack({len(roles)}, {cells}) AS (role, player_id, runs)"))
-    if warehouse.has(PLAYERS.retired_table):
-        uses.append(warehouse.read(PLAYERS.retired_table).selectExpr("'spelling' AS role", "player_id"))
-    players = warehouse.read(PLAYERS.table)
-    uses.append(players.selectExpr("'spelling' AS role", "player_id"))
+    uses.append(names_with_keys(warehouse, PLAYERS).selectExpr("'spelling' AS role", "player_id"))
     counts = {name: f"count_if(role = '{role}')" for name, role in {"spellings": "spelling", **_ROLE_COUNTS}.items()}
-    return players.join(group_totals(union_all(uses), ["player_id"], **counts, runs=total("runs")), "player_id")
+    totals = group_totals(union_all(uses), ["player_id"], **counts, runs=total("runs"))
+    return warehouse.read(PLAYERS.table).join(totals, "player_id")
 
 
 def _inherited_names(retired: DataFrame, player_names: DataFrame) -> DataFrame:

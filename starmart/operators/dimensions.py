@@ -13,7 +13,7 @@ from starmart.functions.text import fold_case
 from starmart.operators.constraints import measure, not_null, require_none, unique
 from starmart.operators.keys import assign_keys
 from starmart.operators.lookups import Lookup, size_in_bytes
-from starmart.operators.relational import derive, top_per_group, union_all, unseen, with_values
+from starmart.operators.relational import derive, top_per_group, unseen, with_values
 from starmart.session import BROADCAST_BYTES, concurrently
 from starmart.storage.warehouse import Warehouse
 
@@ -56,9 +56,7 @@ def store_dimension(
     keyed = _numbered(members, dimension, first_by, ignore_case, start=1)
     with warehouse.atomic() as draft:
         draft.set_note(f"{dimension.table} ignores case", ignore_case)
-        draft.set_note(dimension.table, {"last key": 0, "bytes": 0})
-        if draft.has(dimension.retired_table):
-            draft.replace(dimension.retired_table, draft.read(dimension.retired_table).limit(0))
+        draft.set_note(dimension.table, {"last key": 0, "bytes": 0, "has retired": False})
         write = partial(draft.replace, dimension.table, keyed)
         concurrently(draft.spark, write, lambda: _admit(draft, dimension, keyed))
     return warehouse.read(dimension.table)
@@ -70,7 +68,7 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, candidates: Dat
     Existing rows are not touched. Returns the number of members added.
     """
     with warehouse.atomic() as draft:
-        stored, before = _names_with_keys(draft, dimension), last_key(draft, dimension)
+        stored, before = names_with_keys(draft, dimension), last_key(draft, dimension)
         member = comparable(draft, dimension, dimension.natural_key)
         newcomers = unseen(derive(candidates, _member=member), derive(stored, _member=member), ["_member"])
         keyed = _numbered(newcomers, dimension, (), _ignores_case(draft, dimension), start=before + 1)
@@ -97,13 +95,22 @@ def retire_members(warehouse: Warehouse, dimension: Dimension, retired: DataFram
     Names that were retired earlier in favour of one of these members follow it to its survivor.
     """
     with warehouse.atomic() as draft:
-        key = dimension.key
+        state, key = _state(draft, dimension), dimension.key
         gone = retired.selectExpr(f"retired_id AS {key}", f"{key} AS _survivor")
-        if draft.has(dimension.retired_table):
+        if state["has retired"]:
             earlier = draft.read(dimension.retired_table).join(gone, key, "left")
             retired = retired.unionByName(derive(earlier, **{key: f"coalesce(_survivor, {key})"}).drop("_survivor"))
         draft.replace(dimension.retired_table, retired)
         draft.append(dimension.table, draft.read(dimension.table).limit(0), replacing=gone.select(key))
+        draft.set_note(dimension.table, {**state, "has retired": True})
+
+
+def names_with_keys(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """The natural key of every member, retired or not, with the key that it leads to."""
+    members = warehouse.read(dimension.table).select(dimension.key, *dimension.natural_key)
+    if not _state(warehouse, dimension)["has retired"]:
+        return members
+    return members.union(warehouse.read(dimension.retired_table).select(members.columns))
 
 
 def last_key(warehouse: Warehouse, dimension: Dimension) -> int:
@@ -118,7 +125,7 @@ def comparable(warehouse: Warehouse, dimension: Dimension, columns: Sequence[str
 
 def key_lookup(warehouse: Warehouse, dimension: Dimension, where: str = "true") -> Lookup:
     """From `comparable` member to key, for the members that meet `where`. A null qualifier matches nothing."""
-    members = with_values(_names_with_keys(warehouse, dimension), dimension.natural_key).where(where)
+    members = with_values(names_with_keys(warehouse, dimension), dimension.natural_key).where(where)
     member = comparable(warehouse, dimension, dimension.natural_key)
     return Lookup(members, member, dimension.key, _is_small(warehouse, dimension))
 
@@ -148,12 +155,6 @@ def _admit(draft: Warehouse, dimension: Dimension, newcomers: DataFrame) -> None
     draft.set_note(dimension.table, {**state, **size})
 
 
-def _names_with_keys(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """The natural key of every member, retired or not, with the key that it leads to."""
-    tables = filter(warehouse.has, [dimension.table, dimension.retired_table])
-    return union_all([warehouse.read(table).select(dimension.key, *dimension.natural_key) for table in tables])
-
-
 def _numbered(
     members: DataFrame, dimension: Dimension, first_by: Sequence[str], ignore_case: bool, start: int
 ) -> DataFrame:

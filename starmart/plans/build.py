@@ -59,9 +59,7 @@ class WarehouseBuild:
             clashes = {"fullname_clash": work.read(REPEATED_FULL_NAMES).count()}
             require_none("the build", {**dict(work.read(OVER_LONG_VALUES).collect()), **clashes})
         with self.warehouse.atomic() as draft:
-            if not (build := draft.note(_OPEN_BUILD))["adopted"]:
-                draft.adopt(work)
-                draft.set_note(_OPEN_BUILD, {**build, "adopted": True})
+            draft.adopt(work)
             publish_marts(draft)
         self.warehouse.set_note(_OPEN_BUILD, None)
 
@@ -84,7 +82,7 @@ class WarehouseBuild:
     def _open(self) -> Warehouse:
         fingerprint, build = self._fingerprint(), self.warehouse.note(_OPEN_BUILD)
         if build is None or build["input"] != fingerprint:
-            build = {"input": fingerprint, "area": f"build-{uuid4().hex}", "adopted": False}
+            build = {"input": fingerprint, "area": f"build-{uuid4().hex}"}
             self.warehouse.set_note(_OPEN_BUILD, build)
         return self.warehouse.work_area(build["area"])
 

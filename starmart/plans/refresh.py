@@ -89,7 +89,7 @@ def refresh_warehouse(
         appends = (partial(append_new_files, draft, kind, landing) for kind, landing in landings.items())
         staged = dict(zip(landings, concurrently(draft.spark, *appends)))
         if gate:
-            verdicts = gate.judge(warehouse, staged)
+            verdicts = gate.assess(warehouse, staged)
             concurrently(draft.spark, *(partial(quarantine_refused, draft, *each, verdicts) for each in staged.items()))
         if not draft.note(REFRESHED):
             # A build starts from its own input, so everything that has ever landed is applied to it anew.

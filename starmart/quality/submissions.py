@@ -1,4 +1,4 @@
-"""Judging landed files match by match, so that one faulty match does not hold up the rest of its file.
+"""Checking landed files match by match, so that one faulty match does not hold up the rest of its file.
 
 A submission is the staged rows of one file for one match. The rows without an integer id form one more.
 """
@@ -35,7 +35,7 @@ class Gate:
     player_names: DataFrame
     strict: bool = False
 
-    def judge(self, warehouse: Warehouse, staged: Mapping[FileKind, DataFrame]) -> DataFrame:
+    def assess(self, warehouse: Warehouse, staged: Mapping[FileKind, DataFrame]) -> DataFrame:
         """Store and return a `verdict` on each submission. It stays stored even if the load then fails."""
         verdicts = union_all([self._verdicts(kind, rows) for kind, rows in staged.items()])
         files = union_all([rows.selectExpr(f"'{kind.name}' AS source", "file_id") for kind, rows in staged.items()])

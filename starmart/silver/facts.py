@@ -95,7 +95,8 @@ def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> None:
     Awards are keyed by the players from before any top-up, so it does not matter which of the two runs first.
     """
     with warehouse.atomic() as draft:
-        _load_matches(draft, draft.read(tables.MATCHES_CLEAN), draft.replace, variant, draft.note(FIRST_PLAYERS))
+        last_player = draft.note(FIRST_PLAYERS, last_key(draft, PLAYERS))
+        _load_matches(draft, draft.read(tables.MATCHES_CLEAN), draft.replace, variant, last_player)
         draft.set_note(RULES_USED, asdict(variant))
         draft.set_note(REFRESHED, False)
 
