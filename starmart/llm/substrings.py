@@ -21,10 +21,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.llm.documents import DOC_KEY_TYPE, keyed_texts
 from starmart.llm.shingles import shingle_hashes
 from starmart.llm.tasks import flat_map_rows, map_batches, releasing_shuffles
+from starmart.operators.lookups import fits_broadcast
 from starmart.operators.relational import derive, group_totals, join_splittable
 from starmart.storage.scratch import stage
 
@@ -54,9 +56,11 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """Cut the stretches of `find_repeats` out: `doc_id, text, n_words, n_removed` for every row.
 
     A word goes with the white space after it, and all else stays as it was. A null text becomes empty.
+    The texts are shuffled only if the stretches are measured to be too many to broadcast.
     """
     spans = group_totals(repeats, ["doc_key"], spans="sort_array(collect_list(array(start, end)))")
-    marked = join_splittable(keyed_texts(documents), spans, ["doc_key"], "left")
+    sent = F.broadcast(spans) if fits_broadcast(repeats) else spans
+    marked = join_splittable(keyed_texts(documents), sent, ["doc_key"], "left")
     columns = "doc_id bigint, text binary, n_words bigint, n_removed bigint"
     return derive(flat_map_rows(marked.selectExpr("doc_id", "binary(text)", "spans"), _cut, columns), text="string(text)")
 
