@@ -12,15 +12,15 @@ never pairwise.
 import math
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from xxhash import xxh64_intdigest
 
 from starmart.llm.documents import DOC_KEY_TYPE, keep_documents, keyed_texts
-from starmart.llm.shingles import shingle_hashes
 from starmart.llm.tasks import flat_map_rows, ship_library
 from starmart.operators.components import connected_components
 from starmart.operators.constraints import measure
@@ -30,6 +30,8 @@ from starmart.storage.scratch import stage
 _BITS = 64
 _STEP_BITS = 4
 _HASHES_AT_ONCE = 65_536
+# The seed of Spark's own `xxhash64`, so that SQL can reproduce a shingle's hash.
+_SEED = 42
 
 
 def find_near_copies(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -64,7 +66,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     def vote(doc_key: dict, text: bytes) -> Iterator[tuple]:
         words = text.lower().split()
-        hashes, votes = shingle_hashes(words, min(shingle_words, len(words))), np.zeros(_BITS, np.int64)
+        shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+        votes = np.zeros(_BITS, np.int64)
         for first in range(0, len(hashes), _HASHES_AT_ONCE):
             bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
             votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.int32)

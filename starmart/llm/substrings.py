@@ -22,15 +22,17 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from starmart.llm.documents import DOC_KEY_TYPE, keyed_texts
-from starmart.llm.shingles import shingle_hashes
 from starmart.llm.tasks import flat_map_rows, map_batches, releasing_shuffles
 from starmart.operators.lookups import fits_broadcast
 from starmart.operators.relational import derive, group_totals, join_splittable
 from starmart.storage.scratch import stage
 
 _WINDOWS_AT_ONCE = 65_536
+# An anchor is a polynomial in its words' hashes. A collision costs only work, as extension compares the words.
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def find_repeats(documents: DataFrame, min_words: int = 50, anchor_words: int = 14) -> DataFrame:
@@ -62,14 +64,16 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     sent = F.broadcast(spans) if fits_broadcast(repeats) else spans
     marked = join_splittable(keyed_texts(documents), sent, ["doc_key"], "left")
     columns = "doc_id bigint, text binary, n_words bigint, n_removed bigint"
-    return derive(flat_map_rows(marked.selectExpr("doc_id", "binary(text)", "spans"), _cut, columns), text="string(text)")
+    cleaned = flat_map_rows(marked.selectExpr("doc_id", "binary(text)", "spans"), _cut, columns)
+    return derive(cleaned, text="string(text)")
 
 
 def winnow(words: list[bytes], min_words: int, anchor_words: int) -> np.ndarray:
     """A row for each chosen anchor: its hash, its place, and the start and end of the windows that chose it."""
     if len(words) < min_words:
         return np.empty((0, 4), np.int64)
-    hashes = shingle_hashes(words, anchor_words).view(np.int64)
+    word_hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.convolve(word_hashes, np.full(anchor_words, _HASH_BASE, np.uint64).cumprod(), "valid").view(np.int64)
     windows = sliding_window_view(hashes, min_words - anchor_words + 1)
     parts = (windows[first : first + _WINDOWS_AT_ONCE] for first in range(0, len(windows), _WINDOWS_AT_ONCE))
     choices = np.concatenate([part.argmin(axis=1) for part in parts]) + np.arange(len(windows))
@@ -120,9 +124,12 @@ def _extend(
     key: dict, start: int, offset: int, context: bytes, source_id: int, their_offset: int, theirs: bytes, min_words: int
 ) -> Iterator[tuple]:
     """The match with the leader if it is long enough, and a digest of each window that it does not cover."""
-    words, their_words = context.split(), theirs.split()
-    begin = offset - _common_length(reversed(words[:offset]), reversed(their_words[:their_offset]))
-    end = offset + _common_length(words[offset:], their_words[their_offset:])
+    words = context.split()
+    begin, end = 0, len(words)
+    if (offset, context) != (their_offset, theirs):
+        their_words = theirs.split()
+        begin = offset - _common_length(reversed(words[:offset]), reversed(their_words[:their_offset]))
+        end = offset + _common_length(words[offset:], their_words[their_offset:])
     if end - begin >= min_words and source_id < key["doc_id"]:
         yield key, start + begin, start + end, source_id, None
     for first in range(len(words) - min_words + 1):
@@ -147,7 +154,8 @@ def _maximal(matches: DataFrame) -> DataFrame:
     earlier = "PARTITION BY doc_key ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
     opening = derive(distinct, opens=f"coalesce(start > max(end) OVER ({earlier} 1 PRECEDING), true)")
     numbered = derive(opening, stretch=f"count_if(opens) OVER ({earlier} CURRENT ROW)")
-    merged = group_totals(numbered, ["doc_key", "stretch"], start="min(start)", end="max(end)", source_id="min(source_id)")
+    extent = {"start": "min(start)", "end": "max(end)", "source_id": "min(source_id)"}
+    merged = group_totals(numbered, ["doc_key", "stretch"], **extent)
     return merged.selectExpr("doc_key", "doc_key.doc_id", "start", "end", "source_id")
 
 
