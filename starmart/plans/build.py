@@ -52,9 +52,8 @@ class WarehouseBuild:
         concurrently(
             work.spark,
             lambda: finish_star(partial(_run_unfinished, work), self.variant),
-            lambda: _run_unfinished(work, {"width report": _report_widths}),
+            lambda: _run_unfinished(work, {"width report": _report_widths, "name report": report_repeated_full_names}),
         )
-        _run_unfinished(work, {"name report": report_repeated_full_names})
         if self.strict:
             clashes = {"fullname_clash": work.read(REPEATED_FULL_NAMES).count()}
             require_none("the build", {**dict(work.read(OVER_LONG_VALUES).collect()), **clashes})

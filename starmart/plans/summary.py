@@ -1,5 +1,7 @@
 """Control totals of a published warehouse, for signing off a build."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from starmart import tables
@@ -39,4 +41,5 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
             " + ".join(["0L", *(f"count_if({key} IS NULL)" for key in keys)]) + " AS null_keys",
         )
 
-    return union_all([summarize(relation) for relation in (*tables.BRONZE, *tables.SILVER, *tables.GOLD)])
+    relations = (*tables.BRONZE, *tables.SILVER, *tables.GOLD)
+    return union_all(concurrently(warehouse.spark, *(partial(summarize, relation) for relation in relations)))
