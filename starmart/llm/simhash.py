@@ -29,6 +29,8 @@ from starmart.storage.scratch import stage
 
 _BITS = 64
 _STEP_BITS = 4
+# A fingerprint grows into dozens or hundreds of rows, so a task gets far fewer than its size would suggest.
+_FINGERPRINTS_PER_TASK = 50_000
 _HASHES_AT_ONCE = 65_536
 # The seed of Spark's own `xxhash64`, so that SQL can reproduce a shingle's hash.
 _SEED = 42
@@ -84,9 +86,10 @@ def near_links(distinct: DataFrame, radius: int = 4, cell_variants: int = 2_500_
     `cell_variants` is the most that a task spells out at a time. It changes only the cost.
     """
     ship_library(distinct.sparkSession)
-    flips = (radius + 1) // 2
-    rows = distinct.selectExpr("fingerprint", "0L AS prefix", f"{flips} AS spare")
-    depth, load, cells = 0, distinct.count() * _ball_size(_BITS, flips), []
+    flips, count = (radius + 1) // 2, distinct.count()
+    tasks = max(count // _FINGERPRINTS_PER_TASK, distinct.sparkSession.sparkContext.defaultParallelism)
+    rows = distinct.repartition(tasks, "fingerprint").selectExpr("fingerprint", "0L AS prefix", f"{flips} AS spare")
+    depth, load, cells = 0, count * _ball_size(_BITS, flips), []
     while load is not None:
         steps = math.ceil(math.log2(max(load / cell_variants, 2)) / _STEP_BITS)
         for _ in range(min(steps, (_BITS - depth) // _STEP_BITS)):
@@ -122,28 +125,29 @@ def _vary_next_bits(rows: DataFrame, depth: int, flips: int) -> DataFrame:
 
 
 def _link_cell(cell: pa.Table, radius: int) -> pa.Table:
-    """Spell out the variants of one cell, and link the owners of each shared variant to the one closest to it."""
-    free_bits = _BITS - cell["depth"][0].as_py()
-    cell = cell.sort_by("spare")
-    prints, spares = cell["fingerprint"].to_numpy().view(np.uint64), cell["spare"].to_numpy()
-    tails = prints & np.uint64((1 << free_bits) - 1)
-    balls = [_masks(free_bits, spare) for spare in range(spares[-1] + 1)]
+    """Verify the distinct colliding pairs of one cell, and link each member to the smallest that they lead to."""
+    cell = cell.sort_by("fingerprint")
+    prints = cell["fingerprint"].to_numpy()
+    bits = prints.view(np.uint64)
+    left, right = _colliding_pairs(bits, cell["spare"].to_numpy(), _BITS - cell["depth"][0].as_py())
+    near = np.bitwise_count(bits[left] ^ bits[right]) <= radius
+    leaders = prints[_roots(len(prints), left[near], right[near])]
+    return pa.table({"a": leaders, "b": prints}).filter(leaders != prints)
+
+
+def _colliding_pairs(prints: np.ndarray, spares: np.ndarray, free_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spell out the variants of a cell, and pair each owner of a shared one with the owner closest to it."""
+    tails, by_spare = prints & np.uint64((1 << free_bits) - 1), np.argsort(spares, kind="stable")
+    balls = [_masks(free_bits, spare) for spare in range(spares.max() + 1)]
     variants = np.concatenate([(tails[spares == spare, None] ^ ball).ravel() for spare, ball in enumerate(balls)])
+    ball_ends = np.cumsum(np.array(list(map(len, balls)))[spares[by_spare]])
 
     shared = _repeated_places(variants)
-    variants = variants[shared]
-    owners = np.searchsorted(np.cumsum(np.array(list(map(len, balls)))[spares]), shared, "right")
-    order = np.lexsort((np.bitwise_count(tails[owners] ^ variants) - spares[owners], variants))
-    variants, owners = variants[order], owners[order]
-    hubs = owners[np.searchsorted(variants, variants)]
-    hubs, owners = np.divmod(np.unique(hubs * len(prints) + owners), len(prints))
-    near = np.bitwise_count(prints[hubs] ^ prints[owners]) <= radius
-
-    signed = prints.view(np.int64)
-    ranks = np.argsort(np.argsort(signed))
-    members, roots = np.sort(signed), _roots(len(prints), ranks[hubs[near]], ranks[owners[near]])
-    joined = roots != np.arange(len(prints))
-    return pa.table({"a": members[roots[joined]], "b": members[joined]})
+    variants, owners = variants[shared], by_spare[np.searchsorted(ball_ends, shared, "right")]
+    closest_first = np.lexsort((np.bitwise_count(tails[owners] ^ variants) - spares[owners], variants))
+    variants, owners = variants[closest_first], owners[closest_first]
+    closest = owners[np.searchsorted(variants, variants)]
+    return np.divmod(np.unique(closest * len(prints) + owners), len(prints))
 
 
 def _repeated_places(values: np.ndarray) -> np.ndarray:
