@@ -26,7 +26,7 @@ def in_total_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_stored_rows(stored: DataFrame, key: str, start: int = 1, key_type: str = "bigint") -> DataFrame:
     """Put `key` in front of the columns of a Parquet scan, counting its rows in stored order."""
-    if len(stored.inputFiles()) <= 1:
+    if _file_count(stored) <= 1:
         placed = stored.selectExpr("*", f"_metadata.row_index + {start} AS _key")
     else:
         located = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
@@ -40,6 +40,11 @@ def assign_keys(rows: DataFrame, key: str, order: Sequence[str], start: int = 1,
     return number_stored_rows(stage(in_total_order(rows, order)), key, start, key_type)
 
 
+def _file_count(stored: DataFrame) -> int:
+    """Counted in the JVM, which holds the listing anyway. `DataFrame.inputFiles` fetches the names one by one."""
+    return len(stored._jdf.inputFiles())
+
+
 def _first_keys(located: DataFrame, start: int) -> DataFrame:
     """The first key of each file: one short row per file, less than the scan's own file listing."""
     counts = sorted(located.groupBy("_file").count().collect(), key=lambda row: (len(row[0]), row[0]))
