@@ -35,14 +35,17 @@ _RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ball logs compress twentyfold, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+    # Ball logs compress twentyfold, so even a small file is worth several tasks. Splits far below a row
+    # group would mostly be empty, and a range sort samples such uneven input twice.
+    "spark.sql.files.openCostInBytes": "1m",
     # The JVM never compiles a longer method; Spark's own fallback is faster than interpreting it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load runs many short queries: keep and share their generated code, and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the plan anew at every adaptive step, whether or not anyone reads it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
