@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import queries, token_files
 from starmart.llm.token_files import TokenFile, read_token_files, write_token_files
 from starmart.llm.tokens import Vocabulary
+from starmart.storage.scratch import stage
 from tests.llm.corpus import ODD_ROWS, documents_of, in_order, prose, rows_of
 from tests.rows import tuples
 
@@ -36,6 +37,23 @@ def test_round_trip_and_random_access(tight_spark, tmp_path, word_tokenizer, enc
     assert sum(mask.false_count for _, mask in sequences) == sum(file[-1][1].false_count for file in files)
 
 
+def test_tasks_that_run_again_leave_their_finished_files_alone(tight_spark, tmp_path, word_tokenizer, monkeypatch):
+    rows, folder, first_attempt = [(n, prose(n, 20)) for n in range(30)], tmp_path / "tokens", {}
+
+    def identities():
+        return {path.name: path.stat().st_ino for path in folder.iterdir() if path.is_file()}
+
+    def attempt_twice(written):
+        written.collect()
+        first_attempt.update(identities())
+        return stage(written)
+
+    monkeypatch.setattr(token_files, "stage", attempt_twice)
+    write_token_files(documents_of(tight_spark, rows), Vocabulary(word_tokenizer, 2), str(folder))
+    assert len(first_attempt) == 3 and identities() == first_attempt
+    assert tuples(read_token_files(tight_spark, str(folder)), "doc_id") == [(doc_id,) for doc_id, _ in rows]
+
+
 def test_an_empty_table_and_an_existing_folder(spark, tmp_path, word_tokenizer):
     folder, vocabulary = str(tmp_path / "tokens"), Vocabulary(word_tokenizer, 2)
     write_token_files(documents_of(spark, []), vocabulary, folder)
