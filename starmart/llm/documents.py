@@ -15,22 +15,23 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 
 _DOC_ID = "CAST(doc_id AS bigint)"
 _TEXT = "coalesce(CAST(text AS string), '')"
-_DOC_KEY = f"named_struct('doc_id', {_DOC_ID}, 'text_hash', xxhash64({_TEXT})) AS doc_key"
+_DOC_KEY = f"named_struct('doc_id', {_DOC_ID}, 'text_hash', xxhash64({_TEXT}))"
 DOC_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def keyed_texts(documents: DataFrame, *extra: str) -> DataFrame:
     """`doc_key`, `doc_id`, a `text` that is never null, and the `extra` expressions."""
-    return documents.selectExpr(_DOC_KEY, f"{_DOC_ID} AS doc_id", f"{_TEXT} AS text", *extra)
+    return documents.selectExpr(f"{_DOC_KEY} AS doc_key", f"{_DOC_ID} AS doc_id", f"{_TEXT} AS text", *extra)
 
 
 def keyed_rows(documents: DataFrame, *extra: str) -> DataFrame:
     """`doc_key` and the whole row as the struct `document`, in which no name can clash with a working column."""
-    return documents.selectExpr(_DOC_KEY, "struct(*) AS document", *extra)
+    # A stored key has nullable fields. If a join had to cast this one to match, it would shuffle the rows again.
+    return documents.selectExpr(f"CAST({_DOC_KEY} AS {DOC_KEY_TYPE}) AS doc_key", "struct(*) AS document", *extra)
 
 
 def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `documents` for each `doc_key` in `chosen`, with all its columns."""
+    """One row of `documents` for each `doc_key` in `chosen`, with all its columns. The texts are shuffled once."""
     others = ", ".join("`" + name.replace("`", "``") + "`" for name in documents.columns if name != "text")
     rows = keyed_rows(documents, f"CAST(struct({others}) AS string) AS tie")
     single = top_per_group(rows, ["doc_key"], ["tie"], 1)
