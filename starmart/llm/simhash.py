@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
 from starmart.llm.documents import DOC_KEY_TYPE, keep_documents, keyed_texts
-from starmart.llm.tasks import flat_map_rows, ship_library
+from starmart.llm.tasks import flat_map_rows, release_memory, ship_library
 from starmart.operators.components import connected_components
 from starmart.operators.constraints import measure
 from starmart.operators.relational import derive, group_totals, join_splittable, union_all
@@ -130,6 +130,7 @@ def _link_cell(cell: pa.Table, radius: int) -> pa.Table:
     prints = cell["fingerprint"].to_numpy()
     bits = prints.view(np.uint64)
     left, right = _colliding_pairs(bits, cell["spare"].to_numpy(), _BITS - cell["depth"][0].as_py())
+    release_memory()
     near = np.bitwise_count(bits[left] ^ bits[right]) <= radius
     leaders = prints[_roots(len(prints), left[near], right[near])]
     return pa.table({"a": leaders, "b": prints}).filter(leaders != prints)

@@ -93,3 +93,10 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     _, firsts = np.unique(np.cumsum(sizes) // _SLICE_BYTES, return_index=True)
     for first, end in pairwise([*firsts, batch.num_rows]):
         yield batch.slice(first, end - first)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed pages back to the system. Workers are reused, and would otherwise keep every earlier job's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
