@@ -54,13 +54,16 @@ def with_wicket_number(balls: DataFrame) -> DataFrame:
 
     The wickets of an over are one word of bits, so only overs pass through a window. A ball joins its
     word and discounts the bits from its own on. Ball numbers past 63 simply take more words.
+
+    Both sides of that join grow with the balls, so it is a sort-merge join. Left to itself, Spark judges
+    them by the size of the highly compressed files and gathers millions of rows on the driver to broadcast.
     """
     placed = derive(with_values(balls, POSITION), word=f"shiftright({BALL_ORDER}, 6)", bit="ball & 63")
     keys = [*INNINGS, "word"]
     words = group_totals(placed, keys, falls="bit_or(shiftleft(bigint(is_wicket), bit))")
     so_far = derive(words, fallen=f"sum(bit_count(falls)) OVER ({_INNINGS_WINDOW} ORDER BY word)")
     wicket_no = "int(1 + fallen - bit_count(shiftrightunsigned(falls, bit))) AS wicket_no"
-    return join_splittable(placed, so_far, keys).selectExpr(*balls.columns, wicket_no)
+    return join_splittable(placed, so_far.hint("merge"), keys).selectExpr(*balls.columns, wicket_no)
 
 
 def batting_partnerships(balls: DataFrame) -> DataFrame:

@@ -100,3 +100,9 @@ def test_a_hot_join_key_is_split_even_before_grouping_by_it(spark, plan_of):
     totals = join_splittable(rows, rows.groupBy("key").count(), ["key"], "inner").groupBy("key").sum("value", "count")
     totals.collect()
     assert "skew=true" in plan_of(totals)
+
+
+def test_partnerships_broadcast_neither_balls_nor_overs(spark, messy_dir, plan_of):
+    stands = JOBS["batting_partnerships"](spark, messy_dir)
+    assert stands.collect()
+    assert "Broadcast" not in plan_of(stands)
