@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from starmart import tables
 from starmart.bronze.loads import DELIVERY_FILES, MATCH_FILES, FileKind, append_new_files
+from starmart.functions.measures import total
+from starmart.functions.parsing import evaluated_once, id_or_null
 from starmart.incremental.drops import receive_balls, receive_matches, replace_match_logs, upsert_matches
 from starmart.incremental.members import extend_match_dimensions
 from starmart.operators.dimensions import comparable, last_key
@@ -135,9 +137,10 @@ def supplied_matches(warehouse: Warehouse) -> DataFrame:
     """For each `source` and `match_id` of the facts: the `file_id` that supplies it, its rows and their total."""
 
     def account(feed: Feed, control: str) -> DataFrame:
-        fact = warehouse.read(feed.fact_table)
-        stored = group_totals(fact, ["match_id"], row_count="count(*)", control_total=f"coalesce(sum({control}), 0)")
-        origins = group_totals(warehouse.read(feed.clean_table), [f"{feed.key} AS match_id"], file_id="max(file_id)")
+        counted = warehouse.subtotals(feed.fact_table, "match_id", row_count="count(*)", control=f"sum({control})")
+        stored = group_totals(counted, ["match_id"], row_count=total("row_count"), control_total=total("control"))
+        files = warehouse.subtotals(feed.clean_table, feed.key, file_id="max(file_id)")
+        origins = group_totals(files, [f"{feed.key} AS match_id"], file_id="max(file_id)")
         return origins.join(stored, "match_id").selectExpr(f"'{feed.landed.name}' AS source", "*")
 
     return account(MATCH_FEED, "result_margin").union(account(BALL_FEED, "total_runs"))
@@ -160,12 +163,17 @@ def _admitted(warehouse: Warehouse, kind: FileKind, staged: DataFrame) -> DataFr
 
 
 def _restore(warehouse: Warehouse, feed: Feed, of_drop: str) -> _Revision:
-    """Give the matches that a withdrawn drop supplies their newest remaining rows in the clean table."""
+    """Give the matches that a withdrawn drop supplies their newest remaining rows in the clean table.
+
+    Landed rows are picked by their id alone, so only those of these matches are cleaned again.
+    """
     supplied = stage(warehouse.read(feed.clean_table).where(of_drop).select(feed.key).distinct())
-    versions = [warehouse.read(feed.as_built)]
+    versions = [matching(warehouse.read(feed.as_built), supplied, [feed.key])]
     if warehouse.has(feed.landed.table):
-        versions.append(feed.clean(_admitted(warehouse, feed.landed, _landed_rows(warehouse, feed.landed))))
-    remaining = stage(matching(union_all(versions), supplied, [feed.key]))
+        landed = derive(_landed_rows(warehouse, feed.landed), sought=evaluated_once(id_or_null(feed.key)))
+        sought = matching(landed, supplied.toDF("sought"), ["sought"]).drop("sought")
+        versions.append(feed.clean(_admitted(warehouse, feed.landed, sought)))
+    remaining = stage(union_all(versions))
     newest = matching(remaining, group_totals(remaining, [feed.key], file_id="max(file_id)"), [feed.key, "file_id"])
     return _Revision(feed, supplied.toDF("match_id"), warehouse.append(feed.clean_table, newest, replacing=supplied))
 

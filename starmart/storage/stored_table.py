@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -58,9 +58,17 @@ class StoredTable:
         """The current rows. Without replaced keys, this is a plain Parquet scan."""
         if not self.key_folders:
             return _scan(spark, root, self.schema, self.row_folders)
-        rows = _scan(spark, root, _numbered(self.schema), self.row_folders).alias("stored")
-        replaced = self.replaced_keys(spark, root).alias("replaced")
-        return rows.join(replaced, F.expr(self._is_replaced()), "left_anti").select(*self.schema.names)
+        rows = _scan(spark, root, _numbered(self.schema), self.row_folders)
+        return self._without_replaced(rows, root).select(*self.schema.names)
+
+    def subtotals(self, spark: SparkSession, root: str, key: str, measures: Iterable[Column]) -> DataFrame:
+        """Aggregates of the current rows by `key`; a key that several loads hold may get a row from each."""
+        if not self.key_folders or self.key != (key,):
+            return self.read(spark, root).groupBy(key).agg(*measures)
+        rows = _scan(spark, root, _numbered(self.schema), self.row_folders)
+        # With the load as an aggregate rather than a key, Spark cannot move the anti-join back below the grouping.
+        totals = rows.groupBy(key, F.col(LOAD).alias("_group")).agg(F.max(LOAD).alias(LOAD), *measures)
+        return self._without_replaced(totals, root).drop(LOAD, "_group")
 
     def replaced_keys(self, spark: SparkSession, root: str) -> DataFrame:
         return _scan(spark, root, _numbered(self.schema[name] for name in self.key), self.key_folders)
@@ -72,6 +80,10 @@ class StoredTable:
             return rows
         return f"{rows} ANTI JOIN {_files(root, self.key_folders)} AS replaced ON {self._is_replaced()}"
 
+    def _without_replaced(self, rows: DataFrame, root: str) -> DataFrame:
+        replaced = self.replaced_keys(rows.sparkSession, root).alias("replaced")
+        return rows.alias("stored").join(replaced, F.expr(self._is_replaced()), "left_anti")
+
     def _is_replaced(self) -> str:
         same_key = (f"stored.{name} <=> replaced.{name}" for name in self.key)
         return " AND ".join([*same_key, f"stored.{LOAD} < replaced.{LOAD}"])
