@@ -1,16 +1,21 @@
 """Looking up several roles of a large table in one mapping, such as names in a dimension."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import measure
 from starmart.operators.relational import derive, group_totals
 from starmart.session import BROADCAST_BYTES
+from starmart.storage.scratch import stage
 
 _BLOCK_ROWS = 256
+_PACKED_GROUP_BYTES = 8 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -53,6 +58,63 @@ def lookup_roles(rows: DataFrame, row_id: str, lookup: Lookup, roles: Mapping[st
     return rows
 
 
+def lookup_roles_packed(
+    rows: DataFrame, row_id: str, lookup: Lookup, roles: Mapping[str, str], dropping: Sequence[str] = ()
+) -> DataFrame:
+    """As `lookup_roles`, less the columns in `dropping`, for a table too long to shuffle row by row.
+
+    If the lookup is not small, the rows are staged as compressed batches, each with a list of the keys that
+    it seeks. Only these lists are joined to the lookup, and a batch crosses the shuffle to its answers as one row.
+    """
+    if lookup.small:
+        return lookup_roles(rows, row_id, lookup, roles).drop(*dropping)
+    seeking = derive(rows, **roles).drop(*dropping)
+    batches = stage(_pack(seeking, row_id, list(roles)), _PACKED_GROUP_BYTES)
+    pairs = lookup.rows.selectExpr(f"{lookup.key} AS sought", f"{lookup.value} AS found")
+    answered = batches.selectExpr("batch", "explode(wanted) AS sought").join(pairs.hint("merge"), "sought")
+    answers = group_totals(answered, ["batch"], answers="collect_list(struct(sought, found))")
+    joined = batches.drop("wanted").join(answers.hint("merge"), "batch", "left")
+    result = seeking.withColumns(dict.fromkeys(roles, F.lit(None).cast(pairs.schema["found"].dataType)))
+    return _unpack(joined, list(roles), like=result)
+
+
+def _pack(rows: DataFrame, row_id: str, roles: list[str]) -> DataFrame:
+    """A row per Arrow batch: its first id as `batch`, the distinct values `wanted` in its roles, and its `rows`."""
+    encodings = {"use_dictionary": rows.drop(row_id).columns, "column_encoding": {row_id: "DELTA_BINARY_PACKED"}}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            packed = pa.BufferOutputStream()
+            pq.write_table(pa.table(batch), packed, compression="zstd", write_statistics=False, **encodings)
+            wanted = pa.chunked_array([batch[role] for role in roles]).unique().drop_null()
+            yield pa.record_batch(
+                {
+                    "batch": batch[row_id][:1].cast(pa.int64()),
+                    "wanted": pa.ListArray.from_arrays([0, len(wanted)], wanted),
+                    "rows": pa.array([packed.getvalue().to_pybytes()], binary),
+                }
+            )
+
+    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+    binary = pa.large_binary() if large_types else pa.binary()
+    return rows.mapInArrow(pack, f"batch bigint, wanted array<{dict(rows.dtypes)[roles[0]]}>, rows binary")
+
+
+def _unpack(packed: DataFrame, roles: list[str], like: DataFrame) -> DataFrame:
+    """The `rows` of each batch, with what its `answers` found in place of what each role sought."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                rows = pq.ParquetFile(pa.BufferReader(batch["rows"][place].as_buffer())).read(use_threads=False)
+                sought, found = batch["answers"][place : place + 1].flatten().flatten()
+                columns = dict(zip(rows.column_names, rows.columns))
+                columns |= {role: found.take(pc.index_in(rows[role], sought)) for role in roles}
+                yield from pa.table(columns).to_batches()
+
+    return packed.mapInArrow(unpack, like.schema.toNullable())
+
+
 def _lookup_by_block(rows: DataFrame, row_id: str, lookup: Lookup, roles: Mapping[str, str]) -> DataFrame:
     """Resolve all roles with one even shuffle of the rows, instead of a skewed shuffle per role.
 

@@ -11,7 +11,7 @@ from starmart.functions.text import known
 from starmart.operators.constraints import measure, measure_numbered, not_null, require_none, unique, within_keys
 from starmart.operators.dimensions import Dimension, comparable, key_lookup, last_key, member_lookup
 from starmart.operators.keys import in_total_order, number_stored_rows
-from starmart.operators.lookups import lookup_roles
+from starmart.operators.lookups import Lookup, lookup_roles, lookup_roles_packed
 from starmart.operators.relational import derive, unseen
 from starmart.schema import DELIVERY_COLUMNS, PLAYER_ROLES, TEAM_ROLES
 from starmart.session import concurrently
@@ -70,22 +70,27 @@ REFRESHED = "refreshed since the last build"
 
 
 def with_keys(
-    warehouse: Warehouse, rows: DataFrame, row_id: str, roles: Roles, variant: Variant = STANDARD
+    warehouse: Warehouse, rows: DataFrame, row_id: str, roles: Roles, variant: Variant = STANDARD, bulk: bool = False
 ) -> DataFrame:
-    """Add the stored dimensions' key for every role; null if there is no member."""
+    """Add the stored dimensions' key for every role; null if there is no member.
+
+    In `bulk`, the keys take the place of the names, and the rows go to a large dimension in packed batches.
+    """
     for dimension, columns in roles.items():
         lookup = key_lookup(warehouse, dimension, "true" if variant.missing_gets_key else known(dimension.name))
         qualifiers = [venue_city(variant)] if dimension == VENUES else []
         sought = {f"{column}_id": comparable(warehouse, dimension, [column, *qualifiers]) for column in columns}
-        rows = lookup_roles(rows, row_id, lookup, sought)
+        look_up = partial(lookup_roles_packed, dropping=columns) if bulk else lookup_roles
+        rows = look_up(rows, row_id, lookup, sought)
     return rows
 
 
-def with_members(warehouse: Warehouse, fact: DataFrame, row_id: str, roles: Roles) -> DataFrame:
-    """Add, for every role of a fact, the member that its key points to."""
+def with_members(warehouse: Warehouse, fact: DataFrame, row_id: str, roles: Roles, bulk: bool = False) -> DataFrame:
+    """Add, for every role of a fact, the member that its key points to; in `bulk`, by packed batches."""
+    look_up = lookup_roles_packed if bulk else lookup_roles
     for dimension, columns in roles.items():
         keys = {column: f"{column}_id" for column in columns}
-        fact = lookup_roles(fact, row_id, member_lookup(warehouse, dimension), keys)
+        fact = look_up(fact, row_id, member_lookup(warehouse, dimension), keys)
     return fact
 
 
@@ -130,7 +135,7 @@ def named_match_fact(warehouse: Warehouse) -> DataFrame:
 
 def named_delivery_fact(warehouse: Warehouse) -> DataFrame:
     """The stored delivery fact with the name behind each key."""
-    return with_members(warehouse, warehouse.read(tables.FACT_DELIVERIES), "delivery_id", DELIVERY_ROLES)
+    return with_members(warehouse, warehouse.read(tables.FACT_DELIVERIES), "delivery_id", DELIVERY_ROLES, bulk=True)
 
 
 def _load_matches(draft: Warehouse, clean: DataFrame, write: Write, variant: Variant, last_player: int) -> None:
@@ -156,8 +161,8 @@ def _load_deliveries(draft: Warehouse, scan: DataFrame, write: Write, variant: V
     last_id = draft.note(LAST_DELIVERY_ID)
 
     def store() -> DataFrame:
-        numbered = number_stored_rows(scan, "delivery_id", last_id + 1)
-        keyed = with_keys(draft, numbered, "delivery_id", DELIVERY_ROLES, variant)
+        numbered = number_stored_rows(scan, "delivery_id", last_id + 1).select("delivery_id", *DELIVERY_COLUMNS)
+        keyed = with_keys(draft, numbered, "delivery_id", DELIVERY_ROLES, variant, True)
         return write(tables.FACT_DELIVERIES, keyed.selectExpr(*DELIVERY_FACT_COLUMNS))
 
     unkeyed = partial(write, UNKEYED_TEAMS[tables.FACT_DELIVERIES], _unkeyed_teams(draft, scan, DELIVERY_ROLES))

@@ -46,13 +46,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(outer)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them as scratch Parquet.
 
     Unlike `checkpoint()`, this lets later plans prune columns and know the true size of the rows,
-    which also keeps size estimates from compounding in a loop of joins.
+    which also keeps size estimates from compounding in a loop of joins. Very wide rows need a
+    small `row_group_bytes`, because a reader holds thousands of a group's rows at once.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(folder)
+    options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
