@@ -33,9 +33,9 @@ from starmart.models.win_probability import (
 )
 from starmart.operators.constraints import measure
 from starmart.operators.keys import assign_keys
-from starmart.operators.relational import derive, group_totals, top_per_group, union_all, with_values
+from starmart.operators.relational import derive, group_totals, matching, top_per_group, union_all, unseen, with_values
 from starmart.schema import PLAYER_ROLES, POSITION
-from starmart.session import concurrently
+from starmart.session import GROUP_ROWS, concurrently
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
 
@@ -64,21 +64,8 @@ def ball_swings(warehouse: Warehouse, balls: DataFrame, matches: DataFrame) -> D
     Repeats and rival versions of a ball are first reduced to one, which also bounds the windows. A ball
     with faulty runs still uses up a ball and may take a wicket.
     """
-    fielded = f"is_wicket = 1 AND {known(FIELDED_BY)}"
-    facts = {
-        "sound": SOUND_RUNS,
-        "runs": f"if({SOUND_RUNS}, total_runs, 0)",
-        "wicket": "if(dismissal_kind <=> 'retired hurt', 0, is_wicket)",
-        "legal": f"int({LEGAL_BALL})",
-        "batting": f"if(is_wicket = 1 AND {known('player_dismissed')}, player_dismissed, batter)",
-        "bowling": "bowler",
-        "fielding": f"if({fielded}, {FIELDED_BY}, NULL)",
-        "fielders_share": f"if({fielded}, {_FIELDERS_SHARE}, 0D)",
-        "involved": _INVOLVED,
-    }
     placed = with_values(balls, POSITION).where(f"{REGULAR_PLAY} OR inning > 2")
-    versions = derive(placed, **facts).select(*POSITION, *facts)
-    played = _with_terms(top_per_group(versions, POSITION, [f"{name} DESC" for name in facts], 1), matches)
+    played = _with_terms(_one_version_each(placed), matches)
 
     so_far = "OVER (PARTITION BY match_id, inning ORDER BY over_no, ball ROWS UNBOUNDED PRECEDING)"
     after = derive(played, scored=f"sum(runs) {so_far}", lost=f"sum(wicket) {so_far}", bowled=f"sum(legal) {so_far}")
@@ -137,6 +124,37 @@ def player_impact(balls: DataFrame, swings: DataFrame) -> DataFrame:
     return assign_keys(ranked, "place", ["-impact", "player_name"])
 
 
+def _one_version_each(placed: DataFrame) -> DataFrame:
+    """What happened at each position, by its greatest version, partitioned by match and in playing order.
+
+    The balls are shuffled and sorted once, with each name held once, and the later windows reuse that order.
+    A match with too many rows for one task is first reduced position by position.
+    """
+    fielded = f"is_wicket = 1 AND {known(FIELDED_BY)}"
+    facts = {
+        "sound": "sound_runs IS NOT NULL",
+        "runs": "coalesce(sound_runs, 0)",
+        "wicket": "if(dismissal_kind <=> 'retired hurt', 0, is_wicket)",
+        "legal": "legal",
+        "batting": f"if(is_wicket = 1 AND {known('player_dismissed')}, player_dismissed, batter)",
+        "bowling": "bowler",
+        "fielding": f"if({fielded}, {FIELDED_BY}, NULL)",
+        "fielders_share": f"if({fielded}, {_FIELDERS_SHARE}, 0D)",
+        "involved": _INVOLVED,
+    }
+    judged = derive(placed, sound_runs=f"if({SOUND_RUNS}, total_runs, NULL)", legal=f"int({LEGAL_BALL})")
+    versions = judged.select(*POSITION, "sound_runs", "legal", "is_wicket", "dismissal_kind", *PLAYER_ROLES)
+    sizes = group_totals(versions, ["match_id"], logged="count(*)")
+    oversized = stage(sizes.where(f"logged > {GROUP_ROWS.get(placed.sparkSession)}"))
+    if not oversized.isEmpty():
+        greatest_first = [f"{sql} DESC" for sql in facts.values()]
+        reduced = top_per_group(matching(versions, oversized, ["match_id"]), POSITION, greatest_first, 1)
+        versions = unseen(versions, oversized, ["match_id"]).unionByName(reduced.drop("place"))
+    version = f"struct({', '.join(f'{sql} AS {name}' for name, sql in facts.items())})"
+    chosen = group_totals(versions.repartition("match_id"), POSITION, version=f"max({version})")
+    return chosen.select(*POSITION, "version.*")
+
+
 def _with_terms(played: DataFrame, matches: DataFrame) -> DataFrame:
     """Add the `target_runs` and `chase_balls` of each chase: as recorded, or else from the innings before it."""
     recorded = chase_terms(matches).where(REACHABLE).select("match_id", "target_runs", "chase_balls")

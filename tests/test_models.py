@@ -177,3 +177,16 @@ def test_impact_rates_ties_and_super_overs_and_counts_what_it_cannot_rate(spark,
     }
     assert {row.fielding_impact for row in players.values()} == {0} and players["B Birch"].place == len(players)
     assert players["B Birch"].impact < 0 == pytest.approx(players["B Birch"].impact_above_average)
+
+
+def test_swings_shuffle_the_balls_once_unless_a_match_is_oversized(spark, tight_spark, win_models, messy_dir, capsys):
+    def swings(session):
+        inputs = Inputs(session, messy_dir)
+        rows = impact.ball_swings(win_models, inputs.balls(), inputs.matches())
+        rows.explain()
+        shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+        return sum("over_no" in line for line in shuffles), {row[:4]: row[4:] for row in rows.collect()}
+
+    (usual_shuffles, usual), (oversized_shuffles, oversized) = swings(spark), swings(tight_spark)
+    assert (usual_shuffles, oversized_shuffles) == (0, 1)
+    assert usual == oversized != {}
