@@ -1,5 +1,7 @@
 """Merging newly landed files into the clean tables. For each match, the highest file wins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from starmart import tables
@@ -48,9 +50,9 @@ def upsert_matches(warehouse: Warehouse, received: DataFrame) -> Change:
     return replace_groups(warehouse, tables.MATCHES_CLEAN, received, "id", "file_id")
 
 
-def replace_match_logs(warehouse: Warehouse, received: DataFrame) -> Change:
-    """Add ball logs to the clean balls. A re-sent log replaces the match's stored one as a whole."""
-    return replace_groups(warehouse, tables.DELIVERIES_CLEAN, received, "match_id", "file_id")
+def replace_match_logs(warehouse: Warehouse, received: DataFrame, order: Sequence[str] = ()) -> Change:
+    """Add ball logs to the clean balls, in `order` if given. A re-sent log replaces the match's stored one as a whole."""
+    return replace_groups(warehouse, tables.DELIVERIES_CLEAN, received, "match_id", "file_id", order)
 
 
 def _quarantine(warehouse: Warehouse, table: str, rejected: DataFrame) -> None:

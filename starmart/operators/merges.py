@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.constraints import measure
+from starmart.operators.keys import in_total_order
 from starmart.operators.relational import derive, group_totals, matching, union_all
 from starmart.storage.scratch import stage
 from starmart.storage.warehouse import Warehouse
@@ -50,12 +51,15 @@ def merge_rows(warehouse: Warehouse, table: str, touched: DataFrame, keys: Seque
         return Change(old_rows, draft.append(table, update(old_rows), replacing=touched.select(*keys)))
 
 
-def replace_groups(warehouse: Warehouse, table: str, incoming: DataFrame, key: str, version: str) -> Change:
+def replace_groups(
+    warehouse: Warehouse, table: str, incoming: DataFrame, key: str, version: str, order: Sequence[str] = ()
+) -> Change:
     """For each non-null key, let the rows of its highest `version` replace all its stored rows.
 
     Stored rows without a version are the oldest. Rows that are no newer than the stored ones are
     ignored, so versions can be applied in any order and any number of times. Only stored rows as new as
     the oldest incoming version can stand in the way, so Parquet statistics usually skip them all.
+    With an `order`, the added rows are stored in it, ready to be numbered.
     """
     with warehouse.atomic() as draft:
         draft.declare(table, incoming)
@@ -66,7 +70,8 @@ def replace_groups(warehouse: Warehouse, table: str, incoming: DataFrame, key: s
         newer = stage(latest.where(f"{version} > _held OR _held IS NULL"))
         if newer.isEmpty():
             return Change(stored.limit(0), stored.limit(0))
-        added = draft.append(table, matching(incoming, newer, [key, version]), replacing=newer.select(key))
+        rows = matching(incoming, newer, [key, version])
+        added = draft.append(table, in_total_order(rows, order) if order else rows, replacing=newer.select(key))
         return Change(matching(stored, newer, [key]), added)
 
 

@@ -18,11 +18,12 @@ from starmart.functions.parsing import evaluated_once, id_or_null
 from starmart.incremental.drops import receive_balls, receive_matches, replace_match_logs, upsert_matches
 from starmart.incremental.members import extend_match_dimensions
 from starmart.operators.dimensions import comparable, last_key
+from starmart.operators.keys import in_total_order
 from starmart.operators.merges import stored_rows_for
 from starmart.operators.relational import derive, group_totals, matching, union_all, unseen
 from starmart.quality.submissions import Gate, quarantine_refused, without_refused
 from starmart.session import concurrently
-from starmart.silver.deliveries import clean_deliveries
+from starmart.silver.deliveries import PLAYING_ORDER, clean_deliveries
 from starmart.silver.dimensions import TEAMS, top_up_award_winners, top_up_players
 from starmart.silver.facts import REFRESHED, RULES_USED, UNKEYED_TEAMS, revise_delivery_fact, revise_match_fact
 from starmart.silver.matches import clean_matches
@@ -35,7 +36,10 @@ WITHDRAWN_DROPS = "audit.withdrawn_drops"
 
 @dataclass(frozen=True)
 class Feed:
-    """The way from one kind of landed file to its fact. `key` is the clean table's match id."""
+    """The way from one kind of landed file to its fact. `key` is the clean table's match id.
+
+    If the fact numbers its rows in some `order`, new clean rows are stored in it and need no second copy.
+    """
 
     landed: FileKind
     clean: Callable[[DataFrame], DataFrame]
@@ -43,12 +47,16 @@ class Feed:
     key: str
     fact_table: str
     revise_fact: Callable[[Warehouse, DataFrame, DataFrame], None]
+    order: tuple[str, ...] = ()
 
     @property
     def as_built(self) -> str:
         """The clean table as the last build left it."""
         return f"{self.clean_table}_as_built"
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        return in_total_order(rows, self.order) if self.order else rows
+
 
 MATCH_FEED = Feed(
     replace(MATCH_FILES, table="bronze.landed_matches"),
@@ -64,14 +72,15 @@ BALL_FEED = Feed(
     tables.DELIVERIES_CLEAN,
     "match_id",
     tables.FACT_DELIVERIES,
-    revise_delivery_fact,
+    partial(revise_delivery_fact, stored_in_order=True),
+    PLAYING_ORDER,
 )
 FEEDS = (MATCH_FEED, BALL_FEED)
 
 
 @dataclass(frozen=True)
 class _Revision:
-    """The distinct `match_ids` that changed in a feed's clean table, and the `rows` that they have now."""
+    """The distinct `match_ids` that changed in a feed's clean table, and their `rows` as now stored, in order."""
 
     feed: Feed
     match_ids: DataFrame
@@ -104,7 +113,7 @@ def refresh_warehouse(
         matches, balls = concurrently(
             draft.spark,
             lambda: upsert_matches(draft, receive_matches(draft, match_rows)).added,
-            lambda: replace_match_logs(draft, receive_balls(draft, ball_rows)).added,
+            lambda: replace_match_logs(draft, receive_balls(draft, ball_rows), BALL_FEED.order).added,
         )
         _revise_star(
             draft,
@@ -175,7 +184,8 @@ def _restore(warehouse: Warehouse, feed: Feed, of_drop: str) -> _Revision:
         versions.append(feed.clean(_admitted(warehouse, feed.landed, sought)))
     remaining = stage(union_all(versions))
     newest = matching(remaining, group_totals(remaining, [feed.key], file_id="max(file_id)"), [feed.key, "file_id"])
-    return _Revision(feed, supplied.toDF("match_id"), warehouse.append(feed.clean_table, newest, replacing=supplied))
+    restored = warehouse.append(feed.clean_table, feed.in_order(newest), replacing=supplied)
+    return _Revision(feed, supplied.toDF("match_id"), restored)
 
 
 def _revise_star(warehouse: Warehouse, matches: _Revision, balls: _Revision) -> None:
@@ -201,5 +211,6 @@ def _revise_fact(warehouse: Warehouse, revision: _Revision, new_teams: DataFrame
         older = stage(older)
         match_ids = match_ids.union(older)
         rows = rows.unionByName(stored_rows_for(warehouse.read(feed.clean_table), older.toDF(feed.key), [feed.key]))
+        rows = stage(feed.in_order(rows))
     if not match_ids.isEmpty():
         feed.revise_fact(warehouse, match_ids, rows)

@@ -119,10 +119,15 @@ def revise_match_fact(warehouse: Warehouse, match_ids: DataFrame, matches: DataF
         _load_matches(draft, matches, partial(draft.append, replacing=match_ids), STANDARD, last_key(draft, PLAYERS))
 
 
-def revise_delivery_fact(warehouse: Warehouse, match_ids: DataFrame, balls: DataFrame) -> None:
-    """Let clean balls replace the fact's rows for the distinct `match_ids`, under ids that were never used."""
+def revise_delivery_fact(
+    warehouse: Warehouse, match_ids: DataFrame, balls: DataFrame, stored_in_order: bool = False
+) -> None:
+    """Let clean balls replace the fact's rows for the distinct `match_ids`, under ids that were never used.
+
+    A Parquet scan of balls that are `stored_in_order` of play is numbered as it lies, without a sorted copy.
+    """
     with warehouse.atomic() as draft:
-        in_order = stage(in_total_order(balls, PLAYING_ORDER))
+        in_order = balls if stored_in_order else stage(in_total_order(balls, PLAYING_ORDER))
         _load_deliveries(draft, in_order, partial(draft.append, replacing=match_ids), STANDARD)
 
 

@@ -2,6 +2,7 @@ import os
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.session import BROADCAST_BYTES, GROUP_ROWS, TABLE_LOADS, get_session
 from starmart.storage.warehouse import Warehouse
@@ -53,6 +54,19 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "the warehouse"), f"test_{uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The folder and the rows of every Parquet write."""
+    parquet, writes = DataFrameWriter.parquet, {}
+
+    def record(writer, folder):
+        writes[folder] = writer._df
+        parquet(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return writes
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:
