@@ -8,7 +8,7 @@ from starmart import tables
 from starmart.functions.measures import total
 from starmart.operators.constraints import require_none
 from starmart.operators.dimensions import names_with_keys, retire_members, update_members
-from starmart.operators.lookups import Lookup, fits_broadcast, lookup_roles
+from starmart.operators.lookups import Lookup, fits_broadcast, lookup_roles_packed
 from starmart.operators.relational import derive, group_totals, matching, union_all, union_roles, unseen
 from starmart.session import concurrently
 from starmart.silver.dimensions import PLAYERS
@@ -53,12 +53,15 @@ def merge_players(warehouse: Warehouse, clusters: DataFrame, player_names: DataF
 
 def player_appearances(warehouse: Warehouse) -> DataFrame:
     """Each stored player with the `spellings` merged into it, its rows in every role of the facts, and its runs."""
+    counted = {"spellings": "spelling", **_ROLE_COUNTS}
+    # Every count tests the role of every cell of the facts, which is cheaper with numbers than with text.
+    code = {role: number for number, role in enumerate(counted.values())}
     uses = []
     for fact, (_, roles) in _FACTS.items():
-        cells = ", ".join(f"'{role}', {role}_id, {'batsman_runs' if role == 'batter' else 0}" for role in roles)
+        cells = ", ".join(f"{code[role]}, {role}_id, {'batsman_runs' if role == 'batter' else 0}" for role in roles)
         uses.append(warehouse.read(fact).selectExpr(f"stack({len(roles)}, {cells}) AS (role, player_id, runs)"))
-    uses.append(names_with_keys(warehouse, PLAYERS).selectExpr("'spelling' AS role", "player_id"))
-    counts = {name: f"count_if(role = '{role}')" for name, role in {"spellings": "spelling", **_ROLE_COUNTS}.items()}
+    uses.append(names_with_keys(warehouse, PLAYERS).selectExpr(f"{code['spelling']} AS role", "player_id"))
+    counts = {name: total(f"if(role = {code[role]}, 1L, 0L)") for name, role in counted.items()}
     totals = group_totals(union_all(uses), ["player_id"], **counts, runs=total("runs"))
     return warehouse.read(PLAYERS.table).join(totals, "player_id")
 
@@ -76,7 +79,7 @@ def _rekey(draft: Warehouse, table: str, survivors: Lookup) -> None:
     used = fact.selectExpr("match_id", f"explode(array({', '.join(keys)})) AS retired_id").distinct()
     touched = stage(used.join(survivors.rows, "retired_id").select("match_id").distinct())
     before = matching(fact, touched, ["match_id"])
-    found = lookup_roles(before, row_id, survivors, {f"new_{key}": key for key in keys})
+    found = lookup_roles_packed(before, row_id, survivors, {f"new_{key}": key for key in keys})
     rekeyed = derive(found, **{key: f"coalesce(new_{key}, {key})" for key in keys}).select(fact.columns)
     stored, expected = concurrently(draft.spark, lambda: draft.append(table, rekeyed, replacing=touched), before.count)
     orphans = unseen(union_roles(stored, keys, PLAYERS.key), draft.read(PLAYERS.table), [PLAYERS.key]).count()

@@ -15,17 +15,15 @@ def one_edit_links(rows: DataFrame, node: str, text: str, within: Sequence[str])
     All holders of a pattern are thus neighbours, and linking each to the smallest connects them as
     all pairs would. A pattern has at most one text per character that can fill its gap, which bounds
     the window below. Patterns travel as two hashes, so a long text does not shuffle its length squared.
+    The first covers the whole pattern and its block, so that the window's sort seldom has to look further.
     """
     keys = [*within, text]
     texts = group_totals(rows, keys, a=f"min({node})")
     equal = join_splittable(rows, texts, keys).selectExpr("a", f"{node} AS b")
 
     gaps = texts.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _gap")
-    patterns = gaps.selectExpr(
-        *within,
-        "a",
-        f"xxhash64(left({text}, int(_gap DIV 2))) AS _before",
-        f"xxhash64(substr({text}, int((_gap + 1) DIV 2) + 1)) AS _after",
-    )
-    near = patterns.selectExpr("a", f"min(a) OVER (PARTITION BY {', '.join([*within, '_before', '_after'])}) AS b")
+    before, after = f"left({text}, int(_gap DIV 2))", f"substr({text}, int((_gap + 1) DIV 2) + 1)"
+    halves = gaps.selectExpr(*within, "a", f"xxhash64({before}) AS _before", f"xxhash64({after}) AS _after")
+    patterns = halves.selectExpr("*", f"xxhash64({', '.join([*within, '_before', '_after'])}) AS _whole")
+    near = patterns.selectExpr("a", f"min(a) OVER (PARTITION BY {', '.join(['_whole', '_after', *within])}) AS b")
     return equal.union(near).where("a <> b")
