@@ -13,6 +13,8 @@ from starmart.operators.relational import derive, group_totals, join_splittable
 from starmart.storage.scratch import stage
 
 _ITERATIONS_PER_STAGE = 4
+_OPPONENTS_PER_ROW = 1024
+_OPPOSITE = {"batter": "bowler", "bowler": "batter"}
 
 
 def team_strength_ratings(matches: DataFrame, iterations: int = 20) -> DataFrame:
@@ -49,28 +51,36 @@ def opposition_adjusted_rates(balls: DataFrame, iterations: int = 10, prior_ball
     """Runs per 100 balls for each batter and bowler, as seen and as expected against average opponents.
 
     Batter and bowler effects are fitted in turn, each as if it had `prior_balls` average balls more.
+    Names and totals stay out of the iterations: players are numbered and their opponents listed once, and
+    all that one passes to an opponent is a single number, the effect times the balls between them.
     """
     counted = balls.where(f"batsman_runs IS NOT NULL AND {known('batter', 'bowler')}")
     duels = stage(group_totals(counted, ["batter", "bowler"], balls="count(*)", runs="sum(batsman_runs)"))
     mean = f"{duels.selectExpr('coalesce(sum(runs) / sum(balls), 0)').collect()[0][0]!r}D"
 
-    def fit(role: str, against: DataFrame) -> DataFrame:
-        effect = f"sum(runs - balls * ({mean} + effect)) / (sum(balls) + {prior_balls})"
-        return group_totals(against, [role], balls="sum(balls)", runs="sum(runs)", effect=effect)
+    players = {role: _numbered_players(duels, role) for role in _OPPOSITE}
+    opponents = _opponent_lists(duels, players)
+    effect = f"(runs - balls * {mean} - opposition) / (balls + {prior_balls})"
 
-    def facing(role: str, effects: DataFrame) -> DataFrame:
-        return join_splittable(duels, effects.select(role, "effect"), [role])
+    def fit(rows: DataFrame, faced: DataFrame) -> DataFrame:
+        return derive(join_splittable(rows, faced.hint("merge"), ["player"]), effect=effect)
 
-    batters = fit("batter", derive(duels, effect="0D"))
+    def pass_on(fitted: DataFrame) -> DataFrame:
+        shares = fitted.selectExpr("effect", "inline(arrays_zip(opponent, shared_balls))")
+        return group_totals(shares, ["opponent AS player"], opposition="sum(shared_balls * effect)")
+
+    faced = {
+        "batter": players["batter"].selectExpr("player", "0D AS opposition"),
+        "bowler": pass_on(derive(derive(opponents["batter"], opposition="0D"), effect=effect)),
+    }
     for iteration in range(2, iterations + 1):
-        bowlers = fit("bowler", facing("batter", batters))
-        batters = fit("batter", facing("bowler", bowlers))
+        faced["batter"] = pass_on(fit(opponents["bowler"], faced["bowler"]))
         if iteration % _ITERATIONS_PER_STAGE == 0:
-            batters = stage(batters)
-    bowlers = fit("bowler", facing("batter", batters))
+            faced["batter"] = stage(faced["batter"])
+        faced["bowler"] = pass_on(fit(opponents["batter"], faced["batter"]))
 
-    def rates(role: str, effects: DataFrame) -> DataFrame:
-        return effects.selectExpr(
+    def rates(role: str) -> DataFrame:
+        return fit(players[role], faced[role]).selectExpr(
             f"'{role}' AS role",
             f"{role} AS player_name",
             "balls",
@@ -78,4 +88,28 @@ def opposition_adjusted_rates(balls: DataFrame, iterations: int = 10, prior_ball
             f"100 * ({mean} + effect) AS adjusted_rate",
         )
 
-    return rates("batter", batters).union(rates("bowler", bowlers))
+    return rates("batter").union(rates("bowler"))
+
+
+def _numbered_players(duels: DataFrame, role: str) -> DataFrame:
+    """Each name in a role with its totals, a `player` number and the `parts` that its list of opponents needs."""
+    parts = f"ceil(count(*) / {_OPPONENTS_PER_ROW})"
+    totals = group_totals(duels, [role], balls="sum(balls)", runs="sum(runs)", parts=parts)
+    return stage(derive(totals, player="monotonically_increasing_id()"))
+
+
+def _opponent_lists(duels: DataFrame, players: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each role, every `player` with totals and the arrays `opponent` and `shared_balls`, in bounded parts."""
+    numbered = duels.selectExpr(*players, "balls AS shared_balls")
+    for role, members in players.items():
+        numbers = members.selectExpr(role, f"player AS {role}_no", f"parts AS {role}_parts")
+        numbered = join_splittable(numbered, numbers.hint("merge"), [role]).drop(role)
+    numbered = stage(numbered)
+
+    def listed(role: str, other: str) -> DataFrame:
+        keys = [f"{role}_no AS player", f"pmod(xxhash64({other}_no), {role}_parts) AS part"]
+        met = group_totals(numbered, keys, met=f"collect_list(struct({other}_no AS opponent, shared_balls))")
+        lists = met.select("player", "met.opponent", "met.shared_balls")
+        return stage(join_splittable(lists, players[role].select("player", "balls", "runs").hint("merge"), ["player"]))
+
+    return {role: listed(role, other) for role, other in _OPPOSITE.items()}
