@@ -35,7 +35,7 @@ def deliveries_replace_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     received, _ = concurrently(
         spark,
         lambda: drops.receive_delivery_files(warehouse, inputs.delivery_files()),
-        lambda: store_clean_deliveries(warehouse, inputs.raw_deliveries(), in_playing_order=False),
+        lambda: store_clean_deliveries(warehouse, inputs.raw_deliveries()),
     )
     drops.replace_match_logs(warehouse, received)
     return group_totals(

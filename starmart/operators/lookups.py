@@ -52,6 +52,11 @@ def lookup_roles(rows: DataFrame, row_id: str, lookup: Lookup, roles: Mapping[st
     """
     if not lookup.small:
         return _lookup_by_block(rows, row_id, lookup, roles)
+    return lookup_by_broadcast(rows, lookup, roles)
+
+
+def lookup_by_broadcast(rows: DataFrame, lookup: Lookup, roles: Mapping[str, str]) -> DataFrame:
+    """As `lookup_roles`, for a lookup that is small. The rows stay where they are."""
     for column, sought in roles.items():
         pairs = lookup.rows.selectExpr(f"{lookup.key} AS _sought", f"{lookup.value} AS {column}")
         rows = rows.join(F.broadcast(pairs), F.expr(f"{sought} = _sought"), "left").drop("_sought")

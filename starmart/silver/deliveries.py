@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from starmart import tables
 from starmart.functions.parsing import evaluated_once, id_or_null, integer_or_null, normalize_flag
 from starmart.functions.text import MISSING, fill_label, known
-from starmart.operators.keys import in_total_order
 from starmart.schema import DELIVERY_COLUMNS, POSITION
 from starmart.sources.delimited import with_file_id
 from starmart.storage.warehouse import Warehouse
@@ -39,16 +38,12 @@ def clean_deliveries(raw: DataFrame, **only: int) -> DataFrame:
     return raw.selectExpr(*(f"{_CLEANING_RULES.get(column, column)} AS {column}" for column in raw.columns))
 
 
-def store_clean_deliveries(warehouse: Warehouse, raw: DataFrame, in_playing_order: bool = True) -> DataFrame:
+def store_clean_deliveries(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the clean balls, each with the `file_id` that it came from.
 
-    Storing them in playing order costs one shuffle. In return the delivery fact is numbered without
-    any, its ids do not depend on the order of the input, and each match lies in few files.
+    They are stored as they come. The delivery fact puts them in playing order, in the shuffle that keys them.
     """
-    balls = clean_deliveries(raw)
-    if in_playing_order:
-        balls = in_total_order(balls, PLAYING_ORDER)
-    return warehouse.replace(tables.DELIVERIES_CLEAN, with_file_id(balls))
+    return warehouse.replace(tables.DELIVERIES_CLEAN, with_file_id(clean_deliveries(raw)))
 
 
 def appearances(balls: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from starmart.operators.constraints import measure, measure_numbered, not_null,
 from starmart.operators.dimensions import Dimension, comparable, key_lookup, last_key, member_lookup
 from starmart.operators.keys import in_total_order, number_stored_rows
 from starmart.operators.lookups import Lookup, lookup_roles, lookup_roles_packed
+from starmart.operators.ranges import even_ranges
 from starmart.operators.relational import derive, unseen
 from starmart.schema import DELIVERY_COLUMNS, PLAYER_ROLES, TEAM_ROLES
 from starmart.session import concurrently
@@ -77,11 +78,8 @@ def with_keys(
     In `bulk`, the keys take the place of the names, and the rows go to a large dimension in packed batches.
     """
     for dimension, columns in roles.items():
-        lookup = key_lookup(warehouse, dimension, "true" if variant.missing_gets_key else known(dimension.name))
-        qualifiers = [venue_city(variant)] if dimension == VENUES else []
-        sought = {f"{column}_id": comparable(warehouse, dimension, [column, *qualifiers]) for column in columns}
         look_up = partial(lookup_roles_packed, dropping=columns) if bulk else lookup_roles
-        rows = look_up(rows, row_id, lookup, sought)
+        rows = look_up(rows, row_id, *_key_search(warehouse, dimension, columns, variant))
     return rows
 
 
@@ -107,10 +105,10 @@ def store_match_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> None:
 
 
 def store_delivery_fact(warehouse: Warehouse, variant: Variant = STANDARD) -> None:
-    """Replace the delivery fact, numbering the clean balls in stored order. Top up the players first."""
+    """Replace the delivery fact, numbering the clean balls in playing order. Top up the players first."""
     with warehouse.atomic() as draft:
         draft.set_note(LAST_DELIVERY_ID, 0)
-        _load_deliveries(draft, draft.read(tables.DELIVERIES_CLEAN), draft.replace, variant)
+        _load_deliveries(draft, draft.read(tables.DELIVERIES_CLEAN), draft.replace, variant, stored_in_order=False)
 
 
 def revise_match_fact(warehouse: Warehouse, match_ids: DataFrame, matches: DataFrame) -> None:
@@ -128,7 +126,7 @@ def revise_delivery_fact(
     """
     with warehouse.atomic() as draft:
         in_order = balls if stored_in_order else stage(in_total_order(balls, PLAYING_ORDER))
-        _load_deliveries(draft, in_order, partial(draft.append, replacing=match_ids), STANDARD)
+        _load_deliveries(draft, in_order, partial(draft.append, replacing=match_ids), STANDARD, stored_in_order=True)
 
 
 def named_match_fact(warehouse: Warehouse) -> DataFrame:
@@ -143,6 +141,15 @@ def named_delivery_fact(warehouse: Warehouse) -> DataFrame:
     return with_members(warehouse, warehouse.read(tables.FACT_DELIVERIES), "delivery_id", DELIVERY_ROLES, bulk=True)
 
 
+def _key_search(
+    warehouse: Warehouse, dimension: Dimension, columns: Sequence[str], variant: Variant
+) -> tuple[Lookup, dict[str, str]]:
+    """The lookup of a dimension's keys, and for the key of each of these roles, what is sought in it."""
+    lookup = key_lookup(warehouse, dimension, "true" if variant.missing_gets_key else known(dimension.name))
+    qualifiers = [venue_city(variant)] if dimension == VENUES else []
+    return lookup, {f"{column}_id": comparable(warehouse, dimension, [column, *qualifiers]) for column in columns}
+
+
 def _load_matches(draft: Warehouse, clean: DataFrame, write: Write, variant: Variant, last_player: int) -> None:
     matches = clean.withColumnRenamed("id", "match_id")
     award = f"if(player_of_match_id <= {last_player}, player_of_match_id, NULL)"
@@ -161,13 +168,12 @@ def _load_matches(draft: Warehouse, clean: DataFrame, write: Write, variant: Var
     require_none(tables.FACT_MATCHES, measure(stored, {**rules, **_orphan_rules(draft, MATCH_ROLES)}))
 
 
-def _load_deliveries(draft: Warehouse, scan: DataFrame, write: Write, variant: Variant) -> None:
+def _load_deliveries(draft: Warehouse, scan: DataFrame, write: Write, variant: Variant, stored_in_order: bool) -> None:
     """Number a Parquet scan of clean balls onwards from the last id, then key, store and check them."""
     last_id = draft.note(LAST_DELIVERY_ID)
 
     def store() -> DataFrame:
-        numbered = number_stored_rows(scan, "delivery_id", last_id + 1).select("delivery_id", *DELIVERY_COLUMNS)
-        keyed = with_keys(draft, numbered, "delivery_id", DELIVERY_ROLES, variant, True)
+        keyed = (_keyed_as_stored if stored_in_order else _keyed_in_playing_order)(draft, scan, last_id + 1, variant)
         return write(tables.FACT_DELIVERIES, keyed.selectExpr(*DELIVERY_FACT_COLUMNS))
 
     unkeyed = partial(write, UNKEYED_TEAMS[tables.FACT_DELIVERIES], _unkeyed_teams(draft, scan, DELIVERY_ROLES))
@@ -184,6 +190,22 @@ def _load_deliveries(draft: Warehouse, scan: DataFrame, write: Write, variant: V
     draft.set_note(LAST_DELIVERY_ID, last_id + expected)
 
 
+def _keyed_in_playing_order(warehouse: Warehouse, scan: DataFrame, first_id: int, variant: Variant) -> DataFrame:
+    """Sort, number and key balls in one shuffle. A match too large for one task takes a sorted copy instead."""
+    ranges = even_ranges(scan, PLAYING_ORDER[0])
+    if ranges is None:
+        return _keyed_as_stored(warehouse, stage(in_total_order(scan, PLAYING_ORDER)), first_id, variant)
+    balls = ranges.numbered("delivery_id", PLAYING_ORDER[1:], first_id)
+    for dimension, columns in DELIVERY_ROLES.items():
+        balls = ranges.look_up(balls, *_key_search(warehouse, dimension, columns, variant))
+    return balls
+
+
+def _keyed_as_stored(warehouse: Warehouse, scan: DataFrame, first_id: int, variant: Variant) -> DataFrame:
+    numbered = number_stored_rows(scan, "delivery_id", first_id).select("delivery_id", *DELIVERY_COLUMNS)
+    return with_keys(warehouse, numbered, "delivery_id", DELIVERY_ROLES, variant, True)
+
+
 def _unkeyed_teams(warehouse: Warehouse, rows: DataFrame, roles: Roles) -> DataFrame:
     """Each `match_id` with every known `team` that it names and that is no member, as it would be looked up."""
     team = comparable(warehouse, TEAMS, [TEAMS.name])

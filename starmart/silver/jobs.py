@@ -40,7 +40,7 @@ def monolithic_matches_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_deliveries_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every staged ball trimmed and typed, with the wicket flag as 0 or 1."""
     raw = Inputs(spark, data_dir).raw_deliveries()
-    return store_clean_deliveries(Warehouse.temporary(spark), raw, in_playing_order=False).drop("file_id")
+    return store_clean_deliveries(Warehouse.temporary(spark), raw).drop("file_id")
 
 
 def silver_dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:

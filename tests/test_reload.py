@@ -1,3 +1,5 @@
+import re
+
 from starmart import tables
 from starmart.plans.jobs import warehouse_reload
 from tests.rows import BALL_HEADER, as_line, ball, match, tuples, write_tables
@@ -14,3 +16,19 @@ def test_neither_load_of_a_reload_shuffles_single_balls_to_key_them(tight_spark,
     old_fact.explain()
     new_fact.explain()
     assert "hashpartitioning((delivery_id" not in capsys.readouterr().out
+
+
+def test_each_load_of_a_reload_sorts_and_keys_its_balls_in_one_shuffle(tight_spark, tmp_path, written, capsys):
+    texts = [BALL_HEADER, *(as_line(ball(4, match_id=n)) for n in range(20))]
+    lines = [{"file_id": 1, "line_no": line_no, "line_text": text} for line_no, text in enumerate(texts, 1)]
+    balls = [ball(1, match_id=n) for n in range(30)]
+    data_dir = write_tables(tmp_path, raw_matches=[match()], raw_deliveries=balls, delivery_lines=lines)
+    readings = warehouse_reload(tight_spark, data_dir).where(f"relation = '{tables.BATTING_MART}'")
+    assert tuples(readings, "reading", "total_runs") == [("after", 80), ("before", 30), ("during", 30)]
+
+    for rows in written.values():
+        rows.explain("formatted")
+    plans = capsys.readouterr().out
+    assert "MapInArrow" not in plans
+    shuffles = re.findall(r"\) Exchange\nInput .*over_no#.*\nArguments: (\w+)", plans)
+    assert shuffles == ["shufflepartitionidpassthrough"] * 2
